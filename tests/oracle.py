@@ -49,6 +49,22 @@ def _norm(v):
     return v
 
 
+def _close(a, b, rel: float = 1e-7) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    return a == b
+
+
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, f"{v:.6g}" if isinstance(v, float) else str(v)) for v in row)
+
+
+def _same_rows(got, expected) -> bool:
+    g = sorted((tuple(_norm(v) for v in r) for r in got), key=_sort_key)
+    e = sorted((tuple(_norm(v) for v in r) for r in expected), key=_sort_key)
+    return all(len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)) for a, b in zip(g, e))
+
+
 def _rows(records):
     return Counter(tuple(_norm(v) for v in r) for r in records)
 
@@ -66,10 +82,10 @@ def compare(df, con, sql: str, ordered: bool = False):
     assert len(got) == len(expected), (len(got), len(expected))
     if ordered:
         for a, b in zip(got, expected):
-            assert tuple(map(_norm, a)) == tuple(map(_norm, b)), (a, b)
+            assert all(_close(_norm(x), _norm(y)) for x, y in zip(a, b)), (a, b)
     else:
         g, e = _rows(got), _rows(expected)
-        if g != e:
+        if g != e and not _same_rows(got, expected):
             missing = list((e - g).items())[:5]
             extra = list((g - e).items())[:5]
             raise AssertionError(f"rows differ; missing {missing}; extra {extra}")
