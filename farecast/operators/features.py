@@ -39,26 +39,31 @@ def fit_codebook(df: DataFrame, cols=LABEL_COLUMNS) -> DataFrame:
     return stacked.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
 
 
-def encode_labels(df: DataFrame, codebook: DataFrame, cols) -> DataFrame:
-    """Replace each label column by its code; NULL and unseen labels become -1."""
+def encode_labels(df: DataFrame, codebook: DataFrame, cols, prefix: str = "") -> DataFrame:
+    """Replace each label column by its code; NULL and unseen labels become -1.
+
+    ``prefix`` names the data columns (``prefix + column``) while the codebook is
+    looked up by the plain column name.
+    """
     book = broadcast_if_bounded(codebook)
     out = df
     for i, c in enumerate(cols):
         side = book.where(F.col("column_name") == c).select(
             F.col("label").alias(f"__l{i}"), F.col("code").alias(f"__c{i}"))
-        out = (out.join(side, out[c] == side[f"__l{i}"], "left")
-               .withColumn(c, F.coalesce(F.col(f"__c{i}"), F.lit(UNSEEN)))
+        out = (out.join(side, out[prefix + c] == side[f"__l{i}"], "left")
+               .withColumn(prefix + c, F.coalesce(F.col(f"__c{i}"), F.lit(UNSEEN)))
                .drop(f"__l{i}", f"__c{i}"))
     return out
 
 
-def numeric_features(df: DataFrame, features=MODEL_FEATURES) -> DataFrame:
+def numeric_features(df: DataFrame, features=MODEL_FEATURES, prefix: str = "") -> DataFrame:
     """Features as doubles with NaN turned into NULL."""
+    names = [prefix + c for c in features]
     exprs = []
-    for c in features:
+    for c in names:
         v = F.col(c).cast("double")
         exprs.append(F.when(~F.isnan(v), v).alias(c))
-    return df.select(*[c for c in df.columns if c not in features], *exprs)
+    return df.select(*[c for c in df.columns if c not in names], *exprs)
 
 
 def fit_scaler(encoded: DataFrame, features=MODEL_FEATURES) -> DataFrame:
@@ -78,26 +83,41 @@ def scaler_params(stats: DataFrame) -> dict[str, tuple[float, float]]:
     return {r["feature"]: (r["mean"], r["std"]) for r in stats.collect()}
 
 
-def apply_scaler(df: DataFrame, params: dict[str, tuple[float, float]], features=MODEL_FEATURES) -> DataFrame:
+def apply_scaler(df: DataFrame, params: dict[str, tuple[float, float]], features=MODEL_FEATURES,
+                 prefix: str = "") -> DataFrame:
     """(x - mean) / std per feature; 0 where std is 0; NULL stays NULL."""
     out = []
     for c in features:
         mean, std = params[c]
-        x = F.col(c).cast("double")
+        x = F.col(prefix + c).cast("double")
         if mean is None:
             scaled = F.lit(None).cast("double")
         elif not std:
             scaled = F.when(x.isNotNull(), F.lit(0.0))
         else:
             scaled = (x - F.lit(mean)) / F.lit(std)
-        out.append(scaled.alias(c))
-    return df.select(*[c for c in df.columns if c not in features], *out)
+        out.append(scaled.alias(prefix + c))
+    names = [prefix + c for c in features]
+    return df.select(*[c for c in df.columns if c not in names], *out)
 
 
-def prepare_features(df: DataFrame, codebook: DataFrame, params, features=MODEL_FEATURES) -> DataFrame:
+def prepare_features(df: DataFrame, codebook: DataFrame, params, features=MODEL_FEATURES,
+                     prefix: str = "") -> DataFrame:
     """Encode labels with the training codebook, then scale with training statistics."""
     labels = [c for c in features if c not in NUMERIC_FEATURES]
-    return apply_scaler(numeric_features(encode_labels(df, codebook, labels), features), params, features)
+    encoded = encode_labels(df, codebook, labels, prefix)
+    return apply_scaler(numeric_features(encoded, features, prefix), params, features, prefix)
+
+
+def model_inputs(df: DataFrame, codebook: DataFrame, params, year_shift: int = 0,
+                 features=MODEL_FEATURES, prefix: str = "x_") -> DataFrame:
+    """``df`` plus prepared copies of the features named ``prefix + feature``.
+
+    ``year_shift`` moves the year before encoding (next-year scoring).
+    """
+    copies = [(F.col(c) + year_shift if c == "year" and year_shift else F.col(c)).alias(prefix + c)
+              for c in features]
+    return prepare_features(df.select("*", *copies), codebook, params, features, prefix)
 
 
 def hash_split(df: DataFrame, key: str = "id", seed: int = 123, train_fraction: float = 0.75,
