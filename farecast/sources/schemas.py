@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
+    DateType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -22,9 +23,20 @@ from pyspark.sql.types import (
 
 MONEY = DecimalType(18, 4)
 
+_SIMPLE_TYPES = {
+    "string": StringType(), "int": IntegerType(), "bigint": LongType(), "double": DoubleType(),
+    "boolean": BooleanType(), "date": DateType(), "timestamp": TimestampType(),
+    "timestamp_ntz": TimestampNTZType(), "decimal(18,4)": MONEY,
+}
+
 
 def _struct(spec: str) -> StructType:
-    return StructType.fromDDL(spec)
+    """A flat schema from 'name type, ...' text (no session needed to build it)."""
+    fields = []
+    for part in spec.split(", "):
+        name, type_name = part.strip().split(" ", 1)
+        fields.append(StructField(name, _SIMPLE_TYPES[type_name.strip()]))
+    return StructType(fields)
 
 
 FACT_REVENUE = _struct(
