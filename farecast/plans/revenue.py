@@ -25,7 +25,7 @@ from farecast.operators.star import star_denormalize
 from farecast.plans.inputs import consolidated, typed_feed, wide_revenue
 from farecast.session import materialize, register_table, write_parquet
 from farecast.sources.schemas import WAREHOUSE_TABLES, WIDE_REVENUE
-from farecast.sources.tables import read_source
+from farecast.sources.tables import read_source, read_sources
 
 # Catalog names of the tables the refresh writes.
 WIDE_TABLE = "wide_revenue"
@@ -234,11 +234,20 @@ def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stacked.groupBy("table_name").agg(F.sum("row_count").cast("bigint").alias("row_count"))
 
 
-def filter_scenario(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """ACTUAL and PLAN rows of the wide table departing at 2021-01-12 06:00:00."""
-    wide = wide_revenue(spark, tables_dir)
-    at = F.lit("2021-01-12 06:00:00").cast("timestamp_ntz")
-    return keep_category(wide, ["ACTUAL", "PLAN"]).where(F.col("date_time") == at)
+def filter_scenario(spark: SparkSession, tables_dir: str,
+                    at: str = "2021-01-12 06:00:00", categories=("ACTUAL", "PLAN")) -> DataFrame:
+    """ACTUAL and PLAN rows of the wide table departing at one time (to the second).
+
+    The same predicate is stated on the raw fact columns before the joins
+    (date within [at, at + 1 s)), so the Parquet scan skips row groups by their
+    min/max statistics instead of joining the whole fact first.
+    """
+    when = F.lit(at).cast("timestamp_ntz")
+    src = read_sources(spark, tables_dir, WAREHOUSE_TABLES)
+    fact = keep_category(src["fact_revenue"], categories).where(
+        (F.col("date") >= when) & (F.col("date") < when + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(1))))
+    wide = star_denormalize(fact, src)
+    return keep_category(wide, categories).where(F.col("date_time") == when)
 
 
 def preview(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:
