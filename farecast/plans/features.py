@@ -104,8 +104,14 @@ FROM ({DROP_ALL_DUPLICATES_SQL})
 """
 
 
-def fitted_codebook(rows: DataFrame) -> DataFrame:
-    return ops.fit_codebook(rows)
+def stored_codebook(spark: SparkSession, rows: DataFrame, name: str = CODEBOOK_TABLE) -> DataFrame:
+    """Fit the codebook once, store it as a table, and return the stored copy.
+
+    Every later encoding joins the small stored table instead of recomputing the
+    distinct labels of the training rows.
+    """
+    register_table(spark, name, write_parquet(ops.fit_codebook(rows), spark, name))
+    return spark.table(name)
 
 
 def fitted_scaler(rows: DataFrame, codebook: DataFrame) -> DataFrame:
@@ -116,15 +122,13 @@ def fitted_scaler(rows: DataFrame, codebook: DataFrame) -> DataFrame:
 
 def ordinal_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codebook of the eight label columns over the training rows, stored for scoring."""
-    path = write_parquet(ops.fit_codebook(training_rows(spark, tables_dir)), spark, CODEBOOK_TABLE)
-    register_table(spark, CODEBOOK_TABLE, path)
-    return spark.table(CODEBOOK_TABLE)
+    return stored_codebook(spark, training_rows(spark, tables_dir))
 
 
 def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and population deviation of the ten encoded features, stored for scoring."""
     rows = training_rows(spark, tables_dir)
-    codebook = ops.fit_codebook(rows)
+    codebook = stored_codebook(spark, rows)
     path = write_parquet(fitted_scaler(rows, codebook), spark, SCALER_TABLE)
     register_table(spark, SCALER_TABLE, path)
     return spark.table(SCALER_TABLE)
@@ -168,7 +172,7 @@ def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prepare_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """UPSERT requests encoded and scaled with the training codebook and statistics."""
     rows = training_rows(spark, tables_dir)
-    codebook = ops.fit_codebook(rows)
+    codebook = stored_codebook(spark, rows)
     params = ops.scaler_params(fitted_scaler(rows, codebook))
     requests = ops.requests_from_updates(read_source(spark, tables_dir, "revenue_updates"))
     return ops.prepare_features(requests, codebook, params).select("batch_id", "id", *ops.MODEL_FEATURES)
