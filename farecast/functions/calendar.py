@@ -38,3 +38,16 @@ def shift_calendar(c, years: int = 0, months: int = 0, days: int = 0) -> Column:
 def days_since_epoch(c) -> Column:
     """Whole days from 1970-01-01 to the calendar day of ``c``."""
     return F.datediff(F.to_date(_col(c)), F.lit("1970-01-01").cast("date"))
+
+
+def ntz_literal(value) -> Column:
+    """A timestamp_ntz literal from a naive datetime, with no time zone conversion."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def micros_since_epoch(c) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a timestamp_ntz, as a long (no time zone)."""
+    ts = _col(c)
+    return (days_since_epoch(ts).cast("long") * 86_400_000_000
+            + F.hour(ts).cast("long") * 3_600_000_000 + F.minute(ts).cast("long") * 60_000_000
+            + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long"))

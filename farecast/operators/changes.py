@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farecast.functions.calendar import ntz_literal
 from farecast.functions.text import plain_decimal
 from farecast.session import broadcast_if_bounded
 
@@ -142,7 +143,7 @@ def prune_history(log: DataFrame, cutoff) -> DataFrame:
     """
     w = Window.partitionBy("id").orderBy("version")
     return (log.withColumn("__superseded_at", F.lead("changed_at").over(w))
-            .where(F.col("__superseded_at").isNull() | (F.col("__superseded_at") >= F.lit(cutoff)))
+            .where(F.col("__superseded_at").isNull() | (F.col("__superseded_at") >= ntz_literal(cutoff)))
             .drop("__superseded_at"))
 
 

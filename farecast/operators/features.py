@@ -7,14 +7,16 @@ refitting on the rows it scores.
 
 from __future__ import annotations
 
+import datetime
+from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farecast.functions.calendar import shift_calendar
+from farecast.functions.calendar import micros_since_epoch, ntz_literal, shift_calendar
 from farecast.functions.text import plain_decimal
-from farecast.session import broadcast_if_bounded
+from farecast.session import broadcast_if_bounded, materialize
 
 # Label columns that get ordinal codes.
 LABEL_COLUMNS = [
@@ -131,18 +133,47 @@ def hash_split(df: DataFrame, key: str = "id", seed: int = 123, train_fraction:
     return df.withColumn("split", F.when(bucket < int(train_fraction * buckets), "train").otherwise("test"))
 
 
+def kth_smallest_micros(values: DataFrame, column: str, k: int, buckets: int = 65_536) -> int:
+    """Exact k-th smallest (1-based) of a long column by histogram narrowing.
+
+    Each round counts the rows of the current range in at most ``buckets`` equal
+    buckets (a grouped count, combined map-side), keeps the bucket holding the k-th
+    value, and stops when buckets are one unit wide. Only bucket counts reach the
+    driver, and a range of 10^14 microseconds takes three rounds.
+    """
+    x = F.col(column)
+    lo, hi = values.agg(F.min(x), F.max(x)).first()
+    before = 0
+    while True:
+        width = max(1, -(-(hi - lo + 1) // buckets))
+        in_range = values.where((x >= lo) & (x <= hi))
+        bucket = F.floor((x - F.lit(lo)) / F.lit(width)).cast("long")
+        counts = sorted((r[0], r[1]) for r in in_range.groupBy(bucket.alias("b")).count().collect())
+        for b, n in counts:
+            if before + n >= k:
+                lo, hi = lo + b * width, min(hi, lo + (b + 1) * width - 1)
+                break
+            before += n
+        if width == 1:
+            return lo
+
+
 def holdout_cutoff(df: DataFrame, time: str = "date_time", fraction: float = 0.1):
     """Smallest time c with at least ceil((1 - fraction) * n) non-NULL times at or before it.
 
-    Counts per distinct time are aggregated first (map-side combined), then a
-    running sum over the distinct times finds c exactly.
+    Exact, by bucketed narrowing over microseconds since the epoch, so no single
+    task ever sorts all distinct times.
     """
-    counts = df.where(F.col(time).isNotNull()).groupBy(time).agg(F.count(F.lit(1)).alias("n"))
-    w_all = Window.partitionBy()
-    w_run = Window.orderBy(time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.select(time, F.sum("n").over(w_run).alias("cum"), F.sum("n").over(w_all).alias("total"))
-    row = ranked.where(F.col("cum") >= F.ceil(F.col("total") * F.lit(1.0 - fraction))).agg(F.min(time)).first()
-    return row[0] if row else None
+    values = df.where(F.col(time).isNotNull()).select(micros_since_epoch(time).alias("__us"))
+    # One narrow column, written once: every narrowing round scans it instead of
+    # recomputing the input's plan.
+    values = materialize(values, values.sparkSession, "holdout_cutoff_times")
+    n = values.count()
+    if n == 0:
+        return None
+    keep = Fraction(1) - Fraction(str(fraction))
+    k = -(-(keep.numerator * n) // keep.denominator)
+    return datetime.datetime(1970, 1, 1) + datetime.timedelta(microseconds=kth_smallest_micros(values, "__us", k))
 
 
 def holdout_split(df: DataFrame, time: str = "date_time", fraction: float = 0.1) -> DataFrame:
@@ -150,7 +181,7 @@ def holdout_split(df: DataFrame, time: str = "date_time", fraction: float = 0.1)
     cutoff = holdout_cutoff(df, time, fraction)
     if cutoff is None:
         return df.withColumn("split", F.lit("train"))
-    return df.withColumn("split", F.when(F.col(time) > F.lit(cutoff), "holdout").otherwise("train"))
+    return df.withColumn("split", F.when(F.col(time) > ntz_literal(cutoff), "holdout").otherwise("train"))
 
 
 def keyed_features(df: DataFrame, key: str, feature: str) -> tuple[DataFrame, DataFrame]:
