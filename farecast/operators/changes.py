@@ -40,16 +40,20 @@ def typed_updates(updates: DataFrame) -> DataFrame:
 
 
 def effective_changes(updates: DataFrame, check_ties: bool = True) -> DataFrame:
-    """The row with the latest changed_at per (batch_id, id); a tie fails the job."""
-    w = Window.partitionBy("batch_id", "id")
-    latest = updates.withColumn("__latest", F.max("changed_at").over(w)).where(
-        F.col("changed_at") == F.col("__latest")).drop("__latest")
+    """The row with the latest changed_at per (batch_id, id); a tie fails the job.
+
+    Both steps are grouped aggregations that combine map-side, so an id with very
+    many rows in one batch never has to be sorted in a single task.
+    """
+    latest = updates.groupBy("batch_id", "id").agg(F.max(F.struct("changed_at", "op", *PAYLOAD)).alias("__r"))
     if check_ties:
-        ties = latest.groupBy("batch_id", "id").count().where("count > 1")
-        sample = ties.limit(5).collect()
+        per_time = updates.groupBy("batch_id", "id", "changed_at").agg(F.count(F.lit(1)).alias("__n"))
+        at_max = per_time.join(latest.select("batch_id", "id", F.col("__r.changed_at").alias("changed_at")),
+                               ["batch_id", "id", "changed_at"])
+        sample = at_max.where("__n > 1").limit(5).collect()
         if sample:
             raise AmbiguousChange(f"several latest rows for one id in one batch: {sample}")
-    return latest
+    return latest.select("batch_id", "id", *[F.col(f"__r.{c}").alias(c) for c in ["op", *PAYLOAD, "changed_at"]])
 
 
 def id_states(changes: DataFrame, version: int | None = None) -> DataFrame:

@@ -34,9 +34,19 @@ def multiset_difference(left: DataFrame, right: DataFrame) -> DataFrame:
     return tagged.groupBy(*cols).agg(F.sum("__sign").alias("__net")).where("__net != 0")
 
 
-def expand_counts(df: DataFrame, count_col: str) -> DataFrame:
-    """Repeat each row ``count_col`` times (a positive count per row)."""
-    return df.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col(count_col).cast("int")))).drop("__copy")
+def expand_counts(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:
+    """Repeat each row ``count_col`` times (a positive count per row).
+
+    Counts are first cut into chunks of at most ``chunk`` copies and the chunks are
+    spread over tasks, so a row repeated a billion times is generated by many tasks
+    rather than one.
+    """
+    n = F.col(count_col).cast("long")
+    chunks = (df.withColumn("__chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk))))
+              .withColumn("__size", F.least(F.lit(chunk).cast("long"), n - F.col("__chunk") * chunk)))
+    spread = chunks.repartition("__chunk", *df.columns) if chunk > 0 else chunks
+    return (spread.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__size"))))
+            .drop("__copy", "__chunk", "__size"))
 
 
 def multisets_equal(left: DataFrame, right: DataFrame) -> bool:

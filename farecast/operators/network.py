@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
+from farecast.session import materialize
+
 HIDDEN = (13, 13, 13, 13, 13)
 
 
@@ -107,7 +109,11 @@ def train(spark: SparkSession, rows: DataFrame, features, label: str, epochs: in
     data = rows.select(*features, F.col(label).cast("double").alias("__y")).where(F.col("__y").isNotNull())
     stats = data.agg(F.avg("__y").alias("mu"), F.stddev_pop("__y").alias("sd")).first()
     mu, sd = float(stats["mu"]), float(stats["sd"] or 1.0) or 1.0
-    data = data.withColumn("__y", (F.col("__y") - mu) / sd).repartition(n_parts).persist(StorageLevel.MEMORY_AND_DISK)
+    # Written once (a lineage cut that survives executor loss), then held in memory
+    # for the epochs.
+    data = materialize(data.withColumn("__y", (F.col("__y") - mu) / sd).repartition(n_parts), spark,
+                       "network_training_rows")
+    data = data.repartition(n_parts).persist(StorageLevel.MEMORY_AND_DISK)
     template = init_weights(len(features), seed=seed)
     flat = _flatten(template)
     schema = StructType([StructField("w", ArrayType(DoubleType())), StructField("n", LongType())])

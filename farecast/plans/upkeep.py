@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from farecast.operators import changes as chg
 from farecast.operators import layout
-from farecast.operators.dedup import multiset_difference, multisets_equal
+from farecast.operators.dedup import expand_counts, multiset_difference, multisets_equal
 from farecast.plans.inputs import consolidated, typed_feed, wide_revenue
 from farecast.plans.revenue import TYPED_FEED_SQL
 from farecast.session import new_location, register_table, write_parquet
@@ -124,8 +124,7 @@ def restore_version(spark: SparkSession, tables_dir: str, version: int = 0) -> D
     cols = current.columns
     deletes = diff.where("__net > 0").select(F.lit("delete").alias("action"), *cols, F.col("__net").alias("__n"))
     inserts = diff.where("__net < 0").select(F.lit("insert").alias("action"), *cols, (-F.col("__net")).alias("__n"))
-    actions = deletes.unionAll(inserts)
-    actions = actions.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__n").cast("int")))).drop("__n", "__copy")
+    actions = expand_counts(deletes.unionAll(inserts), "__n").drop("__n")
     path = write_parquet(target, spark, "revenue_versioned_restored")
     register_table(spark, "revenue_versioned_restored", path)
     return actions

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Dimensions and other small sides are broadcast only when a bounded count proves
-# they hold at most this many rows.
-BROADCAST_ROW_LIMIT = 2_000_000
+# they hold at most this many rows; the session setting below overrides it.
+BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_ROW_LIMIT_CONF = "farecast.broadcast.maxRows"
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -48,12 +49,15 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_bounded(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Hint a broadcast only for a side proven small; otherwise let Spark shuffle.
 
-    Adaptive execution can still turn the shuffled join into a broadcast at run
-    time when the side turns out small after filtering.
+    The bound is ``max_rows``, else the session's ``farecast.broadcast.maxRows``,
+    else 1,000,000 rows. Adaptive execution can still turn the shuffled join into a
+    broadcast at run time when the side turns out small after filtering.
     """
+    if max_rows is None:
+        max_rows = int(df.sparkSession.conf.get(BROADCAST_ROW_LIMIT_CONF, str(BROADCAST_ROW_LIMIT)))
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 

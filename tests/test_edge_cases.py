@@ -252,3 +252,9 @@ def test_truncated_post_uses_full_text(spark):
     df = spark.createDataFrame(rows, SOCIAL_POSTS)
     got = posts.keyword_filter(df).collect()
     assert [(r["post_id"], r["full_text"]) for r in got] == [(1, "so tired #Travel")]
+
+
+def test_expand_counts_in_chunks(spark):
+    df = spark.createDataFrame([("a", 7), ("b", 1)], "k string, n long")
+    out = dedup.expand_counts(df, "n", chunk=3).drop("n")
+    assert sorted(r.k for r in out.collect()) == ["a"] * 7 + ["b"]
