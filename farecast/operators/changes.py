@@ -40,14 +40,17 @@ def typed_updates(updates: DataFrame) -> DataFrame:
 
 
 def effective_changes(updates: DataFrame, check_ties: bool = True) -> DataFrame:
-    """The row with the latest changed_at per (batch_id, id); a tie fails the job.
+    """The row with the latest changed_at per (batch_id, id); a conflicting tie fails the job.
 
-    Both steps are grouped aggregations that combine map-side, so an id with very
-    many rows in one batch never has to be sorted in a single task.
+    A row delivered twice is one change: identical rows collapse first, and only
+    different rows sharing the latest changed_at are ambiguous. Both steps are
+    grouped aggregations that combine map-side, so an id with very many rows in one
+    batch never has to be sorted in a single task.
     """
     latest = updates.groupBy("batch_id", "id").agg(F.max(F.struct("changed_at", "op", *PAYLOAD)).alias("__r"))
     if check_ties:
-        per_time = updates.groupBy("batch_id", "id", "changed_at").agg(F.count(F.lit(1)).alias("__n"))
+        distinct = updates.select("batch_id", "id", "changed_at", "op", *PAYLOAD).distinct()
+        per_time = distinct.groupBy("batch_id", "id", "changed_at").agg(F.count(F.lit(1)).alias("__n"))
         at_max = per_time.join(latest.select("batch_id", "id", F.col("__r.changed_at").alias("changed_at")),
                                ["batch_id", "id", "changed_at"])
         sample = at_max.where("__n > 1").limit(5).collect()

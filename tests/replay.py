@@ -24,6 +24,7 @@ def parse_wind(v):
 def effective(updates: pd.DataFrame) -> pd.DataFrame:
     u = updates.copy()
     u["source_wind"] = u["source_wind"].map(parse_wind)
+    u = u.drop_duplicates()
     latest = u.groupby(["batch_id", "id"])["changed_at"].transform("max")
     eff = u[u["changed_at"] == latest]
     assert not eff.duplicated(["batch_id", "id"]).any(), "tie in latest change"

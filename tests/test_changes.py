@@ -119,6 +119,13 @@ def test_versions_insert_update_delete(spark):
     assert winds == [[1.0], [2.0], []]
 
 
+def test_repeated_delivery_is_one_change(spark):
+    t = dt.datetime(2022, 7, 1)
+    row = (1, "a", "UPSERT", "ACTUAL", 2020, "X", "Y", "C", "1", t)
+    eff = chg.effective_changes(chg.typed_updates(_updates(spark, [row, row])))
+    assert eff.count() == 1
+
+
 def test_tied_latest_change_fails(spark):
     t = dt.datetime(2022, 7, 1)
     upd = _updates(spark, [
