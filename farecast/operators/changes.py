@@ -154,6 +154,19 @@ def prune_history(log: DataFrame, cutoff) -> DataFrame:
             .drop("__superseded_at"))
 
 
+def retention_floor(log: DataFrame, cutoff) -> int:
+    """The lowest version every snapshot of which survives pruning at ``cutoff``.
+
+    A dropped row was replaced by its id's next version s before the cutoff, so
+    snapshots below s lose it; the floor is the largest such s (0 if none is dropped).
+    """
+    w = Window.partitionBy("id").orderBy("version")
+    dropped = (log.withColumn("__next_version", F.lead("version").over(w))
+               .withColumn("__superseded_at", F.lead("changed_at").over(w))
+               .where(F.col("__superseded_at") < ntz_literal(cutoff)))
+    return dropped.agg(F.max("__next_version")).first()[0] or 0
+
+
 def delete_update_where(df: DataFrame, delete_when, set_when, set_values: dict) -> DataFrame:
     """Delete rows where ``delete_when`` is true (NULL keeps the row), then set columns."""
     kept = df.where(~F.coalesce(delete_when, F.lit(False)))

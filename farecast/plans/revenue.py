@@ -166,10 +166,21 @@ def read_revenue_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def consolidate_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Union the ACTUAL rows of the typed feed and of the wide table; write it."""
+    """Union the ACTUAL rows of the typed feed and of the wide table; write it.
+
+    Row counts of both inputs and of the output go to ``revenue_consolidated_counts``.
+    """
     path = write_parquet(consolidated(spark, tables_dir), spark, CONSOLIDATED_TABLE)
     register_table(spark, CONSOLIDATED_TABLE, path)
-    return spark.read.schema(WIDE_REVENUE).parquet(path)
+    out = spark.read.schema(WIDE_REVENUE).parquet(path)
+    counts = reduce(DataFrame.unionAll, [
+        _count_table(typed_feed(spark, tables_dir), "read_revenue_feed"),
+        _count_table(wide_revenue(spark, tables_dir), "build_revenue_table"),
+        _count_table(out, "consolidate_actuals"),
+    ])
+    register_table(spark, "revenue_consolidated_counts",
+                   write_parquet(counts, spark, "revenue_consolidated_counts"))
+    return out
 
 
 def _count_table(df: DataFrame, name: str) -> DataFrame:

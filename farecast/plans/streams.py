@@ -73,4 +73,5 @@ def stream_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepared = fops.model_inputs(requests, fit.codebook, fit.params)
     scored = prepared.select("batch_id", "id", fit.score(*[F.col(c) for c in INPUTS]).alias("prediction"))
     sink = run_to_sink(scored, spark, "scored_requests_stream")
+    register_table(spark, "scored_requests_streamed", sink)
     return spark.read.parquet(sink).select("batch_id", "id", "prediction")

@@ -25,6 +25,16 @@ from farecast.sources.tables import read_source
 APPEND_COLUMNS = ["id", "data_category", "year", "source", "destination", "customer_type", "source_wind"]
 
 
+RETENTION_TABLE = "revenue_versioned_retention"
+
+
+def retained_from(spark: SparkSession) -> int | None:
+    """The retention floor written by the last prune in this session, if any."""
+    if not spark.catalog.tableExists(RETENTION_TABLE):
+        return None
+    return spark.table(RETENTION_TABLE).first()["retained_from"]
+
+
 class VersionUnavailable(ValueError):
     """The requested version does not exist or its history was pruned."""
 
@@ -42,13 +52,18 @@ def _top_version(spark: SparkSession, tables_dir: str) -> int:
 
 
 def versioned_snapshot(spark: SparkSession, tables_dir: str, version: int,
-                       retained_from: int | None = None) -> DataFrame:
-    """The versioned table at ``version``; unknown or pruned versions are refused."""
+                       floor: int | None = None) -> DataFrame:
+    """The versioned table at ``version``; unknown or pruned versions are refused.
+
+    ``floor`` is the lowest version whose history survived pruning; pass
+    ``retained_from(spark)`` when reading through a pruned change log. The full
+    update table itself is never pruned, so without a floor every version exists.
+    """
     top = _top_version(spark, tables_dir)
     if version < 0 or version > top:
         raise VersionUnavailable(f"version {version} is outside 0..{top}")
-    if retained_from is not None and version < retained_from:
-        raise VersionUnavailable(f"version {version} was pruned; history starts at {retained_from}")
+    if floor is not None and version < floor:
+        raise VersionUnavailable(f"version {version} was pruned; history starts at {floor}")
     base = typed_feed(spark, tables_dir).dropDuplicates()
     return chg.apply_changes(base, _effective(spark, tables_dir), version)
 
@@ -90,9 +105,15 @@ def append_evolving(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge batch 1's effective UPSERT rows into the typed feed table by id."""
+    """Merge batch 1's effective UPSERT rows into the typed feed table by id.
+
+    The rows updated and inserted are written as ``revenue_feed_merge_counts``.
+    """
     eff = chg.effective_changes(_updates(spark, tables_dir).where("batch_id = 1")).where(F.col("op") == chg.UPSERT)
-    merged = chg.apply_changes(typed_feed(spark, tables_dir), eff)
+    base = typed_feed(spark, tables_dir)
+    counts = chg.change_counts(base, eff).select("rows_updated", "rows_inserted")
+    register_table(spark, "revenue_feed_merge_counts", write_parquet(counts, spark, "revenue_feed_merge_counts"))
+    merged = chg.apply_changes(base, eff)
     path = write_parquet(merged, spark, "revenue_feed_merged")
     register_table(spark, "revenue_feed_merged", path)
     return spark.read.schema(WIDE_REVENUE).parquet(path)
@@ -137,7 +158,12 @@ def prune_history(spark: SparkSession, tables_dir: str, retention_days: int = 7)
     cutoff = latest - datetime.timedelta(days=retention_days)
     base = typed_feed(spark, tables_dir)
     log = chg.change_log(base, chg.effective_changes(updates))
-    return chg.prune_history(log, cutoff)
+    floor = chg.retention_floor(log, cutoff)
+    retention = spark.createDataFrame([(floor, cutoff.isoformat(sep=" "))], "retained_from bigint, cutoff string")
+    register_table(spark, RETENTION_TABLE, write_parquet(retention, spark, RETENTION_TABLE))
+    pruned = chg.prune_history(log, cutoff)
+    register_table(spark, "revenue_change_log", write_parquet(pruned, spark, "revenue_change_log"))
+    return spark.table("revenue_change_log")
 
 
 def delete_update_where(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def test_versions_out_of_range_are_refused(spark, tiny_dir):
     with pytest.raises(upkeep.VersionUnavailable):
         upkeep.versioned_snapshot(spark, tiny_dir, 10_000)
     with pytest.raises(upkeep.VersionUnavailable):
-        upkeep.versioned_snapshot(spark, tiny_dir, 2, retained_from=5)
+        upkeep.versioned_snapshot(spark, tiny_dir, 2, floor=5)
 
 
 def _base(spark):
@@ -146,6 +146,18 @@ def test_prune_keeps_rows_superseded_after_cutoff(spark):
     assert sorted(r["version"] for r in kept.collect()) == [1, 2]
 
 
+def test_pruned_versions_are_refused_afterwards(spark, tiny_dir):
+    upkeep.prune_history(spark, tiny_dir)
+    floor = upkeep.retained_from(spark)
+    top = upkeep._top_version(spark, tiny_dir)
+    assert floor is not None and 0 <= floor <= top
+    upkeep.versioned_snapshot(spark, tiny_dir, top, floor=floor)
+    if floor > 0:
+        with pytest.raises(upkeep.VersionUnavailable):
+            upkeep.versioned_snapshot(spark, tiny_dir, floor - 1, floor=floor)
+    upkeep.versioned_snapshot(spark, tiny_dir, 0)
+
+
 def test_append_enforced_rejects_text_wind(spark, tiny_dir):
     rows = {r["attempt"]: r for r in upkeep.append_enforced(spark, tiny_dir).collect()}
     assert not rows["as_sent"]["accepted"] and rows["as_sent"]["rows_appended"] == 0
