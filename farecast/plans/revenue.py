@@ -173,13 +173,8 @@ def consolidate_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = write_parquet(consolidated(spark, tables_dir), spark, CONSOLIDATED_TABLE)
     register_table(spark, CONSOLIDATED_TABLE, path)
     out = spark.read.schema(WIDE_REVENUE).parquet(path)
-    counts = reduce(DataFrame.unionAll, [
-        _count_table(typed_feed(spark, tables_dir), "read_revenue_feed"),
-        _count_table(wide_revenue(spark, tables_dir), "build_revenue_table"),
-        _count_table(out, "consolidate_actuals"),
-    ])
     register_table(spark, "revenue_consolidated_counts",
-                   write_parquet(counts, spark, "revenue_consolidated_counts"))
+                   write_parquet(row_counts(spark, tables_dir), spark, "revenue_consolidated_counts"))
     return out
 
 
