@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farecast.functions.calendar import truncate_to_second
-from farecast.session import broadcast_if_bounded
+from farecast.session import broadcast_all_bounded
 from farecast.sources.schemas import WIDE_REVENUE
 
 
@@ -51,10 +51,8 @@ def star_denormalize(fact: DataFrame, dims: dict[str, DataFrame], roles=AIRLINE_
     yields one row per match. ``date`` is truncated to the whole second.
     """
     out = fact
-    sides = {}
+    sides = broadcast_all_bounded({r.dimension: dims[r.dimension] for r in roles})
     for i, role in enumerate(roles):
-        if role.dimension not in sides:
-            sides[role.dimension] = broadcast_if_bounded(dims[role.dimension])
         side = sides[role.dimension].select(
             F.col(role.dim_key).alias(f"__k{i}"), F.col(role.label).alias(f"__v{i}")
         )

@@ -44,21 +44,61 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/farecast/{name}/{uuid.uuid4().hex}"
 
 
+# Size checks already made in this process, keyed by (plan, input files, bound).
+_CHECKED: dict[tuple, bool] = {}
+
+
+def _check_key(df: DataFrame, max_rows: int) -> tuple:
+    return (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+
+
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    return all_have_at_most([df], max_rows)[0]
+
+
+def all_have_at_most(frames: list[DataFrame], max_rows: int) -> list[bool]:
+    """Bounded row counts of several DataFrames in one Spark job.
+
+    Each side is read through ``limit(max_rows + 1)``, so no side is ever counted
+    in full. Answers are remembered for the same plan over the same files.
+    """
+    keys = [_check_key(df, max_rows) for df in frames]
+    todo = [i for i, k in enumerate(keys) if k not in _CHECKED]
+    if todo:
+        parts = [frames[i].limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+                 for i in todo]
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionAll(p)
+        for r in union.collect():
+            _CHECKED[keys[r["i"]]] = r["n"] <= max_rows
+    return [_CHECKED[k] for k in keys]
+
+
+def broadcast_row_limit(spark: SparkSession) -> int:
+    """The session's ``farecast.broadcast.maxRows``, else 1,000,000 rows."""
+    return int(spark.conf.get(BROADCAST_ROW_LIMIT_CONF, str(BROADCAST_ROW_LIMIT)))
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Hint a broadcast only for a side proven small; otherwise let Spark shuffle.
 
-    The bound is ``max_rows``, else the session's ``farecast.broadcast.maxRows``,
-    else 1,000,000 rows. Adaptive execution can still turn the shuffled join into a
-    broadcast at run time when the side turns out small after filtering.
+    Adaptive execution can still turn the shuffled join into a broadcast at run
+    time when the side turns out small after filtering.
     """
-    if max_rows is None:
-        max_rows = int(df.sparkSession.conf.get(BROADCAST_ROW_LIMIT_CONF, str(BROADCAST_ROW_LIMIT)))
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+    limit = broadcast_row_limit(df.sparkSession) if max_rows is None else max_rows
+    return F.broadcast(df) if has_at_most(df, limit) else df
+
+
+def broadcast_all_bounded(frames: dict[str, DataFrame], max_rows: int | None = None) -> dict[str, DataFrame]:
+    """``broadcast_if_bounded`` for several sides, checked together in one job."""
+    if not frames:
+        return {}
+    names = list(frames)
+    limit = broadcast_row_limit(frames[names[0]].sparkSession) if max_rows is None else max_rows
+    small = all_have_at_most([frames[n] for n in names], limit)
+    return {n: (F.broadcast(frames[n]) if ok else frames[n]) for n, ok in zip(names, small)}
 
 
 def write_parquet(df: DataFrame, spark: SparkSession, name: str, **options) -> str:
