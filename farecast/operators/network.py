@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from farecast.session import materialize
 
@@ -116,7 +116,7 @@ def train(spark: SparkSession, rows: DataFrame, features, label: str, epochs: in
     data = data.repartition(n_parts).persist(StorageLevel.MEMORY_AND_DISK)
     template = init_weights(len(features), seed=seed)
     flat = _flatten(template)
-    schema = StructType([StructField("w", ArrayType(DoubleType())), StructField("n", LongType())])
+    schema = StructType([StructField("w", ArrayType(DoubleType()))])
     try:
         for epoch in range(epochs):
             current = spark.sparkContext.broadcast(flat)
@@ -133,11 +133,18 @@ def train(spark: SparkSession, rows: DataFrame, features, label: str, epochs: in
                 start = _unflatten(current.value, template)
                 part_seed = seed * 100_003 + epoch * 1_009 + int(abs(y[:8].sum() * 1e6)) % 997
                 new = adam_epoch(start, X, y, lr, batch, part_seed)
-                yield pd.DataFrame({"w": [list(_flatten(new))], "n": [len(y)]})
-
-            results = data.mapInPandas(local_epoch, schema).collect()
-            total = sum(r["n"] for r in results)
-            flat = sum(np.asarray(r["w"]) * (r["n"] / total) for r in results)
+                # Row-weighted weights with the row count appended as the last entry.
+                yield pd.DataFrame({"w": [list(_flatten(new) * len(y)) + [float(len(y))]]})
+
+            local = data.mapInPandas(local_epoch, schema)
+            # Element-wise sums across partitions, combined map-side; only the
+            # summed vector reaches the driver, however many partitions trained.
+            sums = (local.select(F.posexplode("w").alias("pos", "v")).groupBy("pos")
+                    .agg(F.sum("v").alias("v")).collect())
+            vec = np.zeros(len(sums))
+            for r in sums:
+                vec[r["pos"]] = r["v"]
+            flat = vec[:-1] / vec[-1]
             current.unpersist()
     finally:
         data.unpersist()

@@ -15,7 +15,7 @@ from farecast.operators.dedup import drop_all_duplicates
 from farecast.operators.pricing import weather_override
 from farecast.plans.feeds import wind_readings
 from farecast.plans.inputs import consolidated, training_rows
-from farecast.session import new_location, register_table, write_parquet
+from farecast.session import materialize, new_location, register_table, write_parquet
 from farecast.sources.tables import read_source
 
 FEATURES = fops.MODEL_FEATURES
@@ -38,7 +38,12 @@ class NetworkFit:
 
 
 def fit_network(spark: SparkSession, rows: DataFrame, name: str = "revenue_network") -> NetworkFit:
-    """Hold out the latest tenth, fit codebook and scaler on the rest, train, store all three."""
+    """Hold out the latest tenth, fit codebook and scaler on the rest, train, store all three.
+
+    The training rows are written once first: the cutoff search, the codebook, the
+    scaler and the epochs all scan that copy instead of recomputing its plan.
+    """
+    rows = materialize(rows, spark, f"{name}_rows")
     split = fops.holdout_split(rows)
     train = split.where(F.col("split") == "train")
     codebook = fops.fit_codebook(train)
