@@ -7,6 +7,7 @@ with them on DuckDB.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,12 +125,16 @@ def land_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     location registered under the source's name. Counts come from the landed files
     and are checked against the source; any failure stops the run.
     """
+    sources = {name: read_source(spark, tables_dir, name) for name in WAREHOUSE_TABLES}
+    # The eight extracts are independent jobs; submitting them from driver threads
+    # lets Spark run them side by side. Any failure propagates and stops the run.
+    with ThreadPoolExecutor(max_workers=len(sources)) as pool:
+        futures = {name: pool.submit(write_parquet, df, spark, f"landed/{name}") for name, df in sources.items()}
+        paths = {name: f.result() for name, f in futures.items()}
     counts = []
-    for name in WAREHOUSE_TABLES:
-        source = read_source(spark, tables_dir, name)
-        path = write_parquet(source, spark, f"landed/{name}")
-        register_table(spark, name, path)
-        landed = spark.read.schema(source.schema).parquet(path)
+    for name, source in sources.items():
+        register_table(spark, name, paths[name])
+        landed = spark.read.schema(source.schema).parquet(paths[name])
         counts.append(landed.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
     result = reduce(DataFrame.unionAll, counts)
     checked = materialize(result, spark, "landed/_row_counts")
