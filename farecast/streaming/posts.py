@@ -43,13 +43,18 @@ def profile_columns() -> list[Column]:
 
 
 def capture_first(spark: SparkSession, posts: DataFrame, limit: int = 100, tags=TRACKED_TAGS,
-                  sink: str | None = None, checkpoint: str | None = None) -> str:
+                  sink: str | None = None, checkpoint: str | None = None,
+                  processing_time: str | None = None, poll_seconds: float = 1.0) -> str:
     """Keep the first ``limit`` matching deliveries in arrival order, then stop.
 
     Each micro-batch writes its share into its own folder under the sink, named by
     the micro-batch id, so a replay after a failure rewrites the same rows instead
     of adding more. The count already captured is read back from the sink, so the
     limit holds across micro-batches and restarts.
+
+    By default the stream processes what is available and stops. With
+    ``processing_time`` (say ``"10 seconds"``) it keeps running and is stopped as
+    soon as the sink holds ``limit`` rows.
     """
     sink = sink or new_location(spark, "traveller_posts")
     checkpoint = checkpoint or new_location(spark, "traveller_posts_checkpoint")
@@ -70,9 +75,15 @@ def capture_first(spark: SparkSession, posts: DataFrame, limit: int = 100, tags=
                  .orderBy("received_at", "post_id").limit(remaining))
         first.write.mode("overwrite").parquet(f"{sink}/micro_batch={batch_id}")
 
-    query = (posts.writeStream.foreachBatch(write_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = posts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    if processing_time:
+        query = writer.trigger(processingTime=processing_time).start()
+        while query.isActive and not query.awaitTermination(poll_seconds):
+            if captured_before(1 << 62) >= limit:
+                query.stop()
+    else:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
     if query.exception():
         raise query.exception()
     return sink

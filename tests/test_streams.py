@@ -50,3 +50,9 @@ def test_capture_limit_holds_across_restart(spark, small_dir):
     ps.capture_first(spark, streams._posts(spark, small_dir), 100, sink=sink, checkpoint=checkpoint)
     ps.capture_first(spark, streams._posts(spark, small_dir), 100, sink=sink, checkpoint=checkpoint)
     assert spark.read.parquet(sink).count() == 100
+
+
+def test_capture_stops_a_running_stream_at_the_limit(spark, small_dir):
+    sink = ps.capture_first(spark, streams._posts(spark, small_dir), 100, processing_time="1 second",
+                            poll_seconds=0.5)
+    assert spark.read.parquet(sink).count() == 100
