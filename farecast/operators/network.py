@@ -25,13 +25,17 @@ from farecast.session import materialize
 HIDDEN = (13, 13, 13, 13, 13)
 
 
-def init_weights(n_inputs: int, hidden=HIDDEN, seed: int = 7) -> list[np.ndarray]:
-    """He-initialised weights and zero biases: [W1, b1, ..., Wout, bout]."""
+def init_weights(n_inputs: int, hidden=HIDDEN, seed: int = 7, bias: float = 0.1) -> list[np.ndarray]:
+    """He-initialised weights; hidden biases start slightly positive so units start active.
+
+    Returns [W1, b1, ..., Wout, bout].
+    """
     rng = np.random.default_rng(seed)
     sizes = [n_inputs, *hidden, 1]
     params = []
-    for a, b in zip(sizes[:-1], sizes[1:]):
-        params += [rng.normal(0.0, np.sqrt(2.0 / a), size=(a, b)), np.zeros(b)]
+    for i, (a, b) in enumerate(zip(sizes[:-1], sizes[1:])):
+        start = bias if i < len(hidden) else 0.0
+        params += [rng.normal(0.0, np.sqrt(2.0 / a), size=(a, b)), np.full(b, start)]
     return params
 
 
@@ -64,8 +68,12 @@ def _gradients(params, X, y):
     return grads
 
 
-def adam_epoch(params, X, y, lr: float = 0.01, batch: int = 32, seed: int = 0):
-    """One pass of Adam over (X, y) in shuffled mini-batches; returns new weights."""
+def adam_epoch(params, X, y, lr: float = 0.01, batch: int = 32, seed: int = 0, clip_norm: float | None = 1.0):
+    """One pass of Adam over (X, y) in shuffled mini-batches; returns new weights.
+
+    Gradients are clipped to a global norm of ``clip_norm``, so one mini-batch of
+    extreme labels cannot push every unit of a layer into the dead ReLU region.
+    """
     params = [p.copy() for p in params]
     m = [np.zeros_like(p) for p in params]
     v = [np.zeros_like(p) for p in params]
@@ -75,6 +83,10 @@ def adam_epoch(params, X, y, lr: float = 0.01, batch: int = 32, seed: int = 0):
     for start in range(0, len(y), batch):
         idx = order[start:start + batch]
         grads = _gradients(params, X[idx], y[idx])
+        if clip_norm:
+            norm = np.sqrt(sum(float(np.sum(g * g)) for g in grads))
+            if norm > clip_norm:
+                grads = [g * (clip_norm / norm) for g in grads]
         step += 1
         for j, g in enumerate(grads):
             m[j] = b1 * m[j] + (1 - b1) * g
@@ -103,12 +115,19 @@ def feature_matrix(pdf: pd.DataFrame, features) -> np.ndarray:
 
 
 def train(spark: SparkSession, rows: DataFrame, features, label: str, epochs: int = 20, lr: float = 0.01,
-          batch: int = 32, seed: int = 7, partitions: int | None = None):
-    """Train on ``rows`` (scaled features, label); returns (weights, label mean, label std)."""
-    n_parts = partitions or spark.sparkContext.defaultParallelism
+          batch: int = 32, seed: int = 7, partitions: int | None = None, clip_norm: float | None = 1.0,
+          min_rows_per_partition: int = 4096):
+    """Train on ``rows`` (scaled features, label); returns (weights, label mean, label std).
+
+    Unless ``partitions`` is given, every partition gets at least
+    ``min_rows_per_partition`` rows (up to the cluster's parallelism), so each local
+    Adam pass takes enough steps to move before the weights are averaged.
+    """
     data = rows.select(*features, F.col(label).cast("double").alias("__y")).where(F.col("__y").isNotNull())
-    stats = data.agg(F.avg("__y").alias("mu"), F.stddev_pop("__y").alias("sd")).first()
+    stats = data.agg(F.avg("__y").alias("mu"), F.stddev_pop("__y").alias("sd"), F.count(F.lit(1)).alias("n")).first()
     mu, sd = float(stats["mu"]), float(stats["sd"] or 1.0) or 1.0
+    n_parts = partitions or max(1, min(spark.sparkContext.defaultParallelism,
+                                       int(stats["n"]) // min_rows_per_partition))
     # Written once (a lineage cut that survives executor loss), then held in memory
     # for the epochs.
     data = materialize(data.withColumn("__y", (F.col("__y") - mu) / sd).repartition(n_parts), spark,
@@ -132,7 +151,7 @@ def train(spark: SparkSession, rows: DataFrame, features, label: str, epochs: in
                 y = pdf["__y"].to_numpy(dtype=float)
                 start = _unflatten(current.value, template)
                 part_seed = seed * 100_003 + epoch * 1_009 + int(abs(y[:8].sum() * 1e6)) % 997
-                new = adam_epoch(start, X, y, lr, batch, part_seed)
+                new = adam_epoch(start, X, y, lr, batch, part_seed, clip_norm)
                 # Row-weighted weights with the row count appended as the last entry.
                 yield pd.DataFrame({"w": [list(_flatten(new) * len(y)) + [float(len(y))]]})
 
