@@ -65,13 +65,23 @@ def stream_upsert_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(WIDE_REVENUE).parquet(path)
 
 
-def stream_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """UPSERT requests scored as they stream in, with the stored network."""
-    fit = fit_network(spark, training_rows(spark, tables_dir))
+def score_update_stream(spark: SparkSession, tables_dir: str, fit, sink: str | None = None,
+                        checkpoint: str | None = None) -> str:
+    """Stream the update table, keep UPSERT requests, score them with ``fit``; returns the sink.
+
+    Codebook and scaler are the training ones (static sides of stream-static joins);
+    the weights are unpacked once per task by the scoring UDF.
+    """
     updates = stream_files(spark, table_stream_path(tables_dir, "revenue_updates"), REVENUE_UPDATES)
     requests = fops.requests_from_updates(updates)
     prepared = fops.model_inputs(requests, fit.codebook, fit.params)
     scored = prepared.select("batch_id", "id", fit.score(*[F.col(c) for c in INPUTS]).alias("prediction"))
-    sink = run_to_sink(scored, spark, "scored_requests_stream")
+    return run_to_sink(scored, spark, "scored_requests_stream", sink, checkpoint)
+
+
+def stream_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """UPSERT requests scored as they stream in, with the stored network."""
+    fit = fit_network(spark, training_rows(spark, tables_dir))
+    sink = score_update_stream(spark, tables_dir, fit)
     register_table(spark, "scored_requests_streamed", sink)
     return spark.read.parquet(sink).select("batch_id", "id", "prediction")

@@ -56,3 +56,19 @@ def test_capture_stops_a_running_stream_at_the_limit(spark, small_dir):
     sink = ps.capture_first(spark, streams._posts(spark, small_dir), 100, processing_time="1 second",
                             poll_seconds=0.5)
     assert spark.read.parquet(sink).count() == 100
+
+
+def test_stream_scores_equal_batch_scores(spark, tiny_dir):
+    from farecast.plans import regression
+
+    fit = regression.fit_network(spark, regression.training_rows(spark, tiny_dir))
+    sink = streams.score_update_stream(spark, tiny_dir, fit)
+    streamed = spark.read.parquet(sink).collect()
+    batch = fit.predict(regression._requests(spark, tiny_dir)).select("batch_id", "id", "prediction").collect()
+    def key(r):
+        return (r["batch_id"], r["id"], r["prediction"])
+
+    a, b = sorted(streamed, key=key), sorted(batch, key=key)
+    assert len(a) == len(b)
+    assert all(x["id"] == y["id"] and abs(x["prediction"] - y["prediction"]) <= 1e-9 * max(1.0, abs(y["prediction"]))
+               for x, y in zip(a, b))
