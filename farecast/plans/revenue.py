@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from farecast.operators.revenue import (
     discount_features as discount_view,
-    feed_parse_failures,
+    feed_parse_failures as feed_parse_failure_counts,
     keep_category,
     monthly_revenue as monthly_revenue_by_scenario,
     type_revenue_feed,
@@ -118,6 +118,42 @@ FROM ({CONSOLIDATED_SQL})
 """
 
 
+ROUTE_MONTHLY_REVENUE_SQL = f"""
+SELECT source, destination, year, CAST(month(date_time) AS INTEGER) AS month,
+       count(*) AS transactions, CAST(sum(revenue) AS DECIMAL(28,4)) AS revenue
+FROM ({CONSOLIDATED_SQL})
+GROUP BY ALL
+"""
+
+_INT = r"'^[+-]?[0-9]+$'"
+
+# Typed feed columns: CSV position, accepted text shape, and the type it must cast to.
+_FEED_CHECKS = [
+    ("year", 3, _INT, "INTEGER"),
+    ("source_wind", 11, _NUM, "DOUBLE"),
+    ("destination_wind", 12, _NUM, "DOUBLE"),
+    ("source_humidity", 13, _NUM, "DOUBLE"),
+    ("destination_humidity", 14, _NUM, "DOUBLE"),
+    ("date_time", 15, _TS, None),
+    ("revenue", 16, _NUM, "DECIMAL(18,4)"),
+]
+
+
+def _parse_failure_sql(position: int, shape: str, cast: str | None) -> str:
+    raw = f"_c{position}"
+    if cast is None:
+        parsed = f"try_strptime(substr({raw}, 1, 19), '%Y-%m-%d %H:%M:%S') IS NOT NULL"
+    else:
+        parsed = f"TRY_CAST({raw} AS {cast}) IS NOT NULL"
+    return (f"CAST(count(*) FILTER (WHERE {raw} IS NOT NULL AND trim({raw}) <> '' "
+            f"AND NOT (regexp_matches({raw}, {shape}) AND {parsed})) AS BIGINT)")
+
+
+FEED_PARSE_FAILURES_SQL = "SELECT " + ", ".join(
+    f"{_parse_failure_sql(pos, shape, cast)} AS {name}" for name, pos, shape, cast in _FEED_CHECKS
+) + " FROM revenue_feed WHERE _c0 <> 'id'"
+
+
 def land_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the fact and seven dimensions with declared schemas; landed row counts.
 
@@ -163,7 +199,7 @@ def read_revenue_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     the table as ``revenue_feed_parse_failures``.
     """
     raw = read_source(spark, tables_dir, "revenue_feed")
-    failures_path = write_parquet(feed_parse_failures(raw), spark, "revenue_feed_parse_failures")
+    failures_path = write_parquet(feed_parse_failure_counts(raw), spark, "revenue_feed_parse_failures")
     register_table(spark, "revenue_feed_parse_failures", failures_path)
     path = write_parquet(type_revenue_feed(raw), spark, FEED_TABLE)
     register_table(spark, FEED_TABLE, path)
@@ -245,6 +281,23 @@ def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stacked.groupBy("table_name").agg(F.sum("row_count").cast("bigint").alias("row_count"))
 
 
+def route_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ACTUAL transactions and exact revenue per route, year and month.
+
+    The monthly revenue each route earns is what an operate-or-cancel review of a
+    flight looks at; the hub's routes dominate, and the aggregation combines map-side
+    before the shuffle.
+    """
+    cons = consolidated(spark, tables_dir)
+    return cons.groupBy("source", "destination", "year", F.month("date_time").alias("month")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("revenue").cast("decimal(28,4)").alias("revenue"))
+
+
+def feed_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per typed column of the feed, how many non-empty cells could not be parsed."""
+    return feed_parse_failure_counts(read_source(spark, tables_dir, "revenue_feed"))
+
+
 def filter_scenario(spark: SparkSession, tables_dir: str,
                     at: str = "2021-01-12 06:00:00", categories=("ACTUAL", "PLAN")) -> DataFrame:
     """ACTUAL and PLAN rows of the wide table departing at one time (to the second).

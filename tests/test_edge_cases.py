@@ -111,7 +111,7 @@ def test_truncate_to_second_keeps_ntz(spark):
 
 
 def test_fare_payload_with_empty_slice_and_bad_bodies(spark):
-    body = '{"pricedItinerary": [{"numSeats": 2, "pricingInfo": {"ticketingAirline": "QQ", "totalFare": 150.0}, "slice": []}, {"pricingInfo": null, "slice": [{"uniqueSliceId": "S1"}]}]}'
+    body = '{"pricedItinerary": [{"numSeats": 2, "pricingInfo": {"ticketingAirline": "QQ", "totalFare": 150.0}, "slice": []}, {"pricingInfo": null, "slice": [{"uniqueSliceId": "SL1"}]}]}'
     rows = [
         (1, "flights/search", "AAA", "BBB", dt.date(2022, 1, 1), dt.datetime(2022, 1, 1), 200, body),
         (2, "flights/search", "AAA", "BBB", dt.date(2022, 1, 1), dt.datetime(2022, 1, 1), 200, body[:40]),
@@ -121,7 +121,7 @@ def test_fare_payload_with_empty_slice_and_bad_bodies(spark):
     fares = payloads.flatten_fares(checked).collect()
     assert len(fares) == 2
     by_airline = {r["Airline"]: r for r in fares}
-    assert by_airline["QQ"]["FlightId"] is None and by_airline[None]["FlightId"] == "S1"
+    assert by_airline["QQ"]["FlightId"] is None and by_airline[None]["FlightId"] == "SL1"
     assert sorted(r["response_id"] for r in payloads.quarantined(checked).collect()) == [2, 3]
 
 

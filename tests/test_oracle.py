@@ -18,6 +18,8 @@ CASES = [
     (revenue.row_counts, revenue.ROW_COUNTS_SQL),
     (revenue.filter_scenario, revenue.FILTER_SCENARIO_SQL),
     (revenue.preview, revenue.PREVIEW_SQL),
+    (revenue.route_monthly_revenue, revenue.ROUTE_MONTHLY_REVENUE_SQL),
+    (revenue.feed_parse_failures, revenue.FEED_PARSE_FAILURES_SQL),
     (series.build_panel, series.BUILD_PANEL_SQL),
     (series.series_slice, series.SERIES_SLICE_SQL),
     (series.series_time_range, series.SERIES_TIME_RANGE_SQL),
