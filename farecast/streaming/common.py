@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farecast.session import new_location
@@ -20,6 +21,27 @@ def table_stream_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet*"
 
 
+def micro_batch_written(spark: SparkSession, sink: str, batch_id: int) -> bool:
+    """Whether micro-batch ``batch_id`` already landed in ``sink``.
+
+    Each micro-batch is one committed write into ``micro_batch=<id>``, so its rows
+    are either all there or absent; a replay after a failure finds them and skips.
+    """
+    try:
+        landed = spark.read.parquet(sink)
+    except Exception:
+        return False
+    if "micro_batch" not in landed.columns:
+        return False
+    return landed.where(F.col("micro_batch") == batch_id).limit(1).count() > 0
+
+
+def land_micro_batch(df: DataFrame, sink: str, batch_id: int) -> None:
+    """Append one micro-batch's rows under ``micro_batch=<id>`` unless they already landed."""
+    if not micro_batch_written(df.sparkSession, sink, batch_id):
+        df.write.mode("append").parquet(f"{sink}/micro_batch={batch_id}")
+
+
 def run_to_sink(df: DataFrame, spark: SparkSession, name: str, sink: str | None = None,
                 checkpoint: str | None = None, timeout_s: int | None = None) -> str:
     """Append ``df`` to a Parquet sink with a checkpoint; process what is available, then stop.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farecast.session import new_location
+from farecast.streaming.common import land_micro_batch, micro_batch_written
 
 # Whole-token hashtags, any case: at the start or after white space, and not
 # followed by a letter, digit or underscore.
@@ -48,8 +49,8 @@ def capture_first(spark: SparkSession, posts: DataFrame, limit: int = 100, tags=
     """Keep the first ``limit`` matching deliveries in arrival order, then stop.
 
     Each micro-batch writes its share into its own folder under the sink, named by
-    the micro-batch id, so a replay after a failure rewrites the same rows instead
-    of adding more. The count already captured is read back from the sink, so the
+    the micro-batch id, and a replay after a failure finds that share already landed
+    and adds nothing. The count already captured is read back from the sink, so the
     limit holds across micro-batches and restarts.
 
     By default the stream processes what is available and stops. With
@@ -68,12 +69,14 @@ def capture_first(spark: SparkSession, posts: DataFrame, limit: int = 100, tags=
         return done.where(F.col("micro_batch") < batch_id).count()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if micro_batch_written(spark, sink, batch_id):
+            return
         remaining = limit - captured_before(batch_id)
         if remaining <= 0:
             return
         first = (batch.where(full_text().rlike(pattern)).select(*profile_columns())
                  .orderBy("received_at", "post_id").limit(remaining))
-        first.write.mode("overwrite").parquet(f"{sink}/micro_batch={batch_id}")
+        land_micro_batch(first, sink, batch_id)
 
     writer = posts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if processing_time:

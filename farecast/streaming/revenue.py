@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farecast.operators import changes as chg
 from farecast.session import new_location
+from farecast.streaming.common import land_micro_batch
 
 
 def stage_batches(spark: SparkSession, updates: DataFrame, staging: str | None = None,
                   checkpoint: str | None = None) -> str:
-    """Land streamed update rows, one folder per micro-batch id (replays overwrite their own)."""
+    """Land streamed update rows, one folder per micro-batch id (a replay adds nothing)."""
     staging = staging or new_location(spark, "revenue_updates_staged")
     checkpoint = checkpoint or new_location(spark, "revenue_updates_checkpoint")
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{staging}/micro_batch={batch_id}")
+        land_micro_batch(batch, staging, batch_id)
 
     query = (updates.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
