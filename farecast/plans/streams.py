@@ -9,7 +9,7 @@ from farecast.operators import features as fops
 from farecast.operators.star import star_denormalize
 from farecast.plans.inputs import training_rows, typed_feed
 from farecast.plans.regression import INPUTS, fit_network
-from farecast.session import register_table, write_parquet
+from farecast.session import new_location, register_table, write_parquet
 from farecast.sources.schemas import REVENUE_UPDATES, SOCIAL_POSTS, WAREHOUSE_TABLES, WIDE_REVENUE
 from farecast.sources.tables import read_sources
 from farecast.streaming import posts as ps
@@ -58,8 +58,10 @@ def stream_revenue_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_upsert_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Update batches as a stream, applied in batch order to the typed feed table."""
     updates = stream_files(spark, table_stream_path(tables_dir, "revenue_updates"), REVENUE_UPDATES)
-    staging = rs.stage_batches(spark, updates)
-    current = rs.current_from_staged(spark, typed_feed(spark, tables_dir), staging, REVENUE_UPDATES)
+    base = typed_feed(spark, tables_dir)
+    versions = new_location(spark, "revenue_feed_versions_streamed")
+    staging = rs.stage_batches(spark, updates, base=base, versions=versions, schema=REVENUE_UPDATES)
+    current = rs.current_from_staged(spark, base, staging, REVENUE_UPDATES)
     path = write_parquet(current, spark, "revenue_feed_current_streamed")
     register_table(spark, "revenue_feed_current_streamed", path)
     return spark.read.schema(WIDE_REVENUE).parquet(path)

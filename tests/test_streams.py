@@ -72,3 +72,23 @@ def test_stream_scores_equal_batch_scores(spark, tiny_dir):
     assert len(a) == len(b)
     assert all(x["id"] == y["id"] and abs(x["prediction"] - y["prediction"]) <= 1e-9 * max(1.0, abs(y["prediction"]))
                for x, y in zip(a, b))
+
+
+def test_streamed_versions_match_snapshots(spark, tiny_dir):
+    from pyspark.sql import functions as F
+
+    from farecast.operators import changes as chg
+    from farecast.plans.inputs import typed_feed
+    from farecast.sources.schemas import REVENUE_UPDATES
+    from farecast.streaming import revenue as rs
+    from farecast.streaming.common import stream_files, table_stream_path
+
+    updates = stream_files(spark, table_stream_path(tiny_dir, "revenue_updates"), REVENUE_UPDATES)
+    base = typed_feed(spark, tiny_dir)
+    versions = new_location(spark, "versions_test")
+    rs.stage_batches(spark, updates, base=base, versions=versions, schema=REVENUE_UPDATES)
+    published = spark.read.parquet(versions)
+    through = published.agg(F.max("through")).first()[0]
+    assert through == upkeep._top_version(spark, tiny_dir) - 1
+    expected = chg.apply_changes(base, upkeep._effective(spark, tiny_dir).where(F.col("batch_id") <= through))
+    assert multisets_equal(published.where(F.col("through") == through).drop("through"), expected)
