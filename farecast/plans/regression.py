@@ -18,7 +18,25 @@ from farecast.plans.inputs import consolidated, training_rows
 from farecast.session import materialize, new_location, register_table, write_parquet
 from farecast.sources.tables import read_source
 
+MODEL_REGISTRY = "revenue_model_registry"
 FEATURES = fops.MODEL_FEATURES
+
+
+def _register_model(spark: SparkSession, kind: str, tables_dir: str, paths: dict) -> None:
+    """Record where a trained model's parts were stored, for the scoring jobs to load."""
+    row = spark.createDataFrame([(kind, tables_dir, json.dumps(paths))], "kind string, tables_dir string, parts string")
+    location = write_parquet(row, spark, f"{MODEL_REGISTRY}_{kind}")
+    if spark.catalog.tableExists(MODEL_REGISTRY):
+        older = spark.table(MODEL_REGISTRY).where(~((F.col("kind") == kind) & (F.col("tables_dir") == tables_dir)))
+        location = write_parquet(older.unionByName(spark.read.parquet(location)), spark, MODEL_REGISTRY)
+    register_table(spark, MODEL_REGISTRY, location)
+
+
+def _stored_model(spark: SparkSession, kind: str, tables_dir: str) -> dict | None:
+    if not spark.catalog.tableExists(MODEL_REGISTRY):
+        return None
+    rows = spark.table(MODEL_REGISTRY).where((F.col("kind") == kind) & (F.col("tables_dir") == tables_dir)).collect()
+    return json.loads(rows[0]["parts"]) if rows else None
 INPUTS = [f"x_{c}" for c in FEATURES]
 HUMIDITY = ["source_humidity", "destination_humidity"]
 
@@ -26,10 +44,11 @@ HUMIDITY = ["source_humidity", "destination_humidity"]
 class NetworkFit:
     """A trained network with the codebook and scaler it was trained with."""
 
-    def __init__(self, spark, codebook, params, weights, mu, sd, split_rows):
+    def __init__(self, spark, codebook, params, weights, mu, sd, split_rows, parts=None):
         self.spark, self.codebook, self.params = spark, codebook, params
         self.weights, self.mu, self.sd = weights, mu, sd
         self.split_rows = split_rows
+        self.parts = parts or {}
         self.score = network.predictor(spark, weights, mu, sd)
 
     def predict(self, df: DataFrame, year_shift: int = 0, column: str = "prediction") -> DataFrame:
@@ -46,18 +65,38 @@ def fit_network(spark: SparkSession, rows: DataFrame, name: str = "revenue_netwo
     rows = materialize(rows, spark, f"{name}_rows")
     split = fops.holdout_split(rows)
     train = split.where(F.col("split") == "train")
-    codebook = fops.fit_codebook(train)
-    register_table(spark, f"{name}_codebook", write_parquet(codebook, spark, f"{name}_codebook"))
+    codebook_path = write_parquet(fops.fit_codebook(train), spark, f"{name}_codebook")
+    register_table(spark, f"{name}_codebook", codebook_path)
     codebook = spark.table(f"{name}_codebook")
     labels = [c for c in FEATURES if c not in fops.NUMERIC_FEATURES]
     scaler = fops.fit_scaler(fops.numeric_features(fops.encode_labels(train, codebook, labels)))
-    register_table(spark, f"{name}_scaler", write_parquet(scaler, spark, f"{name}_scaler"))
+    scaler_path = write_parquet(scaler, spark, f"{name}_scaler")
+    register_table(spark, f"{name}_scaler", scaler_path)
     params = fops.scaler_params(spark.table(f"{name}_scaler"))
     prepared = fops.model_inputs(train, codebook, params)
     weights, mu, sd = network.train(spark, prepared, INPUTS, "revenue")
-    register_table(spark, f"{name}_weights",
-                   write_parquet(network.weights_table(spark, weights, mu, sd, INPUTS), spark, f"{name}_weights"))
-    return NetworkFit(spark, codebook, params, weights, mu, sd, split)
+    weights_path = write_parquet(network.weights_table(spark, weights, mu, sd, INPUTS), spark, f"{name}_weights")
+    register_table(spark, f"{name}_weights", weights_path)
+    return NetworkFit(spark, codebook, params, weights, mu, sd, split,
+                      parts={"codebook": codebook_path, "scaler": scaler_path, "weights": weights_path})
+
+
+def load_network(spark: SparkSession, parts: dict) -> NetworkFit:
+    """A stored network with its codebook and scaler, as written by ``fit_network``."""
+    codebook = spark.read.parquet(parts["codebook"])
+    params = fops.scaler_params(spark.read.parquet(parts["scaler"]))
+    weights, mu, sd = network.load_weights(spark.read.parquet(parts["weights"]))
+    return NetworkFit(spark, codebook, params, weights, mu, sd, None)
+
+
+def stored_or_trained_network(spark: SparkSession, tables_dir: str) -> NetworkFit:
+    """The network stored for these tables by ``train_mlp_revenue``, else a new one."""
+    parts = _stored_model(spark, "network", tables_dir)
+    if parts:
+        return load_network(spark, parts)
+    fit = fit_network(spark, training_rows(spark, tables_dir))
+    _register_model(spark, "network", tables_dir, fit.parts)
+    return fit
 
 
 def network_report(fit: NetworkFit) -> DataFrame:
@@ -74,9 +113,15 @@ def network_report(fit: NetworkFit) -> DataFrame:
 
 
 def train_mlp_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train the network on the deduplicated rows; report MAE against the median baseline."""
+    """Train the network on the deduplicated rows; report MAE against the median baseline.
+
+    Weights, codebook and scaler are stored as tables and recorded for scoring.
+    """
     fit = fit_network(spark, training_rows(spark, tables_dir))
-    return network_report(fit)
+    _register_model(spark, "network", tables_dir, fit.parts)
+    report = network_report(fit)
+    register_table(spark, "revenue_network_report", write_parquet(report, spark, "revenue_network_report"))
+    return spark.table("revenue_network_report")
 
 
 def next_year_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +145,7 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score UPSERT requests with the stored network and its training codebook and scaler."""
-    fit = fit_network(spark, training_rows(spark, tables_dir))
+    fit = stored_or_trained_network(spark, tables_dir)
     scored = fit.predict(_requests(spark, tables_dir)).select("batch_id", "id", "prediction")
     register_table(spark, "scored_requests", write_parquet(scored, spark, "scored_requests"))
     return spark.table("scored_requests")
@@ -123,8 +168,7 @@ def fit_gbt(spark: SparkSession, tables_dir: str):
     model_path = new_location(spark, "gbt_revenue_model")
     model.write().save(model_path)
     lookup = {"table": "source_humidity_features", "key": "id", "features": ["source_humidity"]}
-    spark.createDataFrame([(model_path, json.dumps(lookup))], "model_path string, lookup string") \
-        .write.parquet(new_location(spark, "gbt_revenue_model_spec"))
+    _register_model(spark, "gbt", tables_dir, {"model": model_path, "lookup": lookup})
     return GBTRegressionModel.load(model_path), split, feats, conflicts
 
 
@@ -153,8 +197,17 @@ def _score_rows(model, cons: DataFrame, feats: DataFrame) -> DataFrame:
 
 
 def score_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every consolidated row with the stored trees, repeating the saved lookup."""
-    model, _, feats, _ = fit_gbt(spark, tables_dir)
+    """Score every consolidated row with the stored trees, repeating the saved lookup.
+
+    The trees stored for these tables by ``train_gbt_revenue`` are loaded when
+    present; otherwise they are trained first.
+    """
+    parts = _stored_model(spark, "gbt", tables_dir)
+    if parts:
+        model = GBTRegressionModel.load(parts["model"])
+        _, feats, _, _ = _gbt_inputs(spark, tables_dir)
+    else:
+        model, _, feats, _ = fit_gbt(spark, tables_dir)
     return _score_rows(model, consolidated(spark, tables_dir), feats)
 
 

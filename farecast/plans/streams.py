@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from farecast.operators import features as fops
 from farecast.operators.star import star_denormalize
-from farecast.plans.inputs import training_rows, typed_feed
-from farecast.plans.regression import INPUTS, fit_network
+from farecast.plans.inputs import typed_feed
+from farecast.plans.regression import INPUTS, stored_or_trained_network
 from farecast.session import new_location, register_table, write_parquet
 from farecast.sources.schemas import REVENUE_UPDATES, SOCIAL_POSTS, WAREHOUSE_TABLES, WIDE_REVENUE
 from farecast.sources.tables import read_sources
@@ -83,7 +83,7 @@ def score_update_stream(spark: SparkSession, tables_dir: str, fit, sink: str | N
 
 def stream_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """UPSERT requests scored as they stream in, with the stored network."""
-    fit = fit_network(spark, training_rows(spark, tables_dir))
+    fit = stored_or_trained_network(spark, tables_dir)
     sink = score_update_stream(spark, tables_dir, fit)
     register_table(spark, "scored_requests_streamed", sink)
     return spark.read.parquet(sink).select("batch_id", "id", "prediction")

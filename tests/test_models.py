@@ -50,3 +50,16 @@ def test_tuning_picks_one_best_per_series(spark, tiny_dir):
 def test_regressor_effect_is_linear(spark, tiny_dir):
     out = regression.additive_with_regressors(spark, tiny_dir)
     assert out.where(~((F.col("yhat_lower") <= F.col("yhat")) & (F.col("yhat") <= F.col("yhat_upper")))).count() == 0
+
+
+def test_scoring_loads_the_stored_network(spark, tiny_dir):
+    regression.train_mlp_revenue(spark, tiny_dir)
+    parts = regression._stored_model(spark, "network", tiny_dir)
+    assert parts and set(parts) == {"codebook", "scaler", "weights"}
+    trained = regression.fit_network(spark, regression.training_rows(spark, tiny_dir))
+    loaded = regression.load_network(spark, trained.parts)
+    requests = regression._requests(spark, tiny_dir)
+    a = {(r["batch_id"], r["id"]): r["prediction"] for r in trained.predict(requests).collect()}
+    b = {(r["batch_id"], r["id"]): r["prediction"] for r in loaded.predict(requests).collect()}
+    assert a.keys() == b.keys() and all(math.isclose(a[k], b[k], rel_tol=1e-9) for k in a)
+    assert regression.score_requests(spark, tiny_dir).count() == requests.count()
