@@ -90,3 +90,19 @@ def test_file_lineage_covers_every_fact_row(spark, tiny_dir):
     fact = spark.read.parquet(f"{tiny_dir}/fact_revenue.parquet")
     assert lineage.count() == fact.count()
     assert all(p.endswith(".parquet") for p in [r[0] for r in lineage.select("file_path").distinct().collect()])
+
+
+@pytest.mark.parametrize("job,sql", [
+    (revenue.build_revenue_table, revenue.WIDE_REVENUE_SQL),
+    (series.holiday_features, series.HOLIDAY_FEATURES_SQL),
+    (feeds.land_weather_wind, feeds.LAND_WEATHER_WIND_SQL),
+    (features.holdout_split, features.HOLDOUT_SPLIT_SQL),
+    (forecast.predict_per_series, forecast.PREDICT_PER_SERIES_SQL),
+], ids=lambda v: getattr(v, "__name__", "sql"))
+def test_results_do_not_depend_on_session_time_zone(spark, tiny_dir, tiny_db, job, sql):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        compare(job(spark, tiny_dir), tiny_db, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
