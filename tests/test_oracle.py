@@ -106,3 +106,22 @@ def test_results_do_not_depend_on_session_time_zone(spark, tiny_dir, tiny_db, jo
         compare(job(spark, tiny_dir), tiny_db, sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_landing_fails_loudly_on_a_missing_source(spark, tmp_path):
+    with pytest.raises(Exception):
+        revenue.land_warehouse_tables(spark, str(tmp_path))
+
+
+def test_refresh_stops_when_a_step_fails(spark, tiny_dir, tmp_path):
+    import os
+    import shutil
+
+    partial = tmp_path / "partial"
+    partial.mkdir()
+    for name in os.listdir(tiny_dir):
+        if name != "revenue_feed.parquet":
+            src = os.path.join(tiny_dir, name)
+            (shutil.copytree if os.path.isdir(src) else shutil.copy)(src, partial / name)
+    with pytest.raises(Exception):
+        revenue.revenue_refresh(spark, str(partial))
