@@ -133,7 +133,8 @@ def hash_split(df: DataFrame, key: str = "id", seed: int = 123, train_fraction:
     return df.withColumn("split", F.when(bucket < int(train_fraction * buckets), "train").otherwise("test"))
 
 
-def kth_smallest_micros(values: DataFrame, column: str, k: int, buckets: int = 65_536) -> int:
+def kth_smallest_micros(values: DataFrame, column: str, k: int, buckets: int = 65_536,
+                        bounds: tuple[int, int] | None = None) -> int:
     """Exact k-th smallest (1-based) of a long column by histogram narrowing.
 
     Each round counts the rows of the current range in at most ``buckets`` equal
@@ -142,7 +143,7 @@ def kth_smallest_micros(values: DataFrame, column: str, k: int, buckets: int = 6
     driver, and a range of 10^14 microseconds takes three rounds.
     """
     x = F.col(column)
-    lo, hi = values.agg(F.min(x), F.max(x)).first()
+    lo, hi = bounds if bounds is not None else values.agg(F.min(x), F.max(x)).first()
     before = 0
     while True:
         width = max(1, -(-(hi - lo + 1) // buckets))
@@ -168,12 +169,13 @@ def holdout_cutoff(df: DataFrame, time: str = "date_time", fraction: float = 0.1
     # One narrow column, written once: every narrowing round scans it instead of
     # recomputing the input's plan.
     values = materialize(values, values.sparkSession, "holdout_cutoff_times")
-    n = values.count()
+    n, lo, hi = values.agg(F.count(F.lit(1)), F.min("__us"), F.max("__us")).first()
     if n == 0:
         return None
     keep = Fraction(1) - Fraction(str(fraction))
     k = -(-(keep.numerator * n) // keep.denominator)
-    return datetime.datetime(1970, 1, 1) + datetime.timedelta(microseconds=kth_smallest_micros(values, "__us", k))
+    micros = kth_smallest_micros(values, "__us", k, bounds=(lo, hi))
+    return datetime.datetime(1970, 1, 1) + datetime.timedelta(microseconds=micros)
 
 
 def holdout_split(df: DataFrame, time: str = "date_time", fraction: float = 0.1) -> DataFrame:
