@@ -169,3 +169,12 @@ def test_append_evolving_widens(spark, tiny_dir):
     out = upkeep.append_evolving(spark, tiny_dir)
     assert out.columns[-2:] == ["op", "changed_at"]
     assert out.where("op IS NULL").count() == typed_feed(spark, tiny_dir).count()
+
+
+def test_apply_change_batches_equals_replay_on_odd_rows(spark, odd_dir):
+    feed = typed_feed(spark, odd_dir)
+    cols = feed.columns
+    updates = spark.read.parquet(f"{odd_dir}/revenue_updates.parquet").toPandas()
+    rows, _ = replay([r.asDict() for r in feed.collect()], updates, cols)
+    got = upkeep.apply_change_batches(spark, odd_dir).collect()
+    assert _rows([tuple(r[c] for c in cols) for r in rows]) == _rows([tuple(r) for r in got])
