@@ -92,3 +92,16 @@ def test_streamed_versions_match_snapshots(spark, tiny_dir):
     assert through == upkeep._top_version(spark, tiny_dir) - 1
     expected = chg.apply_changes(base, upkeep._effective(spark, tiny_dir).where(F.col("batch_id") <= through))
     assert multisets_equal(published.where(F.col("through") == through).drop("through"), expected)
+
+
+def test_update_stream_restart_stages_nothing_twice(spark, tiny_dir):
+    from farecast.sources.schemas import REVENUE_UPDATES
+    from farecast.streaming import revenue as rs
+    from farecast.streaming.common import stream_files
+
+    staging, checkpoint = new_location(spark, "staging_restart"), new_location(spark, "staging_checkpoint")
+    for _ in range(2):
+        updates = stream_files(spark, streams.table_stream_path(tiny_dir, "revenue_updates"), REVENUE_UPDATES)
+        rs.stage_batches(spark, updates, staging, checkpoint)
+    staged = spark.read.schema(REVENUE_UPDATES).parquet(staging)
+    assert staged.count() == read_source(spark, tiny_dir, "revenue_updates").count()
