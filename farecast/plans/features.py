@@ -9,7 +9,7 @@ from farecast.operators import features as ops
 from farecast.plans.inputs import consolidated, training_rows
 from farecast.plans.revenue import CONSOLIDATED_SQL
 from farecast.plans.series import DROP_ALL_DUPLICATES_SQL
-from farecast.session import register_table, write_parquet
+from farecast.session import materialize, register_table, write_parquet
 from farecast.sources.tables import read_source
 
 CODEBOOK_TABLE = "revenue_codebook"
@@ -150,15 +150,19 @@ def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Source humidity per id; conflicting ids are written aside, the rest overwrite the table."""
+    """Source humidity per id; conflicting ids are written aside, the rest overwrite the table.
+
+    Key uniqueness is checked before anything is written; the name then points at the
+    new files (the old ones stay for readers that still hold them).
+    """
     features, conflicts = ops.keyed_features(consolidated(spark, tables_dir), "id", "source_humidity")
+    staged = materialize(features, spark, f"{FEATURE_TABLE}_staged")
+    if staged.groupBy("id").count().where("count > 1").limit(1).count():
+        raise RuntimeError("feature table key id is not unique")
     register_table(spark, f"{FEATURE_TABLE}_conflicts", write_parquet(conflicts, spark, f"{FEATURE_TABLE}_conflicts"))
-    path = write_parquet(features, spark, FEATURE_TABLE)
+    path = write_parquet(staged, spark, FEATURE_TABLE)
     register_table(spark, FEATURE_TABLE, path)
-    stored = spark.table(FEATURE_TABLE)
-    if stored.groupBy("id").count().where("count > 1").limit(1).count():
-        raise RuntimeError("feature table key id is not unique")
-    return stored
+    return spark.table(FEATURE_TABLE)
 
 
 def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
