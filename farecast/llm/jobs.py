@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farecast.llm import bitslice, contamination, credentials, jaccard, mixture, quality, tokens, warc, web_text
+from farecast.llm import attention, bitslice, contamination, credentials, jaccard, mixture, quality, tokens, warc, web_text
 from farecast.session import materialize
 
 # Grades from two judgements: 0 toxic, 1 of low quality, 2 good.
@@ -96,3 +96,8 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best matches of every hundredth vector among all others."""
     return bitslice.top_inner_products(_read(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its log10 probability under word frequencies and under the attention model."""
+    return attention.score_texts(_read(spark, tables_dir, "documents"))
