@@ -29,7 +29,7 @@ SIMILARITY_PERCENT = 75
 SLICES = 20
 PARTS = 3
 # Candidates of one group are compared in blocks of about this many texts.
-BLOCK = 128
+BLOCK = 256
 
 
 def shingle_sets(texts: list[bytes], width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -168,7 +168,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                           .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")), spark, "candidate_members")
     wanted = broadcast_if_bounded(members.select(F.col("id").alias("wanted")).distinct())
     sets = texts.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi").mapInArrow(_sets, "node long, grams array<long>")
-    pairs = (members.join(sets, "node")
+    pairs = (sets.join(broadcast_if_bounded(members), "node")
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                      "block", "node", "copies", "grams"))
