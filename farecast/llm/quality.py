@@ -66,9 +66,9 @@ class GradeModel:
 def fit(texts: list[np.ndarray], grades: np.ndarray, levels: int, steps: int = 150, decay: float = 2e-4) -> GradeModel:
     """Fit weights and thresholds by Adam on the cumulative-link likelihood of all rated texts."""
     names, at = np.unique(np.concatenate([*texts, np.zeros(0, np.uint64)]), return_inverse=True)
-    rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    rows = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts])
     often = np.bincount(at, minlength=len(names)) >= MIN_DOCUMENTS
-    rows, at = rows[often[at]], (np.cumsum(often) - 1)[at[often[at]]]
+    rows, at = rows[often[at]], (np.cumsum(often, dtype=np.int32) - 1)[at[often[at]]]
     names = names[often]
     # Thresholds start at the log-odds of the grades seen, with one extra text in each grade.
     above = np.array([(np.sum(grades >= k) + levels - k) / (np.sum(grades < k) + k) for k in range(1, levels)])
