@@ -191,7 +191,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without near-duplicates: of each component, the one with the smallest ``doc_id`` stays.
 
-    Of rows that repeat that id within a component, one stays. Documents without words are kept.
+    Of rows that repeat that id within a component, one stays. Documents without words are kept, and so
+    are those with a NULL id, which can't be told apart.
     """
     spark = docs.sparkSession
     found = materialize(near_duplicates(docs), spark, "near_duplicates")

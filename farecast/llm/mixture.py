@@ -62,7 +62,7 @@ def rake(cells: DataFrame, by: Sequence[str], targets: Mapping[str, DataFrame] |
                 now = F.sum("weight").over(Window.partitionBy(name))
                 cells = cells.withColumn("weight", F.when(now > 0, F.col("weight") * F.col(f"__{name}") / totals[name] / now).otherwise(0.0))
         off = [F.abs(F.sum("weight").over(Window.partitionBy(name)) * totals[name] / F.col(f"__{name}") - 1) for name in by]
-        cells = materialize(cells.withColumn("off", F.greatest(*off)), spark, "mixture_cells")
+        cells = materialize(cells.withColumn("off", F.greatest(F.lit(0.0), *off)), spark, "mixture_cells")
         if (cells.where("weight > 0").agg(F.max("off").alias("off")).first()["off"] or 0) < TOLERANCE:
             break
         cells = cells.drop("off")

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farecast.session import broadcast_if_bounded
+from farecast.session import broadcast_if_bounded, materialize
 
 _MARKUP = re.compile(r"""<!--.*?-->|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*+)>""", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
@@ -135,6 +135,7 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
 
     votes = rows.select("host", "html").mapInPandas(vote, "host string, path string, votes double").groupBy("host", "path").agg(F.sum("votes").alias("votes"))
     winners = votes.groupBy("host").agg(F.max(F.struct(F.round("votes", 6).alias("votes"), "path")).alias("best")).select("host", F.col("best.path").alias("path"))
+    winners = materialize(winners, pages.sparkSession, "host_paths")
 
     @F.pandas_udf("string")
     def extract(texts: pd.Series, paths: pd.Series) -> pd.Series:
