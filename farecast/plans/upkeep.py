@@ -7,6 +7,7 @@ applies update batch b of ``revenue_updates`` to version b - 1.
 from __future__ import annotations
 
 import datetime
+import hashlib
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from farecast.operators import layout
 from farecast.operators.dedup import expand_counts, multiset_difference, multisets_equal
 from farecast.plans.inputs import consolidated, typed_feed, wide_revenue
 from farecast.plans.revenue import TYPED_FEED_SQL
-from farecast.session import new_location, register_table, write_parquet
+from farecast.session import new_location, register_table, storage_root, write_parquet
 from farecast.sources.schemas import WIDE_REVENUE
 from farecast.sources.tables import read_source
 
@@ -214,12 +215,9 @@ def cache_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
 def external_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consolidated rows as an external table at a fixed path that outlives DROP TABLE."""
     name = "revenue_consolidated_external"
-    path = new_location(spark, name)
-    rows = consolidated(spark, tables_dir)
-    for _ in range(2):  # the second create finds the table and adds nothing
-        rows.write.mode("ignore").option("path", path).format("parquet").saveAsTable(name)
-    spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=path, source="parquet", schema=WIDE_REVENUE)
+    path = f"{storage_root(spark)}/farecast/{name}/{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
+    consolidated(spark, tables_dir).write.mode("ignore").parquet(path)  # a later run finds the files and adds nothing
+    register_table(spark, name, path)
     return spark.table(name)
 
 
@@ -229,6 +227,8 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "escape": '"',
 }
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
+# Two quote marks stand for empty text in the file; read back, they are empty text again.
+READ_OPTIONS = {"csv": {"emptyValue": ""}}
 FORMATS = {"csv": CSV_OPTIONS, "json": JSON_OPTIONS, "parquet": {}, "orc": {}}
 
 
@@ -239,7 +239,7 @@ def convert_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     for fmt, options in FORMATS.items():
         path = new_location(spark, f"revenue_consolidated_{fmt}")
         rows.write.format(fmt).options(**options).save(path)
-        back = spark.read.format(fmt).options(**options).schema(WIDE_REVENUE).load(path)
+        back = spark.read.format(fmt).options(**options | READ_OPTIONS.get(fmt, {})).schema(WIDE_REVENUE).load(path)
         results.append((fmt, back.count(), multisets_equal(back, rows)))
     schema = StructType([StructField("format", StringType()), StructField("rows_read", LongType()),
                          StructField("equal", BooleanType())])

@@ -125,7 +125,10 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     """Point catalog name ``name`` at the files in ``path`` (an unmanaged table).
 
     Replacing the name drops only the catalog entry; the old files stay where they
-    are, so an earlier version remains readable by path.
+    are, so an earlier version remains readable by path. A managed table is never
+    replaced, since dropping it would delete its files.
     """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; drop or rename it first")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source=fmt)

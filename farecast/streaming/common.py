@@ -9,11 +9,14 @@ from pyspark.sql.types import StructType
 from farecast.session import new_location
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int = 1,
+def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = None,
                  fmt: str = "parquet") -> DataFrame:
-    """A file stream over ``path`` (a folder, or a glob) with a declared schema."""
-    return (spark.readStream.format(fmt).schema(schema)
-            .option("maxFilesPerTrigger", files_per_trigger).load(path))
+    """A file stream over ``path`` (a folder, or a glob) with a declared schema.
+
+    A trigger takes all files that have arrived, unless ``files_per_trigger`` limits it.
+    """
+    stream = spark.readStream.format(fmt).schema(schema)
+    return (stream.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else stream).load(path)
 
 
 def table_stream_path(tables_dir: str, name: str) -> str:
