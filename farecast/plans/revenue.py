@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from farecast.operators.revenue import (
@@ -125,6 +126,20 @@ FROM ({CONSOLIDATED_SQL})
 GROUP BY ALL
 """
 
+HUB_ROUTE_REVENUE_SQL = f"""
+WITH moves AS (SELECT DISTINCT * EXCLUDE (flight) FROM ({CONSOLIDATED_SQL})),
+ends AS (SELECT source AS label FROM moves
+         UNION ALL SELECT destination FROM moves WHERE destination IS DISTINCT FROM source),
+hub AS (SELECT label FROM ends WHERE label IS NOT NULL GROUP BY label ORDER BY count(*) DESC, label LIMIT 1),
+routes AS (SELECT source, destination, CAST(year(date_time) AS INTEGER) AS year, CAST(month(date_time) AS INTEGER) AS month,
+                  CAST(sum(revenue) AS DECIMAL(28,4)) AS revenue,
+                  coalesce(source = (SELECT label FROM hub), false) OR coalesce(destination = (SELECT label FROM hub), false) AS at_hub
+           FROM moves GROUP BY ALL)
+SELECT source, destination, year, month, revenue, at_hub,
+       CAST(coalesce(sum(CASE WHEN at_hub THEN revenue END) OVER m, 0) AS DOUBLE) / nullif(CAST(sum(revenue) OVER m AS DOUBLE), 0) AS hub_share
+FROM routes WINDOW m AS (PARTITION BY year, month)
+"""
+
 _INT = r"'^[+-]?[0-9]+$'"
 
 # Typed feed columns: CSV position, accepted text shape, and the type it must cast to.
@@ -293,6 +308,25 @@ def route_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("transactions"), F.sum("revenue").cast("decimal(28,4)").alias("revenue"))
 
 
+def hub_route_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ACTUAL revenue per route and month, with the hub airport's share of each month.
+
+    The hub is the airport on the most rows. Rows that differ only in the flight label
+    count once, so a renumbered flight adds no revenue.
+    """
+    moves = materialize(consolidated(spark, tables_dir).drop("flight").distinct(), spark, "route_moves")
+    ends = moves.select(F.explode(F.array_distinct(F.array("source", "destination"))).alias("label")).dropna()
+    hub = ends.groupBy("label").count().orderBy(F.desc("count"), "label").first()
+    is_hub = lambda c: F.coalesce(F.col(c) == F.lit(hub["label"] if hub else None), F.lit(False))
+    routes = (moves.groupBy("source", "destination", F.year("date_time").alias("year"), F.month("date_time").alias("month"))
+              .agg(F.sum("revenue").cast("decimal(28,4)").alias("revenue"))
+              .withColumn("at_hub", is_hub("source") | is_hub("destination")))
+    month = Window.partitionBy("year", "month")
+    total = F.sum("revenue").over(month).cast("double")
+    at_hub = F.coalesce(F.sum(F.when(F.col("at_hub"), F.col("revenue"))).over(month).cast("double"), F.lit(0.0))
+    return routes.withColumn("hub_share", F.when(total != 0, at_hub / total))
+
+
 def feed_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per typed column of the feed, how many non-empty cells could not be parsed."""
     return feed_parse_failure_counts(read_source(spark, tables_dir, "revenue_feed"))

@@ -19,6 +19,7 @@ CASES = [
     (revenue.filter_scenario, revenue.FILTER_SCENARIO_SQL),
     (revenue.preview, revenue.PREVIEW_SQL),
     (revenue.route_monthly_revenue, revenue.ROUTE_MONTHLY_REVENUE_SQL),
+    (revenue.hub_route_revenue, revenue.HUB_ROUTE_REVENUE_SQL),
     (revenue.feed_parse_failures, revenue.FEED_PARSE_FAILURES_SQL),
     (series.build_panel, series.BUILD_PANEL_SQL),
     (series.series_slice, series.SERIES_SLICE_SQL),
