@@ -68,3 +68,14 @@ def star_denormalize(fact: DataFrame, dims: dict[str, DataFrame], roles=AIRLINE_
         else:
             projected.append(F.col(name))
     return out.select(*projected)
+
+
+def key_matches(fact: DataFrame, dims: dict[str, DataFrame], roles=AIRLINE_ROLES) -> DataFrame:
+    """Every fact row with, per key, how many dimension rows it matches (``__n_<key>``; 0 for none or NULL)."""
+    sides = broadcast_all_bounded({r.dimension: dims[r.dimension] for r in roles})
+    out = fact
+    for role in roles:
+        count = f"__n_{role.fact_key}"
+        side = sides[role.dimension].groupBy(F.col(role.dim_key).alias(role.fact_key)).agg(F.count(F.lit(1)).alias(count))
+        out = out.join(side, role.fact_key, "left").withColumn(count, F.coalesce(count, F.lit(0)))
+    return out

@@ -132,6 +132,17 @@ def snapshot_as_of(spark: SparkSession, tables_dir: str, version: int = 12) -> D
     return versioned_snapshot(spark, tables_dir, version)
 
 
+def snapshot_at_time(spark: SparkSession, tables_dir: str, at: str = "2022-09-15 12:00:00") -> DataFrame:
+    """The versioned table as it stood at a time, for audits that know a date but no version.
+
+    A version is written once every change up to its batch has been made, so the answer is
+    the version before the first batch that holds a later change.
+    """
+    updates = read_source(spark, tables_dir, "revenue_updates")
+    later = updates.where(F.col("changed_at") > F.lit(at).cast("timestamp_ntz")).agg(F.min("batch_id")).first()[0]
+    return versioned_snapshot(spark, tables_dir, _top_version(spark, tables_dir) if later is None else later - 1)
+
+
 def change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = typed_feed(spark, tables_dir).dropDuplicates()
     updates = _updates(spark, tables_dir)

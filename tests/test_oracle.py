@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from farecast.plans import feeds, features, forecast, revenue, series, streams, upkeep
+from farecast.plans import feeds, features, forecast, revenue, reviews, series, streams, upkeep
 from tests.oracle import compare, duckdb_for
 
 CASES = [
@@ -21,6 +21,9 @@ CASES = [
     (revenue.route_monthly_revenue, revenue.ROUTE_MONTHLY_REVENUE_SQL),
     (revenue.hub_route_revenue, revenue.HUB_ROUTE_REVENUE_SQL),
     (revenue.feed_parse_failures, revenue.FEED_PARSE_FAILURES_SQL),
+    (reviews.flight_plan_vs_actual, reviews.FLIGHT_PLAN_VS_ACTUAL_SQL),
+    (reviews.competitor_fare_gap, reviews.COMPETITOR_FARE_GAP_SQL),
+    (reviews.star_join_losses, reviews.STAR_JOIN_LOSSES_SQL),
     (series.build_panel, series.BUILD_PANEL_SQL),
     (series.series_slice, series.SERIES_SLICE_SQL),
     (series.series_time_range, series.SERIES_TIME_RANGE_SQL),
