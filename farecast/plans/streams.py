@@ -9,59 +9,94 @@ from farecast.operators import features as fops
 from farecast.operators.star import star_denormalize
 from farecast.plans.inputs import typed_feed
 from farecast.plans.regression import INPUTS, stored_or_trained_network
-from farecast.session import new_location, register_table, write_parquet
+from farecast.session import register_table, stable_location, write_parquet
 from farecast.sources.schemas import REVENUE_UPDATES, SOCIAL_POSTS, WAREHOUSE_TABLES, WIDE_REVENUE
 from farecast.sources.tables import read_sources
 from farecast.streaming import posts as ps
 from farecast.streaming import revenue as rs
-from farecast.streaming.common import run_to_sink, stream_files, table_stream_path
+from farecast.streaming.common import landed, run_to_sink, stream_files, table_stream_path
+
+
+# The current profile of every traveller in plain SQL over all posts.
+TRAVELLER_PROFILES_SQL = r"""
+WITH tagged AS (
+    SELECT "user".screen_name AS screen_name, "user".location AS location, lang, post_id, created_at, received_at
+    FROM social_posts
+    WHERE "user".screen_name IS NOT NULL AND regexp_matches(
+        CASE WHEN truncated AND extended_tweet.full_text IS NOT NULL THEN extended_tweet.full_text ELSE text END,
+        '(?i)(^|[\s\p{Z}])#(travel|flight)($|[^\p{L}\p{N}_])')
+)
+SELECT screen_name, count(DISTINCT post_id) AS posts, min(created_at) AS first_post, max(created_at) AS last_post,
+       (list(location ORDER BY created_at DESC, received_at DESC, post_id DESC, location DESC)
+        FILTER (WHERE location IS NOT NULL AND NOT regexp_full_match(location, '[\s\p{Z}]*')))[1] AS location,
+       (list(lang ORDER BY created_at DESC, received_at DESC, post_id DESC, lang DESC) FILTER (WHERE lang IS NOT NULL))[1] AS language
+FROM tagged GROUP BY screen_name
+"""
 
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_files(spark, table_stream_path(tables_dir, "social_posts"), SOCIAL_POSTS)
 
 
-def stream_keyword_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_keyword_filter(spark: SparkSession, tables_dir: str, sink: str | None = None,
+                          checkpoint: str | None = None) -> DataFrame:
     """Streamed posts tagged #travel or #flight, every delivery kept."""
-    sink = run_to_sink(ps.keyword_filter(_posts(spark, tables_dir)), spark, "travel_posts")
+    sink = run_to_sink(ps.keyword_filter(_posts(spark, tables_dir)), spark, "travel_posts", sink, checkpoint)
     return spark.read.parquet(sink).select("post_id", "received_at", "full_text")
 
 
-def stream_post_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_post_profile(spark: SparkSession, tables_dir: str, sink: str | None = None,
+                        checkpoint: str | None = None) -> DataFrame:
     """Every streamed post flattened into a traveller profile row."""
-    sink = run_to_sink(ps.post_profile(_posts(spark, tables_dir)), spark, "post_profiles")
+    sink = run_to_sink(ps.post_profile(_posts(spark, tables_dir)), spark, "post_profiles", sink, checkpoint)
     return spark.read.parquet(sink).select("post_id", "User", "Tweet", "Location", "CreatedAt", "Language")
 
 
-def stream_capture(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
+def stream_capture(spark: SparkSession, tables_dir: str, limit: int = 100, sink: str | None = None,
+                   checkpoint: str | None = None) -> DataFrame:
     """The first ``limit`` matching deliveries, by arrival."""
-    sink = ps.capture_first(spark, _posts(spark, tables_dir), limit)
-    return spark.read.parquet(sink).select("post_id", "received_at")
+    first = ps.capture_first(spark, _posts(spark, tables_dir), limit, sink=sink, checkpoint=checkpoint)
+    return first.select("post_id", "received_at")
 
 
-def traveller_posts_stream(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
-    """Profiles of the first ``limit`` #travel / #flight deliveries, appended to a table."""
-    sink = ps.capture_first(spark, _posts(spark, tables_dir), limit)
-    spark.read.parquet(sink).createOrReplaceTempView("traveller_posts")
+def traveller_posts_stream(spark: SparkSession, tables_dir: str, limit: int = 100, sink: str | None = None,
+                           checkpoint: str | None = None) -> DataFrame:
+    """Profiles of the first ``limit`` #travel / #flight deliveries, written to a table."""
+    first = ps.capture_first(spark, _posts(spark, tables_dir), limit, sink=sink, checkpoint=checkpoint)
+    register_table(spark, "traveller_posts", write_parquet(first, spark, "traveller_posts_first"))
     return spark.table("traveller_posts").select("post_id", "User", "Tweet", "Location", "CreatedAt", "Language")
 
 
-def stream_revenue_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+def traveller_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current profile per traveller; each run takes in the posts that arrived since the last one.
+
+    Tagged deliveries and the stream's checkpoint stay in one folder per ``tables_dir``. The
+    profile table is written anew after each run.
+    """
+    state = stable_location(spark, "traveller_deliveries", tables_dir)
+    deliveries = ps.traveller_deliveries(_posts(spark, tables_dir))
+    run_to_sink(deliveries, spark, "traveller_deliveries", f"{state}/rows", f"{state}/checkpoint")
+    profiles = ps.traveller_profiles(landed(spark, f"{state}/rows", deliveries.schema))
+    register_table(spark, "traveller_profiles", write_parquet(profiles, spark, "traveller_profiles"))
+    return spark.table("traveller_profiles")
+
+
+def stream_revenue_append(spark: SparkSession, tables_dir: str, sink: str | None = None,
+                          checkpoint: str | None = None) -> DataFrame:
     """Fact files as a stream, joined to the static dimensions, appended to the wide table."""
     dims = read_sources(spark, tables_dir, WAREHOUSE_TABLES)
     fact = stream_files(spark, table_stream_path(tables_dir, "fact_revenue"), dims["fact_revenue"].schema)
-    sink = run_to_sink(star_denormalize(fact, dims), spark, "wide_revenue_stream")
+    sink = run_to_sink(star_denormalize(fact, dims), spark, "wide_revenue_stream", sink, checkpoint)
     register_table(spark, "wide_revenue_streamed", sink)
     return spark.read.schema(WIDE_REVENUE).parquet(sink)
 
 
-def stream_upsert_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_upsert_batches(spark: SparkSession, tables_dir: str, staging: str | None = None,
+                          checkpoint: str | None = None) -> DataFrame:
     """Update batches as a stream, applied in batch order to the typed feed table."""
     updates = stream_files(spark, table_stream_path(tables_dir, "revenue_updates"), REVENUE_UPDATES)
-    base = typed_feed(spark, tables_dir)
-    versions = new_location(spark, "revenue_feed_versions_streamed")
-    staging = rs.stage_batches(spark, updates, base=base, versions=versions, schema=REVENUE_UPDATES)
-    current = rs.current_from_staged(spark, base, staging, REVENUE_UPDATES)
+    staging = rs.stage_batches(spark, updates, staging, checkpoint)
+    current = rs.current_from_staged(spark, typed_feed(spark, tables_dir), staging, REVENUE_UPDATES)
     path = write_parquet(current, spark, "revenue_feed_current_streamed")
     register_table(spark, "revenue_feed_current_streamed", path)
     return spark.read.schema(WIDE_REVENUE).parquet(path)

@@ -7,7 +7,6 @@ applies update batch b of ``revenue_updates`` to version b - 1.
 from __future__ import annotations
 
 import datetime
-import hashlib
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,21 +18,31 @@ from farecast.operators import layout
 from farecast.operators.dedup import expand_counts, multiset_difference, multisets_equal
 from farecast.plans.inputs import consolidated, typed_feed, wide_revenue
 from farecast.plans.revenue import TYPED_FEED_SQL
-from farecast.session import new_location, register_table, storage_root, write_parquet
+from farecast.session import new_location, register_table, stable_location, write_parquet
 from farecast.sources.schemas import WIDE_REVENUE
 from farecast.sources.tables import read_source
 
 APPEND_COLUMNS = ["id", "data_category", "year", "source", "destination", "customer_type", "source_wind"]
 
 
-RETENTION_TABLE = "revenue_versioned_retention"
+# Copies of the versioned table: what a prune or a restore did to each is kept in a table of its own.
+LIVE, PRUNED, RESTORED = "live", "pruned", "restored"
+RECORD = "tables_dir string, retained_from bigint, added_version bigint, added_path string"
 
 
-def retained_from(spark: SparkSession) -> int | None:
-    """The retention floor written by the last prune in this session, if any."""
-    if not spark.catalog.tableExists(RETENTION_TABLE):
-        return None
-    return spark.table(RETENTION_TABLE).first()["retained_from"]
+def _record_changes(spark: SparkSession, tables_dir: str, copy: str, retained_from: int = 0,
+                    added_version: int | None = None, added_path: str | None = None) -> None:
+    name = f"revenue_versions_{copy}"
+    record = spark.createDataFrame([(tables_dir, retained_from, added_version, added_path)], RECORD)
+    if spark.catalog.tableExists(name):
+        record = record.unionByName(spark.table(name).where(F.col("tables_dir") != tables_dir))
+    register_table(spark, name, write_parquet(record, spark, name))
+
+
+def version_record(spark: SparkSession, tables_dir: str, copy: str):
+    """Oldest version kept and version added, of one copy of the versioned table; None if untouched."""
+    name = f"revenue_versions_{copy}"
+    return spark.table(name).where(F.col("tables_dir") == tables_dir).first() if spark.catalog.tableExists(name) else None
 
 
 class VersionUnavailable(ValueError):
@@ -52,19 +61,16 @@ def _top_version(spark: SparkSession, tables_dir: str) -> int:
     return read_source(spark, tables_dir, "revenue_updates").agg(F.max("batch_id")).first()[0] or 0
 
 
-def versioned_snapshot(spark: SparkSession, tables_dir: str, version: int,
-                       floor: int | None = None) -> DataFrame:
-    """The versioned table at ``version``; unknown or pruned versions are refused.
-
-    ``floor`` is the lowest version whose history survived pruning; pass
-    ``retained_from(spark)`` when reading through a pruned change log. The full
-    update table itself is never pruned, so without a floor every version exists.
-    """
+def versioned_snapshot(spark: SparkSession, tables_dir: str, version: int, copy: str = LIVE) -> DataFrame:
+    """The versioned table at ``version``; unknown versions and those pruned from this copy are refused."""
+    record = version_record(spark, tables_dir, copy)
+    if record and record["added_version"] == version:
+        return spark.read.schema(WIDE_REVENUE).parquet(record["added_path"])
     top = _top_version(spark, tables_dir)
     if version < 0 or version > top:
         raise VersionUnavailable(f"version {version} is outside 0..{top}")
-    if floor is not None and version < floor:
-        raise VersionUnavailable(f"version {version} was pruned; history starts at {floor}")
+    if record and version < record["retained_from"]:
+        raise VersionUnavailable(f"version {version} was pruned; history starts at {record['retained_from']}")
     base = typed_feed(spark, tables_dir).dropDuplicates()
     return chg.apply_changes(base, _effective(spark, tables_dir), version)
 
@@ -128,8 +134,9 @@ def apply_change_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(WIDE_REVENUE).parquet(path)
 
 
-def snapshot_as_of(spark: SparkSession, tables_dir: str, version: int = 12) -> DataFrame:
-    return versioned_snapshot(spark, tables_dir, version)
+def snapshot_as_of(spark: SparkSession, tables_dir: str, version: int = 12, copy: str = LIVE) -> DataFrame:
+    """The versioned table, or a copy of it, at ``version``."""
+    return versioned_snapshot(spark, tables_dir, version, copy)
 
 
 def snapshot_at_time(spark: SparkSession, tables_dir: str, at: str = "2022-09-15 12:00:00") -> DataFrame:
@@ -150,8 +157,12 @@ def change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def restore_version(spark: SparkSession, tables_dir: str, version: int = 0) -> DataFrame:
-    """Row changes that take the newest version back to ``version``; writes the restored table."""
-    current = versioned_snapshot(spark, tables_dir, _top_version(spark, tables_dir))
+    """Row changes that take the newest version back to ``version``.
+
+    The restored rows become the next version of the copy ``restored``; the live table keeps its versions.
+    """
+    top = _top_version(spark, tables_dir)
+    current = versioned_snapshot(spark, tables_dir, top)
     target = versioned_snapshot(spark, tables_dir, version)
     diff = multiset_difference(current, target)
     cols = current.columns
@@ -160,19 +171,21 @@ def restore_version(spark: SparkSession, tables_dir: str, version: int = 0) -> D
     actions = expand_counts(deletes.unionAll(inserts), "__n").drop("__n")
     path = write_parquet(target, spark, "revenue_versioned_restored")
     register_table(spark, "revenue_versioned_restored", path)
+    _record_changes(spark, tables_dir, RESTORED, added_version=top + 1, added_path=path)
     return actions
 
 
 def prune_history(spark: SparkSession, tables_dir: str, retention_days: int = 7) -> DataFrame:
-    """Change rows left after dropping those superseded before (latest change - 7 days)."""
+    """Change rows left after dropping those superseded before (latest change - 7 days).
+
+    The copy ``pruned`` refuses the versions that lost rows; the live table keeps them all.
+    """
     updates = _updates(spark, tables_dir)
     latest = updates.agg(F.max("changed_at")).first()[0]
     cutoff = latest - datetime.timedelta(days=retention_days)
     base = typed_feed(spark, tables_dir)
     log = chg.change_log(base, chg.effective_changes(updates))
-    floor = chg.retention_floor(log, cutoff)
-    retention = spark.createDataFrame([(floor, cutoff.isoformat(sep=" "))], "retained_from bigint, cutoff string")
-    register_table(spark, RETENTION_TABLE, write_parquet(retention, spark, RETENTION_TABLE))
+    _record_changes(spark, tables_dir, PRUNED, retained_from=chg.retention_floor(log, cutoff))
     pruned = chg.prune_history(log, cutoff)
     register_table(spark, "revenue_change_log", write_parquet(pruned, spark, "revenue_change_log"))
     return spark.table("revenue_change_log")
@@ -226,7 +239,7 @@ def cache_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
 def external_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consolidated rows as an external table at a fixed path that outlives DROP TABLE."""
     name = "revenue_consolidated_external"
-    path = f"{storage_root(spark)}/farecast/{name}/{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
+    path = stable_location(spark, name, tables_dir)
     consolidated(spark, tables_dir).write.mode("ignore").parquet(path)  # a later run finds the files and adds nothing
     register_table(spark, name, path)
     return spark.table(name)

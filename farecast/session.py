@@ -9,6 +9,7 @@ concurrent runs never collide.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -44,6 +45,11 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/farecast/{name}/{uuid.uuid4().hex}"
 
 
+def stable_location(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The same folder path on every run over ``tables_dir``, for results that later runs go on with."""
+    return f"{storage_root(spark)}/farecast/{name}/{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
+
+
 # Size checks already made in this process, keyed by (plan, input files, bound).
 _CHECKED: dict[tuple, bool] = {}
 

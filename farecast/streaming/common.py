@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farecast.session import new_location
@@ -24,25 +24,18 @@ def table_stream_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet*"
 
 
-def micro_batch_written(spark: SparkSession, sink: str, batch_id: int) -> bool:
-    """Whether micro-batch ``batch_id`` already landed in ``sink``.
+def landed(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
+    """The rows a stream has landed in ``sink``: none before its first micro-batch.
 
-    Each micro-batch is one committed write into ``micro_batch=<id>``, so its rows
-    are either all there or absent; a replay after a failure finds them and skips.
+    Only a missing folder counts as empty; any other failure to read is raised, so that a
+    storage error is never taken for a fresh start.
     """
     try:
-        landed = spark.read.parquet(sink)
-    except Exception:
-        return False
-    if "micro_batch" not in landed.columns:
-        return False
-    return landed.where(F.col("micro_batch") == batch_id).limit(1).count() > 0
-
-
-def land_micro_batch(df: DataFrame, sink: str, batch_id: int) -> None:
-    """Append one micro-batch's rows under ``micro_batch=<id>`` unless they already landed."""
-    if not micro_batch_written(df.sparkSession, sink, batch_id):
-        df.write.mode("append").parquet(f"{sink}/micro_batch={batch_id}")
+        return spark.read.schema(schema).parquet(sink)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def run_to_sink(df: DataFrame, spark: SparkSession, name: str, sink: str | None = None,

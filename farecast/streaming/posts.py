@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farecast.session import new_location
-from farecast.streaming.common import land_micro_batch, micro_batch_written
+from farecast.streaming.common import landed, run_to_sink
 
 # Whole-token hashtags, any case: at the start or after white space, and not
 # followed by a letter, digit or underscore.
@@ -45,48 +45,56 @@ def profile_columns() -> list[Column]:
 
 def capture_first(spark: SparkSession, posts: DataFrame, limit: int = 100, tags=TRACKED_TAGS,
                   sink: str | None = None, checkpoint: str | None = None,
-                  processing_time: str | None = None, poll_seconds: float = 1.0) -> str:
-    """Keep the first ``limit`` matching deliveries in arrival order, then stop.
+                  processing_time: str | None = None, poll_seconds: float = 1.0) -> DataFrame:
+    """The first ``limit`` matching deliveries in arrival order; the stream stops once it has them.
 
-    Each micro-batch writes its share into its own folder under the sink, named by
-    the micro-batch id, and a replay after a failure finds that share already landed
-    and adds nothing. The count already captured is read back from the sink, so the
-    limit holds across micro-batches and restarts.
+    Matching posts land in ``sink`` through a checkpointed file sink, which neither loses
+    nor repeats rows after a failure. A restart with the same folders goes on where the
+    last run stopped, and starts no stream when the limit was reached before.
 
     By default the stream processes what is available and stops. With
-    ``processing_time`` (say ``"10 seconds"``) it keeps running and is stopped as
-    soon as the sink holds ``limit`` rows.
+    ``processing_time`` (say ``"10 seconds"``) it keeps running until it has ``limit`` rows.
     """
     sink = sink or new_location(spark, "traveller_posts")
     checkpoint = checkpoint or new_location(spark, "traveller_posts_checkpoint")
-    pattern = tag_pattern(tags)
-
-    def captured_before(batch_id: int) -> int:
-        try:
-            done = spark.read.parquet(sink)
-        except Exception:
-            return 0
-        return done.where(F.col("micro_batch") < batch_id).count()
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if micro_batch_written(spark, sink, batch_id):
-            return
-        remaining = limit - captured_before(batch_id)
-        if remaining <= 0:
-            return
-        first = (batch.where(full_text().rlike(pattern)).select(*profile_columns())
-                 .orderBy("received_at", "post_id").limit(remaining))
-        land_micro_batch(first, sink, batch_id)
-
-    writer = posts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    if processing_time:
-        query = writer.trigger(processingTime=processing_time).start()
-        while query.isActive and not query.awaitTermination(poll_seconds):
-            if captured_before(1 << 62) >= limit:
-                query.stop()
-    else:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-    if query.exception():
-        raise query.exception()
-    return sink
+    matching = posts.where(full_text().rlike(tag_pattern(tags))).select(*profile_columns())
+
+    def first() -> DataFrame:
+        return landed(spark, sink, matching.schema).orderBy("received_at", "post_id").limit(limit)
+
+    if first().count() >= limit:
+        return first()
+    if processing_time is None:
+        run_to_sink(matching, spark, "traveller_posts", sink, checkpoint)
+        return first()
+    query = (matching.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+             .trigger(processingTime=processing_time).start())
+    while not query.awaitTermination(poll_seconds):
+        if first().count() >= limit:
+            query.stop()
+    return first()
+
+
+def traveller_deliveries(posts: DataFrame, tags=TRACKED_TAGS) -> DataFrame:
+    """What a traveller's profile is made from: the tagged deliveries of named users."""
+    return posts.where(full_text().rlike(tag_pattern(tags)) & F.col("user.screen_name").isNotNull()).select(
+        F.col("user.screen_name").alias("screen_name"), "post_id", "created_at", "received_at",
+        F.col("user.location").alias("location"), F.col("lang").alias("language"))
+
+
+def traveller_profiles(deliveries: DataFrame) -> DataFrame:
+    """One row per traveller: posts, first and last post, and the latest known location and language.
+
+    Deliveries are reduced per post first, so an account with very many posts is combined
+    before it meets in one group. Only the values decide, never the order of arrival.
+    """
+    def latest(column: str, known) -> Column:
+        return F.max(F.when(known, F.struct("created_at", "received_at", "post_id", column))).alias(column)
+
+    blank = F.col("location").rlike(r"^[\s\p{Z}]*$")
+    per_post = deliveries.groupBy("screen_name", "post_id").agg(
+        F.min("created_at").alias("first_post"), F.max("created_at").alias("last_post"),
+        latest("location", F.col("location").isNotNull() & ~blank), latest("language", F.col("language").isNotNull()))
+    return per_post.groupBy("screen_name").agg(
+        F.count(F.lit(1)).alias("posts"), F.min("first_post").alias("first_post"), F.max("last_post").alias("last_post"),
+        F.max("location")["location"].alias("location"), F.max("language")["language"].alias("language"))

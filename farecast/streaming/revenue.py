@@ -1,60 +1,23 @@
-"""Revenue streams: fact files into the wide table, update batches, request scoring."""
+"""Revenue update batches as a stream."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farecast.operators import changes as chg
-from farecast.session import new_location
-from farecast.streaming.common import land_micro_batch
+from farecast.streaming.common import landed, run_to_sink
 
 
 def stage_batches(spark: SparkSession, updates: DataFrame, staging: str | None = None,
-                  checkpoint: str | None = None, base: DataFrame | None = None,
-                  versions: str | None = None, schema=None) -> str:
-    """Land streamed update rows, one folder per micro-batch id (a replay adds nothing).
-
-    With ``base`` and ``versions``, each micro-batch also publishes the table through
-    the newest complete update batch (every batch below the highest batch_id seen so
-    far, since batches arrive in order) as ``versions/through=<batch_id>``, written
-    once per batch id.
-    """
-    staging = staging or new_location(spark, "revenue_updates_staged")
-    checkpoint = checkpoint or new_location(spark, "revenue_updates_checkpoint")
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        land_micro_batch(batch, staging, batch_id)
-        if base is None or versions is None:
-            return
-        staged = spark.read.schema(schema).parquet(staging)
-        newest = staged.agg(F.max("batch_id")).first()[0]
-        if newest is None or newest <= 1:
-            return
-        through = newest - 1
-        try:
-            done = spark.read.parquet(versions).agg(F.max("through")).first()[0]
-        except Exception:
-            done = None
-        if done is not None and done >= through:
-            return
-        complete = staged.where(F.col("batch_id") <= through)
-        current = chg.apply_changes(base, chg.effective_changes(chg.typed_updates(complete)))
-        current.write.mode("append").parquet(f"{versions}/through={through}")
-
-    query = (updates.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
-    return staging
+                  checkpoint: str | None = None) -> str:
+    """Land streamed update rows, each exactly once; returns the staging folder."""
+    return run_to_sink(updates, spark, "revenue_updates_staged", staging, checkpoint)
 
 
 def current_from_staged(spark: SparkSession, base: DataFrame, staging: str, schema) -> DataFrame:
     """The table after every staged update batch, in batch order.
 
-    Batches are applied by their batch_id, not by arrival, so how the stream cut
-    them into micro-batches cannot change the result.
+    Batches are applied by their batch_id, not by arrival, so neither the cut into
+    micro-batches nor a late row can change the result.
     """
-    staged = spark.read.schema(schema).parquet(staging)
-    return chg.apply_changes(base, chg.effective_changes(chg.typed_updates(staged)))
+    return chg.apply_changes(base, chg.effective_changes(chg.typed_updates(landed(spark, staging, schema))))

@@ -77,8 +77,6 @@ def test_copy_equals_snapshot(spark, tiny_dir):
 def test_versions_out_of_range_are_refused(spark, tiny_dir):
     with pytest.raises(upkeep.VersionUnavailable):
         upkeep.versioned_snapshot(spark, tiny_dir, 10_000)
-    with pytest.raises(upkeep.VersionUnavailable):
-        upkeep.versioned_snapshot(spark, tiny_dir, 2, floor=5)
 
 
 def _base(spark):
@@ -148,14 +146,21 @@ def test_prune_keeps_rows_superseded_after_cutoff(spark):
 
 def test_pruned_versions_are_refused_afterwards(spark, tiny_dir):
     upkeep.prune_history(spark, tiny_dir)
-    floor = upkeep.retained_from(spark)
+    kept_from = upkeep.version_record(spark, tiny_dir, upkeep.PRUNED)["retained_from"]
     top = upkeep._top_version(spark, tiny_dir)
-    assert floor is not None and 0 <= floor <= top
-    upkeep.versioned_snapshot(spark, tiny_dir, top, floor=floor)
-    if floor > 0:
-        with pytest.raises(upkeep.VersionUnavailable):
-            upkeep.versioned_snapshot(spark, tiny_dir, floor - 1, floor=floor)
-    upkeep.versioned_snapshot(spark, tiny_dir, 0)
+    assert 0 < kept_from <= top
+    assert multisets_equal(upkeep.snapshot_as_of(spark, tiny_dir, top, upkeep.PRUNED), upkeep.snapshot_as_of(spark, tiny_dir, top))
+    with pytest.raises(upkeep.VersionUnavailable, match="pruned"):
+        upkeep.snapshot_as_of(spark, tiny_dir, kept_from - 1, upkeep.PRUNED)
+    assert upkeep.snapshot_as_of(spark, tiny_dir, 0).count() > 0
+
+
+def test_a_restore_is_a_new_version(spark, tiny_dir):
+    upkeep.restore_version(spark, tiny_dir, 3)
+    added = upkeep._top_version(spark, tiny_dir) + 1
+    assert multisets_equal(upkeep.snapshot_as_of(spark, tiny_dir, added, upkeep.RESTORED), upkeep.snapshot_as_of(spark, tiny_dir, 3))
+    with pytest.raises(upkeep.VersionUnavailable):
+        upkeep.snapshot_as_of(spark, tiny_dir, added)
 
 
 def test_append_enforced_rejects_text_wind(spark, tiny_dir):

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from farecast.operators.dedup import multisets_equal
 from farecast.plans import streams, upkeep
 from farecast.plans.inputs import wide_revenue
+from farecast.plans.streams import TRAVELLER_PROFILES_SQL
 from farecast.session import new_location
 from farecast.sources.tables import read_source
 from farecast.streaming import posts as ps
 from farecast.streaming.common import run_to_sink
+from tests.oracle import compare, duckdb_for
 
 
 def test_stream_revenue_append_equals_batch(spark, tiny_dir):
@@ -46,16 +51,32 @@ def test_restart_from_checkpoint_adds_nothing(spark, tiny_dir):
 
 
 def test_capture_limit_holds_across_restart(spark, small_dir):
-    sink, checkpoint = new_location(spark, "capture_sink"), new_location(spark, "capture_checkpoint")
-    ps.capture_first(spark, streams._posts(spark, small_dir), 100, sink=sink, checkpoint=checkpoint)
-    ps.capture_first(spark, streams._posts(spark, small_dir), 100, sink=sink, checkpoint=checkpoint)
-    assert spark.read.parquet(sink).count() == 100
+    folders = {"sink": new_location(spark, "capture_sink"), "checkpoint": new_location(spark, "capture_checkpoint")}
+    first = streams.stream_capture(spark, small_dir, **folders).collect()
+    assert len(first) == 100 and streams.stream_capture(spark, small_dir, **folders).collect() == first
 
 
 def test_capture_stops_a_running_stream_at_the_limit(spark, small_dir):
-    sink = ps.capture_first(spark, streams._posts(spark, small_dir), 100, processing_time="1 second",
-                            poll_seconds=0.5)
-    assert spark.read.parquet(sink).count() == 100
+    first = ps.capture_first(spark, streams._posts(spark, small_dir), 100, processing_time="1 second", poll_seconds=0.5)
+    assert first.count() == 100 and not spark.streams.active
+
+
+def test_unreadable_sink_is_no_fresh_start(spark, tiny_dir):
+    sink = new_location(spark, "unreadable")
+    spark.createDataFrame([("no parquet",)], "t string").write.text(sink)
+    with pytest.raises(Exception):
+        streams.stream_capture(spark, tiny_dir, sink=sink)
+
+
+def test_profiles_do_not_depend_on_runs(spark, tiny_dir):
+    posts = spark.read.parquet(f"{tiny_dir}/social_posts.parquet")
+    folder = new_location(spark, "posts")
+    late = F.col("post_id") % 2 == 0
+    for part in (posts.where(late), posts.where(~late)):
+        part.write.mode("append").parquet(f"{folder}/social_posts.parquet")
+        profiles = streams.traveller_profiles(spark, folder)
+    compare(profiles, duckdb_for(tiny_dir), TRAVELLER_PROFILES_SQL)
+    assert multisets_equal(profiles, streams.traveller_profiles(spark, folder))
 
 
 def test_stream_scores_equal_batch_scores(spark, tiny_dir):
@@ -74,26 +95,6 @@ def test_stream_scores_equal_batch_scores(spark, tiny_dir):
                for x, y in zip(a, b))
 
 
-def test_streamed_versions_match_snapshots(spark, tiny_dir):
-    from pyspark.sql import functions as F
-
-    from farecast.operators import changes as chg
-    from farecast.plans.inputs import typed_feed
-    from farecast.sources.schemas import REVENUE_UPDATES
-    from farecast.streaming import revenue as rs
-    from farecast.streaming.common import stream_files, table_stream_path
-
-    updates = stream_files(spark, table_stream_path(tiny_dir, "revenue_updates"), REVENUE_UPDATES)
-    base = typed_feed(spark, tiny_dir)
-    versions = new_location(spark, "versions_test")
-    rs.stage_batches(spark, updates, base=base, versions=versions, schema=REVENUE_UPDATES)
-    published = spark.read.parquet(versions)
-    through = published.agg(F.max("through")).first()[0]
-    assert through == upkeep._top_version(spark, tiny_dir) - 1
-    expected = chg.apply_changes(base, upkeep._effective(spark, tiny_dir).where(F.col("batch_id") <= through))
-    assert multisets_equal(published.where(F.col("through") == through).drop("through"), expected)
-
-
 def test_update_stream_restart_stages_nothing_twice(spark, tiny_dir):
     from farecast.sources.schemas import REVENUE_UPDATES
     from farecast.streaming import revenue as rs
