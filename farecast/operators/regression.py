@@ -61,7 +61,7 @@ def additive_design(df: DataFrame, t0: float, span: float, n_changepoints: int =
     cps = [changepoint_range * (i + 1) / (n_changepoints + 1) for i in range(n_changepoints)]
     cols = [t.alias("__t")] + [F.greatest(t - F.lit(c), F.lit(0.0)).alias(f"__cp{i}") for i, c in enumerate(cps)]
     cols += _fourier(day, 7.0, weekly_order, "weekly")
-    cols += _fourier(day, 365.25, yearly_order, "yearly") if span >= 730 else []
+    cols += _fourier(day, 365.25, yearly_order, "yearly")
     cols += [F.col(r).cast("double").alias(f"__r_{r}") for r in regressors]
     out = df.select("*", *cols)
     return out, out.columns[len(df.columns):]
