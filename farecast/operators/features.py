@@ -211,6 +211,10 @@ def lookup_features(df: DataFrame, features: DataFrame, key: str) -> DataFrame:
     return df.join(features, key, "left")
 
 
+# Features that a revenue request does not carry.
+ABSENT_FROM_REQUESTS = ["price_type", "flight", "promocode", "product_type"]
+
+
 def requests_from_updates(updates: DataFrame) -> DataFrame:
     """Revenue requests: UPSERT rows with the network's features (missing ones NULL)."""
     present = {"year": F.col("year").cast("double"), "source": F.col("source"),
@@ -221,6 +225,15 @@ def requests_from_updates(updates: DataFrame) -> DataFrame:
     return updates.where(F.col("op") == "UPSERT").select("batch_id", "id", *cols)
 
 
+def mask_labels(df: DataFrame, cols, share: float = 0.2, seed: int = 17) -> DataFrame:
+    """``df`` with all of ``cols`` set to NULL on a seeded share of its rows, chosen by id.
+
+    A model trained on such rows also learns to predict where these labels are missing.
+    """
+    hidden = F.pmod(F.xxhash64(F.col("id"), F.lit(seed)), F.lit(1000)) < int(1000 * share)
+    return df.select(*[F.when(~hidden, F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
 def next_year_features(df: DataFrame) -> DataFrame:
     """Rows shifted to next year, without revenue, date_time and data_category."""
     keep = [c for c in df.columns if c not in ("revenue", "date_time", "data_category")]

@@ -1,11 +1,11 @@
 """Dense regression network trained data-parallel on Spark.
 
-Each epoch broadcasts the current weights; every partition runs Adam over its own
-rows in mini-batches (``mapInPandas``) and returns its weights and row count; the
-driver averages them by row count (parameter averaging after Zinkevich et al.,
-2010). Only the weights (a few hundred numbers) cross the driver. Training rows
-are persisted once and reused by every epoch. Scoring is an iterator pandas UDF
-that unpacks the broadcast weights once per task.
+Each epoch broadcasts the current weights; every partition runs Adam over its own rows,
+one Arrow batch after another (``mapInPandas``), and returns its weights and row count; the
+weights are averaged by row count (parameter averaging after Zinkevich et al., 2010). The
+result is the mean over the later epochs, which is steadier than the last epoch alone. Only
+the weights (a few hundred numbers) cross the driver. Scoring is an iterator pandas UDF that
+unpacks the broadcast weights once per task.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
-from farecast.session import materialize
-
 HIDDEN = (13, 13, 13, 13, 13)
+# Share of the gradient that inactive units still receive, so that none stays silent for good.
+LEAK = 0.1
 
 
 def init_weights(n_inputs: int, hidden=HIDDEN, seed: int = 7, bias: float = 0.1) -> list[np.ndarray]:
@@ -64,37 +64,42 @@ def _gradients(params, X, y):
         grads[2 * i] = acts[i].T @ delta
         grads[2 * i + 1] = delta.sum(axis=0)
         if i:
-            delta = (delta @ params[2 * i].T) * (acts[i] > 0)
+            delta = (delta @ params[2 * i].T) * np.where(acts[i] > 0, 1.0, LEAK)
     return grads
 
 
-def adam_epoch(params, X, y, lr: float = 0.01, batch: int = 32, seed: int = 0, clip_norm: float | None = 1.0):
-    """One pass of Adam over (X, y) in shuffled mini-batches; returns new weights.
+class Adam:
+    """Adam steps over mini-batches; its moments carry over from one call to the next.
 
     Gradients are clipped to a global norm of ``clip_norm``, so one mini-batch of
     extreme labels cannot push every unit of a layer into the dead ReLU region.
     """
-    params = [p.copy() for p in params]
-    m = [np.zeros_like(p) for p in params]
-    v = [np.zeros_like(p) for p in params]
-    b1, b2, eps = 0.9, 0.999, 1e-7
-    order = np.random.default_rng(seed).permutation(len(y))
-    step = 0
-    for start in range(0, len(y), batch):
-        idx = order[start:start + batch]
-        grads = _gradients(params, X[idx], y[idx])
-        if clip_norm:
-            norm = np.sqrt(sum(float(np.sum(g * g)) for g in grads))
-            if norm > clip_norm:
-                grads = [g * (clip_norm / norm) for g in grads]
-        step += 1
-        for j, g in enumerate(grads):
-            m[j] = b1 * m[j] + (1 - b1) * g
-            v[j] = b2 * v[j] + (1 - b2) * g * g
-            mh = m[j] / (1 - b1 ** step)
-            vh = v[j] / (1 - b2 ** step)
-            params[j] -= lr * mh / (np.sqrt(vh) + eps)
-    return params
+
+    def __init__(self, params, lr: float = 0.01, batch: int = 128, seed: int = 0, clip_norm: float | None = 1.0):
+        self.params = [p.copy() for p in params]
+        self.m = [np.zeros_like(p) for p in params]
+        self.v = [np.zeros_like(p) for p in params]
+        self.lr, self.batch, self.clip_norm, self.step = lr, batch, clip_norm, 0
+        self.rng = np.random.default_rng(seed)
+
+    def run(self, X: np.ndarray, y: np.ndarray) -> None:
+        """One pass over (X, y) in shuffled mini-batches."""
+        b1, b2, eps = 0.9, 0.999, 1e-7
+        order = self.rng.permutation(len(y))
+        for start in range(0, len(y), self.batch):
+            idx = order[start:start + self.batch]
+            grads = _gradients(self.params, X[idx], y[idx])
+            if self.clip_norm:
+                norm = np.sqrt(sum(float(np.sum(g * g)) for g in grads))
+                if norm > self.clip_norm:
+                    grads = [g * (self.clip_norm / norm) for g in grads]
+            self.step += 1
+            for j, g in enumerate(grads):
+                self.m[j] = b1 * self.m[j] + (1 - b1) * g
+                self.v[j] = b2 * self.v[j] + (1 - b2) * g * g
+                mh = self.m[j] / (1 - b1 ** self.step)
+                vh = self.v[j] / (1 - b2 ** self.step)
+                self.params[j] -= self.lr * mh / (np.sqrt(vh) + eps)
 
 
 def _flatten(params) -> np.ndarray:
@@ -115,45 +120,44 @@ def feature_matrix(pdf: pd.DataFrame, features) -> np.ndarray:
 
 
 def train(spark: SparkSession, rows: DataFrame, features, label: str, epochs: int = 20, lr: float = 0.01,
-          batch: int = 32, seed: int = 7, partitions: int | None = None, clip_norm: float | None = 1.0,
-          min_rows_per_partition: int = 4096):
+          batch: int = 128, seed: int = 7, clip_norm: float | None = 1.0, rows_per_partition: int = 4096,
+          max_partitions: int = 4096, label_range: tuple[float, float] = (0.1, 0.9)):
     """Train on ``rows`` (scaled features, label); returns (weights, label mean, label std).
 
-    Unless ``partitions`` is given, every partition gets at least
-    ``min_rows_per_partition`` rows (up to the cluster's parallelism), so each local
-    Adam pass takes enough steps to move before the weights are averaged.
+    Labels outside the ``label_range`` quantiles count as those quantiles, so a few refunds
+    and very large sales don't drown the rest. The number of partitions follows from the
+    number of rows alone, never from the cluster; partitions are streamed, so a larger one
+    takes more time but no more memory.
     """
     data = rows.select(*features, F.col(label).cast("double").alias("__y")).where(F.col("__y").isNotNull())
+    low, high = data.agg(F.percentile_approx("__y", list(label_range), 10_000)).first()[0]
+    data = data.withColumn("__y", F.least(F.greatest("__y", F.lit(low)), F.lit(high)))
     stats = data.agg(F.avg("__y").alias("mu"), F.stddev_pop("__y").alias("sd"), F.count(F.lit(1)).alias("n")).first()
     mu, sd = float(stats["mu"]), float(stats["sd"] or 1.0) or 1.0
-    n_parts = partitions or max(1, min(spark.sparkContext.defaultParallelism,
-                                       int(stats["n"]) // min_rows_per_partition))
-    # Written once (a lineage cut that survives executor loss), then held in memory
-    # for the epochs.
-    data = materialize(data.withColumn("__y", (F.col("__y") - mu) / sd).repartition(n_parts), spark,
-                       "network_training_rows")
-    data = data.repartition(n_parts).persist(StorageLevel.MEMORY_AND_DISK)
+    partitions = max(1, min(int(stats["n"]) // rows_per_partition, max_partitions))
+    data = data.withColumn("__y", (F.col("__y") - mu) / sd).repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
     template = init_weights(len(features), seed=seed)
     flat = _flatten(template)
+    later = []
     schema = StructType([StructField("w", ArrayType(DoubleType()))])
     try:
         for epoch in range(epochs):
             current = spark.sparkContext.broadcast(flat)
 
             def local_epoch(batches, current=current, epoch=epoch):
-                frames = list(batches)
-                if not frames:
-                    return
-                pdf = pd.concat(frames)
-                if pdf.empty:
-                    return
-                X = feature_matrix(pdf, features)
-                y = pdf["__y"].to_numpy(dtype=float)
-                start = _unflatten(current.value, template)
-                part_seed = seed * 100_003 + epoch * 1_009 + int(abs(y[:8].sum() * 1e6)) % 997
-                new = adam_epoch(start, X, y, lr, batch, part_seed, clip_norm)
-                # Row-weighted weights with the row count appended as the last entry.
-                yield pd.DataFrame({"w": [list(_flatten(new) * len(y)) + [float(len(y))]]})
+                adam, n = None, 0
+                for pdf in batches:
+                    if pdf.empty:
+                        continue
+                    y = pdf["__y"].to_numpy(dtype=float)
+                    if adam is None:
+                        part_seed = seed * 100_003 + epoch * 1_009 + int(abs(y[:8].sum() * 1e6)) % 997
+                        adam = Adam(_unflatten(current.value, template), lr, batch, part_seed, clip_norm)
+                    adam.run(feature_matrix(pdf, features), y)
+                    n += len(y)
+                if n:
+                    # Row-weighted weights with the row count appended as the last entry.
+                    yield pd.DataFrame({"w": [list(_flatten(adam.params) * n) + [float(n)]]})
 
             local = data.mapInPandas(local_epoch, schema)
             # Element-wise sums across partitions, combined map-side; only the
@@ -164,10 +168,12 @@ def train(spark: SparkSession, rows: DataFrame, features, label: str, epochs: in
             for r in sums:
                 vec[r["pos"]] = r["v"]
             flat = vec[:-1] / vec[-1]
+            if epoch >= epochs // 2:
+                later.append(flat)
             current.unpersist()
     finally:
         data.unpersist()
-    return _unflatten(flat, template), mu, sd
+    return _unflatten(np.mean(later, axis=0), template), mu, sd
 
 
 def weights_table(spark: SparkSession, params, mu: float, sd: float, features) -> DataFrame:

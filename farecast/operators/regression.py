@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from farecast.functions.calendar import days_since_epoch
 from farecast.operators.tsmodels import z_score
+from farecast.session import materialize
 
 # Humidity is never negative; a missing or NaN reading is sent to the trees as -1.
 MISSING_FEATURE = -1.0
 
 
 def filled(c: str) -> Column:
+    """Humidity to the whole percent, so that rows with equal readings can be trained on together."""
     v = F.col(c).cast("double")
-    return F.when(v.isNull() | F.isnan(v), F.lit(MISSING_FEATURE)).otherwise(v)
+    return F.when(v.isNull() | F.isnan(v), F.lit(MISSING_FEATURE)).otherwise(F.round(v))
 
 
 def tree_features(df: DataFrame, features) -> DataFrame:
@@ -27,10 +29,18 @@ def tree_features(df: DataFrame, features) -> DataFrame:
 
 
 def train_gbt(df: DataFrame, features, label: str, rounds: int = 100, max_depth: int = 5, seed: int = 123):
-    """Boosted regression trees, squared error; depth 5 bounds each tree to 32 leaves."""
-    data = tree_features(df.where(F.col(label).isNotNull()), features).withColumn(
-        "label", F.col(label).cast("double"))
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=rounds, maxDepth=max_depth,
+    """Boosted regression trees, squared error; depth 5 bounds each tree to 32 leaves.
+
+    Rows with equal features are first reduced to their mean label, weighted by their
+    number. Squared error picks the same splits from these, and the boosting rounds scan
+    a few thousand groups instead of all rows.
+    """
+    labelled = df.where(F.col(label).isNotNull())
+    groups = labelled.groupBy(*[filled(c).alias(f"__f_{c}") for c in features]).agg(
+        F.avg(F.col(label).cast("double")).alias("label"), F.count(F.lit(1)).cast("double").alias("weight"))
+    groups = materialize(groups, df.sparkSession, "tree_training_groups")
+    data = VectorAssembler(inputCols=[f"__f_{c}" for c in features], outputCol="features").transform(groups)
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", weightCol="weight", maxIter=rounds, maxDepth=max_depth,
                        lossType="squared", seed=seed, cacheNodeIds=True, checkpointInterval=10)
     return gbt.fit(data)
 

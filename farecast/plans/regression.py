@@ -73,7 +73,7 @@ def fit_network(spark: SparkSession, rows: DataFrame, name: str = "revenue_netwo
     scaler_path = write_parquet(scaler, spark, f"{name}_scaler")
     register_table(spark, f"{name}_scaler", scaler_path)
     params = fops.scaler_params(spark.table(f"{name}_scaler"))
-    prepared = fops.model_inputs(train, codebook, params)
+    prepared = fops.model_inputs(fops.mask_labels(train, fops.ABSENT_FROM_REQUESTS), codebook, params)
     weights, mu, sd = network.train(spark, prepared, INPUTS, "revenue")
     weights_path = write_parquet(network.weights_table(spark, weights, mu, sd, INPUTS), spark, f"{name}_weights")
     register_table(spark, f"{name}_weights", weights_path)
