@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, S
 
 HIDDEN = (13, 13, 13, 13, 13)
 # Share of the gradient that inactive units still receive, so that none stays silent for good.
-LEAK = 0.1
+LEAK = 0.3
 
 
 def init_weights(n_inputs: int, hidden=HIDDEN, seed: int = 7, bias: float = 0.1) -> list[np.ndarray]:

@@ -13,6 +13,16 @@ def test_network_beats_median_baseline(spark, small_dir):
     rows = {r["split"]: r for r in regression.train_mlp_revenue(spark, small_dir).collect()}
     assert set(rows) == {"train", "holdout"}
     assert rows["holdout"]["mae"] <= 0.95 * rows["holdout"]["baseline_mae"]
+    scores = regression.score_requests(spark, small_dir)
+    assert scores.select(F.round("prediction", 2)).distinct().count() > scores.count() / 2
+
+
+def test_trees_beat_the_mean_on_their_training_rows(spark, tiny_dir):
+    rows = {r["split"]: r for r in regression.train_gbt_revenue(spark, tiny_dir).collect()}
+    assert rows["train"]["rmse"] <= rows["train"]["baseline_rmse"]
+    assert rows["train"]["rows"] + rows["test"]["rows"] == regression._gbt_inputs(spark, tiny_dir)[3].where("revenue IS NOT NULL").count()
+    scored = regression.score_batch(spark, tiny_dir)
+    assert scored.where("prediction IS NULL OR isnan(prediction)").count() == 0 < scored.count()
 
 
 def test_request_scores_do_not_depend_on_batch(spark, tiny_dir):
