@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,14 +51,6 @@ def stable_location(spark: SparkSession, name: str, tables_dir: str) -> str:
     return f"{storage_root(spark)}/farecast/{name}/{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
 
 
-# Size checks already made in this process, keyed by (plan, input files, bound).
-_CHECKED: dict[tuple, bool] = {}
-
-
-def _check_key(df: DataFrame, max_rows: int) -> tuple:
-    return (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-
-
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
     return all_have_at_most([df], max_rows)[0]
@@ -67,19 +60,12 @@ def all_have_at_most(frames: list[DataFrame], max_rows: int) -> list[bool]:
     """Bounded row counts of several DataFrames in one Spark job.
 
     Each side is read through ``limit(max_rows + 1)``, so no side is ever counted
-    in full. Answers are remembered for the same plan over the same files.
+    in full. Every call checks anew, since a table can grow in place.
     """
-    keys = [_check_key(df, max_rows) for df in frames]
-    todo = [i for i, k in enumerate(keys) if k not in _CHECKED]
-    if todo:
-        parts = [frames[i].limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
-                 for i in todo]
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionAll(p)
-        for r in union.collect():
-            _CHECKED[keys[r["i"]]] = r["n"] <= max_rows
-    return [_CHECKED[k] for k in keys]
+    parts = [df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+             for i, df in enumerate(frames)]
+    counts = {r["i"]: r["n"] for r in reduce(DataFrame.unionAll, parts).collect()}
+    return [counts[i] <= max_rows for i in range(len(frames))]
 
 
 def broadcast_row_limit(spark: SparkSession) -> int:

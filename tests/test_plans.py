@@ -49,3 +49,13 @@ def test_projection_is_pruned(spark, tiny_dir, capsys):
     text = plan_text(revenue.monthly_revenue(spark, tiny_dir), capsys)
     fact_schema = [line for line in text.splitlines() if line.startswith("ReadSchema: struct<data_category")]
     assert fact_schema and "source_wind" not in fact_schema[0] and "<id:" not in fact_schema[0]
+
+
+def test_size_check_sees_a_table_grow(spark):
+    from farecast.session import has_at_most, new_location
+
+    path = new_location(spark, "growing")
+    spark.range(5).coalesce(1).write.parquet(path)
+    assert has_at_most(spark.read.parquet(path), 100)
+    spark.range(500).coalesce(1).write.mode("append").parquet(path)
+    assert not has_at_most(spark.read.parquet(path), 100)
