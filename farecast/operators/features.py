@@ -178,8 +178,14 @@ def holdout_cutoff(df: DataFrame, time: str = "date_time", fraction: float = 0.1
     return datetime.datetime(1970, 1, 1) + datetime.timedelta(microseconds=micros)
 
 
-def holdout_split(df: DataFrame, time: str = "date_time", fraction: float = 0.1) -> DataFrame:
-    """'holdout' for rows after the cutoff, 'train' for the rest and for NULL times."""
+def holdout_split(df: DataFrame, time: str = "date_time", fraction: float = 0.1, latest_year: bool = False) -> DataFrame:
+    """'holdout' for rows after the cutoff, 'train' for the rest and for NULL times.
+
+    With ``latest_year`` the rows of the last calendar year are held out instead of a fraction.
+    """
+    if latest_year:
+        year = df.agg(F.year(F.max(time))).first()[0]
+        return df.withColumn("split", F.when(F.year(time) == F.lit(year), "holdout").otherwise("train"))
     cutoff = holdout_cutoff(df, time, fraction)
     if cutoff is None:
         return df.withColumn("split", F.lit("train"))

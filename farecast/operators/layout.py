@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, ShortType, StructType
 
@@ -15,22 +15,18 @@ _RECORD_BITS = 33
 def with_row_index(df: DataFrame, name: str = "__idx") -> DataFrame:
     """A dense 0-based row index without moving rows to one partition.
 
-    Rows are counted per input partition (a small result, one row per partition),
-    and each partition's offset is added to the row's position inside it. The input
-    must be deterministic (a table scan, or joins over scans) so both passes see the
+    Rows are counted per input partition, and each partition's offset (a running sum over
+    those counts, one row per partition) is joined to the rows' positions inside it. The
+    input must be deterministic (a table scan, or joins over scans) so both passes see the
     same partitions, which also holds when a lost partition is recomputed.
     """
     tagged = df.withColumn("__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id())
-    counts = sorted((r[0], r[1]) for r in tagged.groupBy("__pid").count().collect())
-    offsets, running = {}, 0
-    for pid, n in counts:
-        offsets[pid] = running
-        running += n
-    if not offsets:
-        return tagged.withColumn(name, F.lit(0).cast("bigint")).drop("__pid", "__mid")
-    offset_map = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))])
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tagged.groupBy("__pid").count().select(
+        "__pid", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__offset"))
     position = F.col("__mid") - F.shiftleft(F.col("__pid").cast("bigint"), _RECORD_BITS)
-    return tagged.withColumn(name, offset_map[F.col("__pid")] + position).drop("__pid", "__mid")
+    return (tagged.join(F.broadcast(offsets), "__pid").withColumn(name, F.col("__offset") + position)
+            .select(*df.columns, name))
 
 
 def compact_files(df: DataFrame, path: str, rows_per_file: int) -> int:
@@ -52,10 +48,12 @@ def compact_files(df: DataFrame, path: str, rows_per_file: int) -> int:
 def cluster_by(df: DataFrame, path: str, column: str, max_files: int) -> None:
     """Range-partition on ``column`` into at most ``max_files`` files, sorted inside each.
 
-    Range partitioning never splits equal values, so NULLs share one file and the
-    files' value ranges touch only at their ends.
+    A hash of the row is the second range column, so a frequent value is spread over
+    several files and the files' value ranges touch only at their ends. NULLs have one
+    hash and share one file.
     """
-    (df.repartitionByRange(max_files, F.col(column).asc_nulls_first())
+    spread = F.when(F.col(column).isNotNull(), F.xxhash64(*df.columns))
+    (df.repartitionByRange(max_files, F.col(column).asc_nulls_first(), spread.asc_nulls_first())
      .sortWithinPartitions(F.col(column).asc_nulls_first())
      .write.mode("errorifexists").parquet(path))
 

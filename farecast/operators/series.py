@@ -1,18 +1,21 @@
 """Time-series panels and per-series profiles.
 
-A series is identified by its key columns, NULL being a value of its own. All
-profiles are single aggregations grouped by the key, so Spark combines partial
-aggregates map-side before the shuffle and a hot series costs one small row per
-task, never one task holding the whole series.
+A series is identified by its key columns, NULL being a value of its own. Profiles
+are aggregations grouped by the key, so Spark combines partial aggregates map-side
+before the shuffle and a hot series costs one small row per task, never one task
+holding the whole series.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farecast.functions.calendar import truncate_to_day
-from farecast.functions.keys import SERIES_KEY, series_label
+from farecast.functions.keys import SERIES_KEY, null_safe_on, series_label
+from farecast.session import broadcast_if_bounded, materialize
 
 
 def nan_to_null(c) -> Column:
@@ -58,24 +61,59 @@ def series_time_range(df: DataFrame, key=SERIES_KEY, time: str = "date_time") ->
     )
 
 
+QUARTILES = (0.25, 0.5, 0.75)
+# Series of fewer values than this are ranked whole, longer ones only around their quartiles.
+LONG_SERIES = 10_000
+_BRACKET = 0.001
+
+
+def _exact_quartiles(rows: DataFrame, profile: DataFrame, key: list[str]) -> DataFrame:
+    """``__q`` per series: exact quartiles of ``__v``, interpolated between closest ranks.
+
+    ``profile`` brackets each quartile (``__near``, from a sketch). Values below a bracket are
+    only counted; those inside it, about a five-hundredth of the series, are counted per
+    distinct value and ranked. So no task ever sorts a whole long series.
+    """
+    place = lambda i, q: F.struct(
+        F.lit(i).alias("i"), (F.lit(q) * (F.col("n") - 1)).alias("at"),
+        F.when(F.col("n") < LONG_SERIES, F.col("min")).otherwise(F.col("__near")[2 * i]).alias("low"),
+        F.when(F.col("n") < LONG_SERIES, F.col("max")).otherwise(F.col("__near")[2 * i + 1]).alias("high"))
+    wanted = profile.where("n > 0").select(*[F.col(k).alias(f"__{k}") for k in key],
+                                           F.array(*[place(i, q) for i, q in enumerate(QUARTILES)]).alias("__places"))
+    wanted = broadcast_if_bounded(wanted)
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in key])
+    near = (rows.join(wanted, same).select(*key, "__v", F.explode("__places").alias("__p")).where("__v <= __p.high")
+            .groupBy(*key, "__p", F.when(F.col("__v") >= F.col("__p.low"), F.col("__v")).alias("__v")).count())
+    upto = F.sum("count").over(Window.partitionBy(*key, "__p.i").orderBy(F.col("__v").asc_nulls_first()))
+    at_rank = lambda rank: F.min(F.when(F.col("__upto") > rank(F.col("__p.at")), F.col("__v")))
+    share = F.first("__p.at") - F.floor(F.first("__p.at"))
+    value = at_rank(F.floor) * (1 - share) + at_rank(F.ceil) * share
+    each = near.withColumn("__upto", upto).groupBy(*key, F.col("__p.i").alias("__i")).agg(value.alias("__x"))
+    return each.groupBy(*key).agg(F.array(*[F.max(F.when(F.col("__i") == i, F.col("__x"))) for i in range(3)]).alias("__q"))
+
+
 def series_describe(df: DataFrame, key=SERIES_KEY, target: str = "revenue", approx: bool = False,
                     accuracy: int = 10_000) -> DataFrame:
     """n, mean, sample deviation, min, quartiles and max of the non-NULL target.
 
     Exact quartiles interpolate linearly between closest ranks. ``approx=True``
     uses Greenwald-Khanna sketches instead (rank error at most n / ``accuracy``),
-    whose memory per series stays bounded however long the series is.
+    which read the rows once.
     """
-    v = F.col(target).cast("double")
-    if approx:
-        q = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
-    else:
-        q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    agg = df.groupBy(*key).agg(
+    v = F.col("__v")
+    rows = df.select(*key, F.col(target).cast("double").alias("__v"))
+    points = list(QUARTILES) if approx else [q + side for q in QUARTILES for side in (-_BRACKET, _BRACKET)]
+    if not approx:
+        rows = materialize(rows, df.sparkSession, "series_values")
+    profile = rows.groupBy(*key).agg(
         F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"), q.alias("__q"), F.max(v).alias("max"),
+        F.min(v).alias("min"), F.percentile_approx(v, points, accuracy).alias("__q" if approx else "__near"), F.max(v).alias("max"),
     )
-    return agg.select(
+    if not approx:
+        profile = materialize(profile, df.sparkSession, "series_profile")
+        quartiles = _exact_quartiles(rows.where(v.isNotNull()), profile, list(key))
+        profile = profile.join(quartiles, null_safe_on(profile, quartiles, key), "left").select(profile["*"], "__q")
+    return profile.select(
         *key, "n", "mean", "std", "min",
         F.col("__q")[0].alias("p25"), F.col("__q")[1].alias("p50"), F.col("__q")[2].alias("p75"),
         "max",

@@ -152,15 +152,15 @@ def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source humidity per id; conflicting ids are written aside, the rest overwrite the table.
 
-    Key uniqueness is checked before anything is written; the name then points at the
-    new files (the old ones stay for readers that still hold them).
+    Key uniqueness is checked before the name points at the new files (the old ones stay
+    for readers that still hold them).
     """
-    features, conflicts = ops.keyed_features(consolidated(spark, tables_dir), "id", "source_humidity")
-    staged = materialize(features, spark, f"{FEATURE_TABLE}_staged")
-    if staged.groupBy("id").count().where("count > 1").limit(1).count():
+    rows = materialize(consolidated(spark, tables_dir).select("id", "source_humidity"), spark, f"{FEATURE_TABLE}_rows")
+    features, conflicts = ops.keyed_features(rows, "id", "source_humidity")
+    path = write_parquet(features, spark, FEATURE_TABLE)
+    if not spark.read.schema(features.schema).parquet(path).groupBy("id").count().where("count > 1").isEmpty():
         raise RuntimeError("feature table key id is not unique")
     register_table(spark, f"{FEATURE_TABLE}_conflicts", write_parquet(conflicts, spark, f"{FEATURE_TABLE}_conflicts"))
-    path = write_parquet(staged, spark, FEATURE_TABLE)
     register_table(spark, FEATURE_TABLE, path)
     return spark.table(FEATURE_TABLE)
 

@@ -152,7 +152,8 @@ def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _gbt_inputs(spark: SparkSession, tables_dir: str):
-    cons = consolidated(spark, tables_dir)
+    cons = consolidated(spark, tables_dir).select("id", "source_humidity", "destination_humidity", "revenue")
+    cons = materialize(cons, spark, "gbt_revenue_rows")
     feats, conflicts = fops.keyed_features(cons, "id", "source_humidity")
     labels = cons.select("id", "destination_humidity", "revenue")
     return cons, feats, conflicts, fops.lookup_features(labels, feats, "id")
@@ -169,7 +170,7 @@ def fit_gbt(spark: SparkSession, tables_dir: str):
     model.write().save(model_path)
     lookup = {"table": "source_humidity_features", "key": "id", "features": ["source_humidity"]}
     _register_model(spark, "gbt", tables_dir, {"model": model_path, "lookup": lookup})
-    return GBTRegressionModel.load(model_path), split, feats, conflicts
+    return GBTRegressionModel.load(model_path), split, cons, feats, conflicts
 
 
 def gbt_report(model, split: DataFrame) -> DataFrame:
@@ -185,7 +186,7 @@ def gbt_report(model, split: DataFrame) -> DataFrame:
 
 def train_gbt_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boosted trees on the two humidity features; RMSE on the seeded train and test splits."""
-    model, split, _, _ = fit_gbt(spark, tables_dir)
+    model, split, *_ = fit_gbt(spark, tables_dir)
     report = gbt_report(model, split)
     register_table(spark, "gbt_revenue_metrics", write_parquet(report, spark, "gbt_revenue_metrics"))
     return spark.table("gbt_revenue_metrics")
@@ -205,19 +206,19 @@ def score_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = _stored_model(spark, "gbt", tables_dir)
     if parts:
         model = GBTRegressionModel.load(parts["model"])
-        _, feats, _, _ = _gbt_inputs(spark, tables_dir)
+        cons, feats, _, _ = _gbt_inputs(spark, tables_dir)
     else:
-        model, _, feats, _ = fit_gbt(spark, tables_dir)
-    return _score_rows(model, consolidated(spark, tables_dir), feats)
+        model, _, cons, feats, _ = fit_gbt(spark, tables_dir)
+    return _score_rows(model, cons, feats)
 
 
 def gbt_revenue_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature table, training set, seeded split, trees, test RMSE, and scored rows."""
-    model, split, feats, conflicts = fit_gbt(spark, tables_dir)
+    model, split, cons, feats, conflicts = fit_gbt(spark, tables_dir)
     register_table(spark, "source_humidity_features", write_parquet(feats, spark, "source_humidity_features"))
     register_table(spark, "source_humidity_conflicts", write_parquet(conflicts, spark, "source_humidity_conflicts"))
     register_table(spark, "gbt_revenue_metrics", write_parquet(gbt_report(model, split), spark, "gbt_revenue_metrics"))
-    scored = _score_rows(model, consolidated(spark, tables_dir), spark.table("source_humidity_features"))
+    scored = _score_rows(model, cons, spark.table("source_humidity_features"))
     register_table(spark, "scored_revenue", write_parquet(scored, spark, "scored_revenue"))
     return spark.table("scored_revenue")
 

@@ -14,13 +14,16 @@ import tempfile
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-# Dimensions and other small sides are broadcast only when a bounded count proves
-# they hold at most this many rows; the session setting below overrides it.
+# Dimensions and other small sides are broadcast only when a count proves that they
+# hold at most this many rows and bytes; the session settings override both.
 BROADCAST_ROW_LIMIT = 1_000_000
 BROADCAST_ROW_LIMIT_CONF = "farecast.broadcast.maxRows"
+BROADCAST_BYTE_LIMIT = 100_000_000
+BROADCAST_BYTE_LIMIT_CONF = "farecast.broadcast.maxBytes"
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -51,46 +54,54 @@ def stable_location(spark: SparkSession, name: str, tables_dir: str) -> str:
     return f"{storage_root(spark)}/farecast/{name}/{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return all_have_at_most([df], max_rows)[0]
+def _row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row takes: text and binary by length, nested values by their JSON text."""
+    size = F.lit(16)
+    for field in df.schema.fields:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            size = size + F.coalesce(F.octet_length(value), F.lit(0))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            size = size + F.coalesce(F.octet_length(F.to_json(F.struct(value))), F.lit(0))
+        else:
+            size = size + F.lit(8)
+    return size
 
 
-def all_have_at_most(frames: list[DataFrame], max_rows: int) -> list[bool]:
-    """Bounded row counts of several DataFrames in one Spark job.
+def all_are_small(frames: list[DataFrame], max_rows: int, max_bytes: int) -> list[bool]:
+    """Which DataFrames have at most that many rows and bytes, in one Spark job.
 
-    Each side is read through ``limit(max_rows + 1)``, so no side is ever counted
-    in full. Every call checks anew, since a table can grow in place.
+    Rows are counted where they lie, so only one small row per task moves. Every call
+    checks anew, since a table can grow in place.
     """
-    parts = [df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
-             for i, df in enumerate(frames)]
-    counts = {r["i"]: r["n"] for r in reduce(DataFrame.unionAll, parts).collect()}
-    return [counts[i] <= max_rows for i in range(len(frames))]
+    parts = [df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(_row_bytes(df)), F.lit(0)).alias("bytes"))
+             .select(F.lit(i).alias("i"), "n", "bytes") for i, df in enumerate(frames)]
+    sizes = {r["i"]: r for r in reduce(DataFrame.unionAll, parts).collect()}
+    return [sizes[i]["n"] <= max_rows and sizes[i]["bytes"] <= max_bytes for i in range(len(frames))]
 
 
-def broadcast_row_limit(spark: SparkSession) -> int:
-    """The session's ``farecast.broadcast.maxRows``, else 1,000,000 rows."""
-    return int(spark.conf.get(BROADCAST_ROW_LIMIT_CONF, str(BROADCAST_ROW_LIMIT)))
+def broadcast_limits(spark: SparkSession) -> tuple[int, int]:
+    """Most rows and bytes of a broadcast side: the session's settings, else the defaults above."""
+    return (int(spark.conf.get(BROADCAST_ROW_LIMIT_CONF, str(BROADCAST_ROW_LIMIT))),
+            int(spark.conf.get(BROADCAST_BYTE_LIMIT_CONF, str(BROADCAST_BYTE_LIMIT))))
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+def broadcast_if_bounded(df: DataFrame) -> DataFrame:
     """Hint a broadcast only for a side proven small; otherwise let Spark shuffle.
 
     Adaptive execution can still turn the shuffled join into a broadcast at run
     time when the side turns out small after filtering.
     """
-    limit = broadcast_row_limit(df.sparkSession) if max_rows is None else max_rows
-    return F.broadcast(df) if has_at_most(df, limit) else df
+    return broadcast_all_bounded({"side": df})["side"]
 
 
-def broadcast_all_bounded(frames: dict[str, DataFrame], max_rows: int | None = None) -> dict[str, DataFrame]:
+def broadcast_all_bounded(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """``broadcast_if_bounded`` for several sides, checked together in one job."""
     if not frames:
         return {}
-    names = list(frames)
-    limit = broadcast_row_limit(frames[names[0]].sparkSession) if max_rows is None else max_rows
-    small = all_have_at_most([frames[n] for n in names], limit)
-    return {n: (F.broadcast(frames[n]) if ok else frames[n]) for n, ok in zip(names, small)}
+    sides = list(frames.values())
+    small = all_are_small(sides, *broadcast_limits(sides[0].sparkSession))
+    return {n: (F.broadcast(df) if ok else df) for (n, df), ok in zip(frames.items(), small)}
 
 
 def write_parquet(df: DataFrame, spark: SparkSession, name: str, **options) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from farecast.session import register_table, write_parquet
 
@@ -43,6 +44,17 @@ def write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def ingest_table(spark: SparkSession, name: str, fmt: str, schema: StructType | None = None, **options) -> DataFrame:
+    """Land a table from any source that Spark reads, and return the stored rows.
+
+    ``options`` go to the reader as they are: for a database table, for instance ``url``,
+    ``dbtable`` and the ``partitionColumn``, ``lowerBound``, ``upperBound`` and
+    ``numPartitions`` that let executors read its parts side by side.
+    """
+    reader = spark.read.format(fmt).options(**options)
+    return write_table(spark, (reader.schema(schema) if schema else reader).load(), name)
+
+
 def create_table_as(spark: SparkSession, query: str, name: str) -> DataFrame:
     """Materialise a SQL query as table ``name``, replacing what the name pointed to."""
     return write_table(spark, spark.sql(query), name)

@@ -234,6 +234,14 @@ def test_cluster_by_laws(spark, tmp_path):
     assert files.count() == 1
 
 
+def test_cluster_by_spreads_a_frequent_value(spark, tmp_path):
+    df = spark.range(8000).selectExpr("id", "CASE WHEN id % 4 = 0 THEN 'rare' || id % 3 ELSE 'frequent' END AS k")
+    path = str(tmp_path / "spread")
+    layout.cluster_by(df, path, "k", 8)
+    sizes = [r["file_rows"] for r in layout.file_stats(spark, path, df.schema, "k", "k").collect()]
+    assert len(sizes) == 8 and max(sizes) < 2000
+
+
 @pytest.mark.parametrize("text,hit", [
     ("Going #Travel.", True), ("#flight now", True), ("love #traveller", False), ("#flights", False),
     ("x#travel", False), ("#TRAVEL_", False), ("é #travel", True),

@@ -52,10 +52,17 @@ def test_projection_is_pruned(spark, tiny_dir, capsys):
 
 
 def test_size_check_sees_a_table_grow(spark):
-    from farecast.session import has_at_most, new_location
+    from farecast.session import all_are_small, new_location
 
     path = new_location(spark, "growing")
     spark.range(5).coalesce(1).write.parquet(path)
-    assert has_at_most(spark.read.parquet(path), 100)
+    assert all_are_small([spark.read.parquet(path)], 100, 10**6) == [True]
     spark.range(500).coalesce(1).write.mode("append").parquet(path)
-    assert not has_at_most(spark.read.parquet(path), 100)
+    assert all_are_small([spark.read.parquet(path)], 100, 10**6) == [False]
+
+
+def test_size_check_counts_bytes(spark):
+    from farecast.session import all_are_small
+
+    wide = spark.range(3).selectExpr("id", "repeat('x', 1000) AS text", "array(repeat('y', 1000)) AS list")
+    assert all_are_small([wide, wide.select("id"), wide.limit(0)], 10, 5000) == [False, True, True]
