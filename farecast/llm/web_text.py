@@ -94,13 +94,17 @@ def pieces(page: str) -> list[tuple[str, str, bool]]:
 
 
 def container_scores(found: list[tuple[str, str, bool]]) -> Counter[str]:
-    """Share of the page's running text per container path; a container gets half of what its children hold."""
+    """Share of the page's running text per container path.
+
+    A container gets nine tenths of what its children hold, so it wins over a child that lacks
+    more than a tenth of the article.
+    """
     scores: Counter[str] = Counter()
     for path, text, link in found:
         size = 0 if link else len(text.strip())
         while path and size:
             scores[path] += size * _FAVOUR.get(re.split(r"[>.]", path[path.rfind(">"):])[1], 1.0)
-            path, size = path[: path.rfind(">")], size / 2
+            path, size = path[: path.rfind(">")], size * 0.9
     total = sum(scores.values())
     return Counter({path: score / total for path, score in scores.items()})
 

@@ -120,6 +120,16 @@ def test_main_text_by_host_consensus(spark):
     assert rows[3] == "T3 One & two three four" and rows[9] == "" and rows[10] == ""
 
 
+def test_main_text_keeps_all_parts_of_an_article(spark):
+    page = ("<body><div class=top><a href=/>Home</a><a href=/a>About</a></div><div class=story><h1>A title of some length</h1>"
+            "<div class=lead>{0} opens with a lead that is a fair part of it.</div><div class=rest>The rest {0} says more, and it says it at greater length "
+            "than the lead did, as is usual.</div></div><section id=comments>Nice!</section><p class=legal>Terms</p>")
+    pages = spark.createDataFrame([(i, f"http://h.example/{i}", page.format(i)) for i in range(4)], "page_id long, url string, html string")
+    rows = {r["page_id"]: r["text"] for r in web_text.extract_main_text(pages).collect()}
+    assert rows[2] == ("A title of some length 2 opens with a lead that is a fair part of it. The rest 2 says more, and it says it at greater length "
+                       "than the lead did, as is usual.")
+
+
 def test_token_counts_equal_the_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library, merges = sentencepiece.SentencePieceProcessor(model_file=path), tokens.Merges(path)
