@@ -76,10 +76,11 @@ def archived_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     captures = warc.assemble_captures(spark, path, payloads=False).select(
         F.col("response.*"), F.element_at("metadata.fields", "page-id").cast("long").alias("page_id")).drop("payload")
     captures = materialize(captures, spark, "captures")
-    first = captures.where("type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("first_page"), F.col("payload_bytes").alias("first_bytes"))
-    return captures.join(first, "refers_to", "left").select(
-        "page_id", F.coalesce("payload_bytes", "first_bytes").alias("payload_bytes"), "payload_digest",
-        F.col("type").alias("record_type"), F.col("first_page").alias("refers_to"))
+    first = captures.where("type = 'response'").select(F.col("record_id").alias("first"), F.col("page_id").alias("first_page"), F.col("payload_bytes").alias("first_bytes"))
+    # A response stands for itself, so the join's keys are spread evenly.
+    return captures.join(first, F.coalesce("refers_to", "record_id") == F.col("first"), "left").select(
+        "page_id", F.col("first_bytes").alias("payload_bytes"), "payload_digest",
+        F.col("type").alias("record_type"), F.when(F.col("type") == "revisit", F.col("first_page")).alias("refers_to"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
