@@ -2,7 +2,8 @@
 
 Token totals per cell (one combination of the three) are raked: each round scales the
 cells to the target share of every source, then language, then topic (iterative
-proportional fitting). A document is sampled by its cell's weight over its cell's tokens.
+proportional fitting). A document is sampled by its cell's weight over its cell's tokens,
+and repeated where that asks for more than the cell has.
 Everything is DataFrame functions; documents are read twice and never shuffled.
 """
 
@@ -70,28 +71,34 @@ def rake(cells: DataFrame, by: Sequence[str], targets: Mapping[str, DataFrame] |
 
 
 def sample_to_targets(docs: DataFrame, by: Mapping[str, Column], into: str, text_column: str = "text", id_column: str = "doc_id",
-                      targets: Mapping[str, DataFrame] | None = None, seed: int = 0) -> DataFrame:
-    """Add struct column ``into``: the categories, ``n_tokens``, ``weight``, ``probability`` and ``selected``.
+                      targets: Mapping[str, DataFrame] | None = None, seed: int = 0, total_tokens: float | None = None) -> DataFrame:
+    """Add struct column ``into``: the categories, ``n_tokens``, ``weight``, ``probability``, ``repeats`` and ``selected``.
 
     ``by`` names the categories and gives each as an expression; NULL is a category of its
     own. ``weight`` is how often a token of the document should count, 1 on average over all
-    tokens. ``probability`` is the weight over the largest weight, and a hash of the id decides,
-    so a rerun picks the same documents and rows that repeat an id share their fate. Documents
-    without words have weight 0 and aren't selected.
+    tokens. The sample is to hold ``total_tokens``, repeats included; by default as many as the
+    collection has. A document that should count less than once for that is selected with that
+    ``probability``; one that should count more often is always selected, and ``repeats`` says
+    how often it counts, so a rare category never thins out the others. A hash of the id
+    decides, so a rerun picks the same documents and rows that repeat an id share their fate.
+    Documents without words have weight 0 and aren't selected.
     """
     names = list(by)
     described = docs.withColumn(into, F.struct(*(e.alias(n) for n, e in by.items()), token_count(text_column).alias("n_tokens")))
     cells = described.groupBy(*(F.col(into)[n].alias(n) for n in names)).agg(F.sum(F.col(into)["n_tokens"]).alias("tokens"))
     cells = rake(cells, names, targets)
-    largest = cells.agg(F.sum("tokens").alias("tokens"), F.max(F.col("weight") / F.col("tokens")).alias("most")).first()
+    whole = cells.agg(F.sum("tokens").alias("tokens"), F.sum("weight").alias("weight")).first()
+    tokens = whole["tokens"] or 0
+    wanted = (tokens if total_tokens is None else total_tokens) / (whole["weight"] or 1.0)
     share = F.col("weight") / F.col("tokens")
-    known = broadcast_if_bounded(cells.select(F.struct(*names).alias("__cell"), (share * F.lit(largest["tokens"] or 0)).alias("__weight"),
-                                              (share / F.lit(largest["most"] or 1.0)).alias("__probability")))
+    known = broadcast_if_bounded(cells.select(F.struct(*names).alias("__cell"), (share * F.lit(tokens)).alias("__weight"),
+                                              (share * F.lit(float(wanted))).alias("__copies")))
     draw = F.pmod(F.xxhash64(F.col(id_column), F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    chance = F.when(F.col(into)["n_tokens"] > 0, F.col("__probability")).otherwise(0.0)
-    chance = F.coalesce(chance, F.lit(0.0))
+    copies = F.coalesce(F.when(F.col(into)["n_tokens"] > 0, F.col("__copies")), F.lit(0.0))
+    chance = F.least(copies, F.lit(1.0))
     joined = described.join(known, F.struct(*(F.col(into)[n].alias(n) for n in names)).eqNullSafe(F.col("__cell")), "left")
     return joined.withColumn(into, F.struct(
         *(F.col(into)[n].alias(n) for n in [*names, "n_tokens"]),
-        F.when(chance > 0, F.col("__weight")).otherwise(0.0).alias("weight"), chance.alias("probability"), (draw < chance).alias("selected"),
+        F.when(F.col(into)["n_tokens"] > 0, F.coalesce("__weight", F.lit(0.0))).otherwise(0.0).alias("weight"), chance.alias("probability"),
+        F.when(copies > 0, F.greatest(copies, F.lit(1.0))).otherwise(0.0).alias("repeats"), (draw < chance).alias("selected"),
     )).select(*docs.columns, into)

@@ -103,6 +103,17 @@ def test_sample_has_defined_results_for_odd_rows(docs):
     assert mixture.sample_to_targets(docs.limit(0), {"source": F.col("source")}, "m").count() == 0
 
 
+def test_a_rare_language_does_not_thin_out_the_sample(spark):
+    rows = [(i, "word " * 50, "en" if i % 4 else "de") for i in range(2000)] + [(2000, "mot " * 5, "fr")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = [r["m"] for r in mixture.sample_to_targets(table, {"lang": F.col("lang")}, "m").collect()]
+    assert sum(m["selected"] for m in got) > 1500
+    assert sum(m["n_tokens"] * m["probability"] * m["repeats"] for m in got) == pytest.approx(sum(m["n_tokens"] for m in got))
+    assert all(m["probability"] * m["repeats"] == pytest.approx(m["weight"]) for m in got)
+    half = [r["m"] for r in mixture.sample_to_targets(table, {"lang": F.col("lang")}, "m", total_tokens=50_000).collect()]
+    assert sum(m["n_tokens"] * m["probability"] * m["repeats"] for m in half) == pytest.approx(50_000)
+
+
 def test_captures_survive_the_round_trip(spark):
     long = "<p>é\r\n\r\nWARC/1.1\r\n" * 80
     pages = [(1, "http://a/1", long), (2, "http://a/2", long), (3, None, "short"), (4, "http://a/4", "short"), (5, "http://a/5", None)]
