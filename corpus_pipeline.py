@@ -27,9 +27,12 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out documents that hold ten or more words in a row of a benchmark item."""
+    """Leave out documents that hold ten or more words in a row of a benchmark item.
+
+    Shorter items, such as a name or "yes", are no sign of a leak, not even side by side.
+    """
     items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    marked = contamination.mark_benchmark_passages(docs, items, "__overlap")
+    marked = contamination.mark_benchmark_passages(docs, items, "__overlap", least_words=contamination.WINDOW_WORDS)
     return marked.where(F.size("__overlap.passages") == 0).drop("__overlap")
 
 

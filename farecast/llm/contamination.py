@@ -32,12 +32,12 @@ def _plain(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(LETTERS).split()
 
 
-def item_windows(items: list[tuple[int, bytes | None]], size: int = WINDOW_WORDS) -> dict[str, tuple[int, list[int]]]:
-    """Each window's text, with its number of words and the items it comes from."""
+def item_windows(items: list[tuple[int, bytes | None]], size: int = WINDOW_WORDS, least_words: int = 1) -> dict[str, tuple[int, list[int]]]:
+    """Each window's text, with its number of words and the items it comes from. Items of fewer than ``least_words`` have none."""
     windows: dict[str, tuple[int, list[int]]] = {}
     for item, text in items:
         words = _plain(text)
-        for i in range(max(1, len(words) - size + 1) if words else 0):
+        for i in range(max(1, len(words) - size + 1) if len(words) >= max(1, least_words) else 0):
             own = words[i: i + size]
             windows.setdefault(f" {b' '.join(own).decode('latin-1')} ", (len(own), []))[1].append(item)
     return windows
@@ -79,12 +79,12 @@ def _scanner(windows: dict[str, tuple[int, list[int]]]) -> Callable:
 
 
 def mark_benchmark_passages(docs: DataFrame, items: DataFrame, into: str, text_column: str = "text",
-                            item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
+                            item_column: str = "item_id", item_text_column: str = "text", least_words: int = 1) -> DataFrame:
     """Add struct column ``into`` to ``docs``: ``n_words``, the ``items`` found, and merged ``passages``.
 
     A passage has its first and last word number and its start and end (exclusive)
     in code points of the original text. An item of fewer than ten words is found as a
-    whole; one without words, never. Items with a NULL id mark passages but are not
+    whole, unless it has fewer than ``least_words``; one without words, never. Items with a NULL id mark passages but are not
     listed. NULL documents have no words. All other columns stay as they are.
     """
     size = items.agg(F.sum(F.length(item_text_column)).alias("n")).first()["n"] or 0
@@ -95,7 +95,7 @@ def mark_benchmark_passages(docs: DataFrame, items: DataFrame, into: str, text_c
     rows = items.select(F.col(item_column).cast("long").alias("id"), F.col(item_text_column).cast("binary").alias("text"))
     for block in range(blocks):
         own = rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
-        scan = F.pandas_udf(_scanner(item_windows([(r["id"], None if r["text"] is None else bytes(r["text"])) for r in own])),
+        scan = F.pandas_udf(_scanner(item_windows([(r["id"], None if r["text"] is None else bytes(r["text"])) for r in own], least_words=least_words)),
                             OVERLAP).asNondeterministic()
         docs = docs.withColumn(into, scan(F.col(text_column).cast("binary"), F.col(f"{into}.passages"), F.col(f"{into}.items")))
         if blocks > 1:

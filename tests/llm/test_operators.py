@@ -9,6 +9,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from farecast.llm import attention, bitslice, contamination, credentials, jaccard, mixture, quality, tokens, warc, web_text
 
 DRAW = random.Random(7)
@@ -68,6 +69,14 @@ def test_benchmark_passages_map_back_to_the_text(spark):
     assert all(not r["o"]["passages"] for r in contamination.mark_benchmark_passages(rows, items.limit(0), "o").collect())
 
 
+def test_short_benchmark_answers_drop_no_documents(spark, tmp_path):
+    item = " ".join(f"q{i}" for i in range(10))
+    spark.createDataFrame([(1, "Yes"), (2, "Ada Lovelace"), (3, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [(1, "yes, Ada Lovelace wrote it"), (2, "yes " * 12), (3, f"so {item} there"), (4, item[3:]), (5, None)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.drop_benchmark_leaks(spark, rows, str(tmp_path)).collect()) == [1, 2, 4, 5]
+
+
 def test_grades_of_texts_held_out(spark):
     texts = [(i, f"{PROSE[i % 60]} {('awful' if i % 3 == 0 else '%%% ' * 40 if i % 3 == 1 else 'fine')}", i % 3) for i in range(600)]
     rows = spark.createDataFrame(texts, "doc_id long, text string, grade int")
