@@ -3,13 +3,15 @@
 Pages of one host share a template. Every page scores its own containers by the running
 text they hold; the scores are votes for the container's path of tags and classes, with
 digits generalised. The path with the most votes on a host then says where the main text of
-all its pages is.
+all its pages is. Where a container around it adds a title, a lead or other running text that
+differs from page to page, the outermost such container is taken instead.
 """
 
 from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -32,6 +34,8 @@ _ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "br
                 "disqus", "footer", "header", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo",
                 "related", "replies", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 _FAVOUR = {"article": 3.0, "main": 2.0}
+# A container around the main text counts if it adds text on one in so many of the host's pages, so a few odd pages don't decide.
+ADDS_ON_ONE_IN = 10
 
 
 def _is_aside(tag: str, attributes: dict[str, str]) -> bool:
@@ -93,6 +97,10 @@ def pieces(page: str) -> list[tuple[str, str, bool]]:
     return found
 
 
+def _tag(path: str) -> str:
+    return re.split(r"[>.]", path[path.rfind(">"):])[1]
+
+
 def container_scores(found: list[tuple[str, str, bool]]) -> Counter[str]:
     """Share of the page's running text per container path.
 
@@ -103,12 +111,36 @@ def container_scores(found: list[tuple[str, str, bool]]) -> Counter[str]:
     for path, text, link in found:
         size = 0 if link else len(text.strip())
         while path and size:
-            scores[path] += size * _FAVOUR.get(re.split(r"[>.]", path[path.rfind(">"):])[1], 1.0)
+            scores[path] += size * _FAVOUR.get(_tag(path), 1.0)
             path, size = path[: path.rfind(">")], size * 0.9
     total = sum(scores.values())
     return Counter({path: score / total for path, score in scores.items()})
 
 
+def texts_around(found: list[tuple[str, str, bool]], path: str) -> list[tuple[str, str]]:
+    """The running text at ``path``, then what each container around it adds, from the inside out; those that add none are left out.
+
+    An article or main element holds the whole article, so nothing around it is looked at.
+    """
+    left = [(p, t.strip()) for p, t, link in found if not link and t.strip()]
+    texts = []
+    while path:
+        own = "\n".join(t for p, t in left if p == path or p.startswith(f"{path}>"))
+        if own:
+            texts.append((path, own))
+            left = [(p, t) for p, t in left if p != path and not p.startswith(f"{path}>")]
+        if _tag(path) in _FAVOUR:
+            break
+        path = path[: path.rfind(">")]
+    return texts
+
+
+def _widest(paths: list[str]) -> str:
+    """Of containers that add text, from the inside out, the last; the whole page only if no smaller one adds any."""
+    smaller = [p for p in paths if _tag(p) not in {"html", "body"}]
+    return (smaller if len(smaller) > 1 else paths)[-1]
+
+
 def main_text(page: str | None, path: str | None) -> str:
     """The text under the containers at ``path``, or under the page's own best where it has none there."""
     found = pieces(page or "")
@@ -116,10 +148,44 @@ def main_text(page: str | None, path: str | None) -> str:
     text = " ".join("".join(inside(path)).split()) if path else ""
     if not text:
         best = max(container_scores(found).items(), key=lambda x: (x[1], x[0]), default=("", 0))[0]
+        around = [p for p, _ in texts_around(found, best)]
+        best = _widest(around) if around else best
         text = " ".join("".join(inside(best) if best else [t for _, t, _ in found]).split())
     return text
 
 
+def _whole_articles(rows: DataFrame, winners: DataFrame) -> DataFrame:
+    """Move each host's path up to the outermost container that adds to the article.
+
+    Text that stays the same while the article changes belongs to the host's template and doesn't
+    count. A host with a single article can't show that; there the whole page is the last choice.
+    """
+    spark = rows.sparkSession
+    open_ = winners.where(~F.regexp_extract("path", r">([^>.]*)[^>]*$", 1).isin(*_FAVOUR))
+
+    def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            seen: dict[tuple[str, str], tuple[int, int, int]] = {}
+            for host, path, page in zip(batch.host, batch.path, batch.html):
+                texts = texts_around(pieces(page or ""), path)
+                for at, text in texts if texts and texts[0][0] == path else []:
+                    key = zlib.crc32(text.encode("utf-8", "replace"))
+                    n, low, high = seen.get((host, at), (0, key, key))
+                    seen[host, at] = n + 1, min(low, key), max(high, key)
+            yield pd.DataFrame([(*k, *v) for k, v in seen.items()], columns=["host", "path", "pages", "low", "high"])
+
+    own = rows.select("host", "html").join(broadcast_if_bounded(open_), "host")
+    texts = own.mapInPandas(look, "host string, path string, pages long, low long, high long").groupBy("host", "path").agg(
+        F.sum("pages").alias("pages"), F.min("low").alias("low"), F.max("high").alias("high"))
+    levels = texts.groupBy("host").agg(F.collect_list(F.struct(F.length("path").alias("length"), "path", "pages", "low", "high")).alias("levels"))
+    inner = F.array_max("levels")
+    adds = F.filter("levels", lambda x: (x["pages"] * ADDS_ON_ONE_IN >= inner["pages"]) & ((x["low"] != x["high"]) | (x["path"] == inner["path"])))
+    smaller = F.filter("levels", lambda x: ~x["path"].rlike(">(html|body)[^>]*$"))
+    single = F.when(F.size(smaller) > 1, smaller).otherwise(F.col("levels"))
+    outer = levels.select("host", F.array_min(F.when(inner["low"] != inner["high"], adds).otherwise(single))["path"].alias("outer"))
+    return materialize(winners.join(outer, "host", "left").select("host", F.coalesce("outer", "path").alias("path")), spark, "host_paths")
+
+
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
     """One row per input row: ``page_id, url, text, n_chars`` and the host's ``path``.
 
@@ -139,7 +205,7 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
 
     votes = rows.select("host", "html").mapInPandas(vote, "host string, path string, votes double").groupBy("host", "path").agg(F.sum("votes").alias("votes"))
     winners = votes.groupBy("host").agg(F.max(F.struct(F.round("votes", 6).alias("votes"), "path")).alias("best")).select("host", F.col("best.path").alias("path"))
-    winners = materialize(winners, pages.sparkSession, "host_paths")
+    winners = _whole_articles(rows, materialize(winners, pages.sparkSession, "host_paths"))
 
     @F.pandas_udf("string")
     def extract(texts: pd.Series, paths: pd.Series) -> pd.Series:

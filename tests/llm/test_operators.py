@@ -150,6 +150,15 @@ def test_main_text_keeps_all_parts_of_an_article(spark):
                        "than the lead did, as is usual.")
 
 
+def test_long_articles_keep_their_title_and_lead(spark):
+    page = ("<body><div class=top><a href=/>Home</a></div><div class=post><h1>Title {0}</h1><p>Lead {0}</p><div class=wrap><div class=body>{1}</div></div>"
+            "</div><p class=legal>Terms</p>")
+    long = [" ".join(f"word{i}x{k}" for k in range(400)) for i in range(5)]
+    pages = [(i, f"http://{'h' if i < 4 else 'alone'}.example/{i}", page.format(i, long[i])) for i in range(5)]
+    rows = {r["page_id"]: r["text"] for r in web_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all(rows[i] == f"Title {i} Lead {i} {long[i]}" for i in range(5))
+
+
 def test_token_counts_equal_the_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library, merges = sentencepiece.SentencePieceProcessor(model_file=path), tokens.Merges(path)
