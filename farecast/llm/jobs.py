@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farecast.llm import attention, bitslice, contamination, credentials, jaccard, mixture, quality, tokens, warc, web_text
+from farecast.llm import attention, bitslice, contamination, credentials, jaccard, mixture, quality, subwords, tokens, warc, web_text
 from farecast.session import materialize
 
 # Grades from two judgements: 0 toxic, 1 of low quality, 2 good.
@@ -94,6 +94,15 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counted.select("doc_id", "size.n_bytes", "size.n_tokens", (F.col("size.n_tokens") > 4096).alias("over_limit"))
 
 
+def subword_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many subword ids it has, and digests of the ids and of the text decoded from them."""
+    encoded = _read(spark, tables_dir, "documents").select("doc_id", subwords.encoder()(F.col("text")).alias("own"))
+    decoded = encoded.withColumn("decoded", subwords.decoder()(F.col("own.ids")))
+    return decoded.select("doc_id", F.size("own.ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("own.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"), "own.as_library")
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best matches of every hundredth vector among all others."""
     return bitslice.top_inner_products(_read(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
