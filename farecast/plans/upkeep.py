@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from farecast.operators import changes as chg
-from farecast.operators import layout
+from farecast.operators import intervals, layout
 from farecast.operators.dedup import expand_counts, multiset_difference, multisets_equal
+from farecast.operators.intervals import rows_at
 from farecast.plans.inputs import consolidated, typed_feed, wide_revenue
 from farecast.plans.revenue import TYPED_FEED_SQL
 from farecast.session import new_location, register_table, stable_location, write_parquet
 from farecast.sources.schemas import WIDE_REVENUE
+from farecast.sources.stored import stored_place
 from farecast.sources.tables import read_source
 
+VERSION_INTERVALS = StructType([*WIDE_REVENUE.fields, *(StructField(c, LongType()) for c in ("copies", "valid_from", "valid_to"))])
 APPEND_COLUMNS = ["id", "data_category", "year", "source", "destination", "customer_type", "source_wind"]
 
 
@@ -71,8 +74,24 @@ def versioned_snapshot(spark: SparkSession, tables_dir: str, version: int, copy:
         raise VersionUnavailable(f"version {version} is outside 0..{top}")
     if record and version < record["retained_from"]:
         raise VersionUnavailable(f"version {version} was pruned; history starts at {record['retained_from']}")
-    base = typed_feed(spark, tables_dir).dropDuplicates()
-    return chg.apply_changes(base, _effective(spark, tables_dir), version)
+    return rows_at(version_intervals(spark, tables_dir), version)
+
+
+def version_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row state of the versioned table with the versions between which it held.
+
+    The table is written once and again only after the feed or its updates have changed;
+    snapshots, copies and restores read their version from it.
+    """
+    def write() -> str:
+        base = typed_feed(spark, tables_dir).dropDuplicates()
+        # Files in order of their versions let a snapshot skip what began later.
+        rows = intervals.version_intervals(base, _effective(spark, tables_dir)).sortWithinPartitions("valid_from", "valid_to")
+        return write_parquet(rows, spark, "revenue_version_intervals")
+
+    path = stored_place(spark, "revenue_version_intervals", tables_dir, ["revenue_feed", "revenue_updates"], write)
+    register_table(spark, "revenue_version_intervals", path)
+    return spark.read.schema(VERSION_INTERVALS).parquet(path)
 
 
 def append_enforced(spark: SparkSession, tables_dir: str) -> DataFrame:
