@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, ShortType, StructType
 
@@ -58,13 +58,67 @@ def cluster_by(df: DataFrame, path: str, column: str, max_files: int) -> None:
      .write.mode("errorifexists").parquet(path))
 
 
-def file_stats(spark: SparkSession, path: str, schema: StructType, column: str, prefix: str) -> DataFrame:
-    """Per written file: row count and min/max of ``column`` (NULLs ignored)."""
+# Cut points per share: the finer, the more even the shares that a frequent value is dealt over.
+_STEPS = 16
+
+
+def write_parts(df: DataFrame, name: str, path: str, key: str, parts: int) -> None:
+    """Store ``df`` as table ``name`` in ``parts`` buckets of ``key``, one sorted file each.
+
+    Two tables stored alike on the same key join, and each groups by it, where their rows lie.
+    """
+    (df.repartition(parts, key).write.bucketBy(parts, key).sortBy(key)
+     .mode("errorifexists").option("path", path).saveAsTable(name))
+
+
+def part_number() -> Column:
+    """The bucket of a row read from a table of ``write_parts``, taken from its file's name."""
+    return F.regexp_extract(F.col("_metadata.file_name"), r"_(\d+)(?:\.[^/]*)?$", 1).cast("int")
+
+
+def _position(df: DataFrame, column: str) -> Column:
+    """A number in the order of the column's values; text goes by its first seven bytes, NULL comes first."""
+    if dict(df.dtypes)[column] == "string":
+        start = F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 7)), 14, "0")
+        number = F.conv(start, 16, 10).cast("double")
+    elif dict(df.dtypes)[column].startswith("timestamp"):
+        number = F.unix_micros(F.col(column).cast("timestamp")).cast("double")
+    else:
+        number = F.col(column).cast("double")
+    return F.coalesce(number, F.lit(float("-inf")))
+
+
+def cluster_by_all(df: DataFrame, path: str, columns: list[str], max_files: int) -> None:
+    """Write ``df`` so that a filter on any of ``columns`` reads few of at most ``max_files`` files.
+
+    The rows are cut into equal shares by the first column, each share into equal ones by the
+    next, and so on, so files are of like size even where columns depend on each other. Each
+    file then spans a narrow range of every column. A value that fills several shares is dealt
+    over them by a hash of the row. Only cut points, a few per share, are broadcast.
+    """
+    shares = max(1, int(max_files ** (1 / len(columns)) + 1e-9))
+    cells = df.withColumn("__cell", F.lit(0)).withColumn("__deal", F.pmod(F.xxhash64(*df.columns), F.lit(1 << 20)) / (1 << 20))
+    for column in columns:
+        cells = cells.withColumn("__at", _position(df, column))
+        steps = _STEPS * shares
+        cuts = cells.groupBy("__cell").agg(F.percentile_approx("__at", [i / steps for i in range(1, steps)], 10_000).alias("__cuts"))
+        below = F.size(F.filter("__cuts", lambda c: c < F.col("__at")))
+        level = F.size(F.filter("__cuts", lambda c: c == F.col("__at")))
+        share = F.floor((below + F.col("__deal") * (level + 1)) / _STEPS).cast("int")
+        cells = (cells.join(F.broadcast(cuts), "__cell").withColumn("__share", share)
+                 .withColumn("__cell", F.col("__cell") * shares + F.col("__share")).drop("__cuts", "__share"))
+        # The next column's cuts need an even deal of their own among equal values.
+        cells = cells.withColumn("__deal", F.pmod(F.xxhash64("__deal", F.lit(column)), F.lit(1 << 20)) / (1 << 20))
+    (cells.repartitionById(shares ** len(columns), F.col("__cell")).select(*df.columns).sortWithinPartitions(*columns)
+     .write.mode("errorifexists").parquet(path))
+
+
+def file_stats(spark: SparkSession, path: str, schema: StructType, *columns: str) -> DataFrame:
+    """Per written file: row count and min/max of columns (NULLs ignored), given as column, name in the result, and so on."""
     files = spark.read.schema(schema).parquet(path)
     return files.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(
-        F.count(F.lit(1)).alias("file_rows"), F.min(column).alias(f"min_{prefix}"),
-        F.max(column).alias(f"max_{prefix}"),
-    )
+        F.count(F.lit(1)).alias("file_rows"),
+        *[f(c).alias(f"{end}_{name}") for c, name in zip(columns[::2], columns[1::2]) for end, f in (("min", F.min), ("max", F.max))])
 
 
 _WIDENING = {ShortType: (IntegerType, LongType), IntegerType: (LongType,)}

@@ -18,9 +18,9 @@ MISSING_FEATURE = -1.0
 
 
 def filled(c: str) -> Column:
-    """Humidity to the whole percent, so that rows with equal readings can be trained on together."""
+    """Humidity as the trees take it, in training and in scoring."""
     v = F.col(c).cast("double")
-    return F.when(v.isNull() | F.isnan(v), F.lit(MISSING_FEATURE)).otherwise(F.round(v))
+    return F.when(v.isNull() | F.isnan(v), F.lit(MISSING_FEATURE)).otherwise(v)
 
 
 def tree_features(df: DataFrame, features) -> DataFrame:
@@ -33,7 +33,7 @@ def train_gbt(df: DataFrame, features, label: str, rounds: int = 100, max_depth:
 
     Rows with equal features are first reduced to their mean label, weighted by their
     number. Squared error picks the same splits from these, and the boosting rounds scan
-    a few thousand groups instead of all rows.
+    each pair of readings once, however many rows share it.
     """
     labelled = df.where(F.col(label).isNotNull())
     groups = labelled.groupBy(*[filled(c).alias(f"__f_{c}") for c in features]).agg(

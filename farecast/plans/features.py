@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farecast.operators import features as ops
-from farecast.plans.inputs import consolidated, training_rows
+from farecast.operators import layout
+from farecast.plans.inputs import ID_PARTS, consolidated, rows_and_features_by_id, training_rows
 from farecast.plans.revenue import CONSOLIDATED_SQL
 from farecast.plans.series import DROP_ALL_DUPLICATES_SQL
 from farecast.session import materialize, register_table, write_parquet
@@ -167,12 +168,20 @@ def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label rows with source humidity looked up by id; the key is dropped."""
-    cons = consolidated(spark, tables_dir)
-    features, _ = ops.keyed_features(cons, "id", "source_humidity")
-    labels = cons.select("id", "destination_humidity", "revenue")
+    rows, features = rows_and_features_by_id(spark, tables_dir)
+    labels = rows.select("id", "destination_humidity", "revenue")
     return ops.lookup_features(labels, features, "id").drop("id")
 
 
+def colocate_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store revenue rows and their features parted alike by id; ids and rows of either table per part."""
+    rows, features = (df.withColumn("part", layout.part_number()) for df in rows_and_features_by_id(spark, tables_dir))
+    held = rows.groupBy("part").agg(F.countDistinct("id").alias("ids"), F.count(F.lit(1)).alias("revenue_rows"))
+    known = features.groupBy("part").agg(F.count(F.lit(1)).alias("feature_rows"))
+    parts = spark.range(ID_PARTS).select(F.col("id").cast("int").alias("part"))
+    return parts.join(held, "part", "left").join(known, "part", "left").na.fill(0)
+
+
 def prepare_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """UPSERT requests encoded and scaled with the training codebook and statistics."""
     rows = training_rows(spark, tables_dir)

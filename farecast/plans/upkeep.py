@@ -19,8 +19,8 @@ from farecast.operators.dedup import expand_counts, multiset_difference, multise
 from farecast.operators.intervals import rows_at
 from farecast.plans.inputs import consolidated, typed_feed, wide_revenue
 from farecast.plans.revenue import TYPED_FEED_SQL
-from farecast.session import new_location, register_table, stable_location, write_parquet
-from farecast.sources.schemas import WIDE_REVENUE
+from farecast.session import materialize, new_location, register_table, write_parquet
+from farecast.sources.schemas import WAREHOUSE_TABLES, WIDE_REVENUE
 from farecast.sources.stored import stored_place
 from farecast.sources.tables import read_source
 
@@ -237,6 +237,15 @@ def cluster_by(spark: SparkSession, tables_dir: str, max_files: int = 8) -> Data
     return stats.select("file_rows", "min_customer_type", "max_customer_type")
 
 
+def cluster_by_route_day(spark: SparkSession, tables_dir: str, max_files: int = 64) -> DataFrame:
+    """Rewrite the wide table so that a filter on departure airport and one on departure day each read few files."""
+    rows = materialize(wide_revenue(spark, tables_dir), spark, "wide_revenue")
+    path = new_location(spark, "wide_revenue_by_route_day")
+    layout.cluster_by_all(rows, path, ["source", "date_time"], max_files)
+    register_table(spark, "wide_revenue_by_route_day", path)
+    return layout.file_stats(spark, path, WIDE_REVENUE, "source", "source", "date_time", "date_time").drop("file_path")
+
+
 def copy_table(spark: SparkSession, tables_dir: str, version: int = 6) -> DataFrame:
     """Deep copy of the versioned table at ``version``, plus a read-only shallow name."""
     snapshot = versioned_snapshot(spark, tables_dir, version)
@@ -256,10 +265,13 @@ def cache_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def external_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Consolidated rows as an external table at a fixed path that outlives DROP TABLE."""
+    """Consolidated rows as an external table whose files outlive DROP TABLE.
+
+    Its place stays the same until a source changes; only whole writes are recorded as its place.
+    """
     name = "revenue_consolidated_external"
-    path = stable_location(spark, name, tables_dir)
-    consolidated(spark, tables_dir).write.mode("ignore").parquet(path)  # a later run finds the files and adds nothing
+    path = stored_place(spark, name, tables_dir, [*WAREHOUSE_TABLES, "revenue_feed"],
+                        lambda: write_parquet(consolidated(spark, tables_dir), spark, name))
     register_table(spark, name, path)
     return spark.table(name)
 

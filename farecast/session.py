@@ -131,7 +131,12 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     are, so an earlier version remains readable by path. A managed table is never
     replaced, since dropping it would delete its files.
     """
+    free_name(spark, name)
+    spark.catalog.createTable(name, path=path, source=fmt)
+
+
+def free_name(spark: SparkSession, name: str) -> None:
+    """Take ``name`` out of the catalog. The files stay, so a managed table is refused."""
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
         raise ValueError(f"{name} is a managed table; drop or rename it first")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source=fmt)
