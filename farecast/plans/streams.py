@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farecast.operators import features as fops
+from farecast.operators.revenue import type_revenue_feed
 from farecast.operators.star import star_denormalize
 from farecast.plans.inputs import typed_feed
 from farecast.plans.regression import INPUTS, stored_or_trained_network
 from farecast.session import register_table, stable_location, write_parquet
-from farecast.sources.schemas import REVENUE_UPDATES, SOCIAL_POSTS, WAREHOUSE_TABLES, WIDE_REVENUE
+from farecast.sources.schemas import REVENUE_FEED, REVENUE_UPDATES, SOCIAL_POSTS, WAREHOUSE_TABLES, WIDE_REVENUE
 from farecast.sources.tables import read_sources
 from farecast.streaming import posts as ps
 from farecast.streaming import revenue as rs
+from farecast.streaming import totals
 from farecast.streaming.common import landed, run_to_sink, stream_files, table_stream_path
 
 
@@ -102,6 +104,18 @@ def stream_upsert_batches(spark: SparkSession, tables_dir: str, staging: str | N
     return spark.read.schema(WIDE_REVENUE).parquet(path)
 
 
+def live_route_revenue(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Transactions and revenue per route, year and scenario, kept current as batches of changes stream in.
+
+    Each run takes in the feed rows and changes that have arrived since the last one. State and
+    totals stay in ``folder``, by default one per ``tables_dir``.
+    """
+    feed = type_revenue_feed(stream_files(spark, table_stream_path(tables_dir, "revenue_feed"), REVENUE_FEED))
+    updates = stream_files(spark, table_stream_path(tables_dir, "revenue_updates"), REVENUE_UPDATES)
+    events = totals.row_events(feed).unionByName(totals.change_events(updates))
+    return totals.keep_totals(spark, events, folder or stable_location(spark, "live_route_revenue", tables_dir))
+
+
 def score_update_stream(spark: SparkSession, tables_dir: str, fit, sink: str | None = None,
                         checkpoint: str | None = None) -> str:
     """Stream the update table, keep UPSERT requests, score them with ``fit``; returns the sink.
