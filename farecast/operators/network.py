@@ -11,12 +11,12 @@ unpacks the broadcast weights once per task.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import Tuple
+from typing import NamedTuple, Tuple
 
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
@@ -25,6 +25,32 @@ HIDDEN = (13, 13, 13, 13, 13)
 LEAK = 0.3
 
 
+class LabelScale(NamedTuple):
+    """Labels as the network learns them: near the median in proportion, far from it by logarithm."""
+
+    centre: float
+    spread: float
+    mean: float
+    deviation: float
+    low: float
+    high: float
+
+    @classmethod
+    def fit(cls, df: DataFrame, label: str) -> LabelScale:
+        quarter, centre, last = df.agg(F.percentile_approx(label, [0.25, 0.5, 0.75], 10_000)).first()[0]
+        bent = F.asinh((F.col(label) - centre) / ((last - quarter) / 2 or 1.0))
+        mean, deviation, low, high = df.agg(F.avg(bent), F.stddev_pop(bent), F.min(bent), F.max(bent)).first()
+        deviation = deviation or 1.0
+        return cls(centre, (last - quarter) / 2 or 1.0, mean, deviation, (low - mean) / deviation, (high - mean) / deviation)
+
+    def inner(self, label: Column) -> Column:
+        return (F.asinh((label - self.centre) / self.spread) - self.mean) / self.deviation
+
+    def outer(self, value: np.ndarray) -> np.ndarray:
+        """Predictions as labels, inside the range of the labels learned from."""
+        return np.sinh(np.clip(value, self.low, self.high) * self.deviation + self.mean) * self.spread + self.centre
+
+
 def init_weights(n_inputs: int, hidden=HIDDEN, seed: int = 7, bias: float = 0.1) -> list[np.ndarray]:
     """He-initialised weights; hidden biases start slightly positive so units start active.
 
@@ -120,22 +146,21 @@ def feature_matrix(pdf: pd.DataFrame, features) -> np.ndarray:
 
 
 def train(spark: SparkSession, rows: DataFrame, features, label: str, epochs: int = 20, lr: float = 0.01,
-          batch: int = 128, seed: int = 7, clip_norm: float | None = 1.0, rows_per_partition: int = 4096,
-          max_partitions: int = 4096, label_range: tuple[float, float] = (0.1, 0.9)):
-    """Train on ``rows`` (scaled features, label); returns (weights, label mean, label std).
-
-    Labels outside the ``label_range`` quantiles count as those quantiles, so a few refunds
-    and very large sales don't drown the rest. The number of partitions follows from the
-    number of rows alone, never from the cluster; partitions are streamed, so a larger one
-    takes more time but no more memory.
+          batch: int | None = None, seed: int = 7, clip_norm: float | None = 1.0, rows_per_partition: int = 4096):
+    """Train on ``rows`` (scaled features, label); returns the weights and the ``LabelScale``.
+
+    Labels are learned on a logarithmic scale around their median, whole and with their sign,
+    so refunds and very large sales count without drowning the rest. The number of partitions
+    follows from the number of rows alone, never from the cluster; partitions are streamed, so
+    a larger one takes more time but no more memory.
     """
     data = rows.select(*features, F.col(label).cast("double").alias("__y")).where(F.col("__y").isNotNull())
-    low, high = data.agg(F.percentile_approx("__y", list(label_range), 10_000)).first()[0]
-    data = data.withColumn("__y", F.least(F.greatest("__y", F.lit(low)), F.lit(high)))
-    stats = data.agg(F.avg("__y").alias("mu"), F.stddev_pop("__y").alias("sd"), F.count(F.lit(1)).alias("n")).first()
-    mu, sd = float(stats["mu"]), float(stats["sd"] or 1.0) or 1.0
-    partitions = max(1, min(int(stats["n"]) // rows_per_partition, max_partitions))
-    data = data.withColumn("__y", (F.col("__y") - mu) / sd).repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    count = data.count()
+    partitions = max(1, count // rows_per_partition)
+    batch = batch or (128 if count >= rows_per_partition else 16)  # few rows need small steps to make enough of them
+    data = data.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    scale = LabelScale.fit(data, "__y")
+    data = data.withColumn("__y", scale.inner(F.col("__y")))
     template = init_weights(len(features), seed=seed)
     flat = _flatten(template)
     later = []
@@ -173,14 +198,14 @@ def train(spark: SparkSession, rows: DataFrame, features, label: str, epochs: in
             current.unpersist()
     finally:
         data.unpersist()
-    return _unflatten(np.mean(later, axis=0), template), mu, sd
+    return _unflatten(np.mean(later, axis=0), template), scale
 
 
-def weights_table(spark: SparkSession, params, mu: float, sd: float, features) -> DataFrame:
+def weights_table(spark: SparkSession, params, scale: LabelScale, features) -> DataFrame:
     """The network as rows: one per weight matrix or bias, plus the label scaling."""
     rows = [(i, [float(x) for x in p.ravel()], list(p.shape) + ([1] if p.ndim == 1 else []))
             for i, p in enumerate(params)]
-    rows.append((-1, [mu, sd], [2, 1]))
+    rows.append((-1, [float(x) for x in scale], [len(scale), 1]))
     schema = StructType([StructField("position", IntegerType()), StructField("values", ArrayType(DoubleType())),
                          StructField("shape", ArrayType(IntegerType()))])
     return spark.createDataFrame(rows, schema)
@@ -188,23 +213,23 @@ def weights_table(spark: SparkSession, params, mu: float, sd: float, features) -
 
 def load_weights(table: DataFrame):
     rows = sorted(table.collect(), key=lambda r: r["position"])
-    mu, sd = rows[0]["values"]
+    scale = LabelScale(*rows[0]["values"])
     params = []
     for r in rows[1:]:
         a = np.asarray(r["values"]).reshape(r["shape"])
         params.append(a[:, 0] if r["shape"][1] == 1 and len(params) % 2 == 1 else a)
-    return params, mu, sd
+    return params, scale
 
 
-def predictor(spark: SparkSession, params, mu: float, sd: float):
+def predictor(spark: SparkSession, params, scale: LabelScale):
     """An iterator pandas UDF over the feature columns; weights unpacked once per task."""
-    shared = spark.sparkContext.broadcast((params, mu, sd))
+    shared = spark.sparkContext.broadcast((params, scale))
 
     @F.pandas_udf(DoubleType())
     def score(batches: Iterator[Tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        w, m, s = shared.value
+        w, own = shared.value
         for cols in batches:
             X = np.column_stack([c.astype(float).fillna(0.0).to_numpy() for c in cols])
-            yield pd.Series(predict(w, X) * s + m)
+            yield pd.Series(own.outer(predict(w, X)))
 
     return score

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farecast.operators import features as fops
-from farecast.operators import network, regression
+from farecast.operators import calibration, network, regression
 from farecast.operators.dedup import drop_all_duplicates
 from farecast.operators.pricing import weather_override
 from farecast.plans.feeds import wind_readings
@@ -44,20 +44,25 @@ HUMIDITY = ["source_humidity", "destination_humidity"]
 class NetworkFit:
     """A trained network with the codebook and scaler it was trained with."""
 
-    def __init__(self, spark, codebook, params, weights, mu, sd, split_rows, parts=None):
+    def __init__(self, spark, codebook, params, weights, scale, split_rows, parts=None):
         self.spark, self.codebook, self.params = spark, codebook, params
-        self.weights, self.mu, self.sd = weights, mu, sd
+        self.weights, self.scale = weights, scale
         self.split_rows = split_rows
         self.parts = parts or {}
-        self.score = network.predictor(spark, weights, mu, sd)
+        self.score = network.predictor(spark, weights, scale)
 
     def predict(self, df: DataFrame, year_shift: int = 0, column: str = "prediction") -> DataFrame:
         prepared = fops.model_inputs(df, self.codebook, self.params, year_shift=year_shift)
         return prepared.withColumn(column, self.score(*[F.col(c) for c in INPUTS])).drop(*INPUTS)
 
+    def forecast(self, df: DataFrame, year_shift: int = 0) -> DataFrame:
+        """Predictions calibrated so that their sums can be trusted."""
+        scored = self.predict(df, year_shift, "__raw")
+        return calibration.calibrated(scored, "__raw", self.spark.read.parquet(self.parts["calibration"]), "prediction").drop("__raw")
+
 
 def fit_network(spark: SparkSession, rows: DataFrame, name: str = "revenue_network") -> NetworkFit:
-    """Hold out the latest tenth, fit codebook and scaler on the rest, train, store all three.
+    """Hold out the latest tenth; fit codebook, scaler, weights and calibration on the rest; store all four.
 
     The training rows are written once first: the cutoff search, the codebook, the
     scaler and the epochs all scan that copy instead of recomputing its plan.
@@ -74,19 +79,23 @@ def fit_network(spark: SparkSession, rows: DataFrame, name: str = "revenue_netwo
     register_table(spark, f"{name}_scaler", scaler_path)
     params = fops.scaler_params(spark.table(f"{name}_scaler"))
     prepared = fops.model_inputs(fops.mask_labels(train, fops.ABSENT_FROM_REQUESTS), codebook, params)
-    weights, mu, sd = network.train(spark, prepared, INPUTS, "revenue")
-    weights_path = write_parquet(network.weights_table(spark, weights, mu, sd, INPUTS), spark, f"{name}_weights")
+    weights, scale = network.train(spark, prepared, INPUTS, "revenue")
+    weights_path = write_parquet(network.weights_table(spark, weights, scale, INPUTS), spark, f"{name}_weights")
     register_table(spark, f"{name}_weights", weights_path)
-    return NetworkFit(spark, codebook, params, weights, mu, sd, split,
-                      parts={"codebook": codebook_path, "scaler": scaler_path, "weights": weights_path})
+    fit = NetworkFit(spark, codebook, params, weights, scale, split,
+                     parts={"codebook": codebook_path, "scaler": scaler_path, "weights": weights_path})
+    steps = calibration.fit_steps(fit.predict(train), "prediction", "revenue")
+    fit.parts["calibration"] = write_parquet(steps, spark, f"{name}_calibration")
+    register_table(spark, f"{name}_calibration", fit.parts["calibration"])
+    return fit
 
 
 def load_network(spark: SparkSession, parts: dict) -> NetworkFit:
     """A stored network with its codebook and scaler, as written by ``fit_network``."""
     codebook = spark.read.parquet(parts["codebook"])
     params = fops.scaler_params(spark.read.parquet(parts["scaler"]))
-    weights, mu, sd = network.load_weights(spark.read.parquet(parts["weights"]))
-    return NetworkFit(spark, codebook, params, weights, mu, sd, None)
+    weights, scale = network.load_weights(spark.read.parquet(parts["weights"]))
+    return NetworkFit(spark, codebook, params, weights, scale, None, parts)
 
 
 def stored_or_trained_network(spark: SparkSession, tables_dir: str) -> NetworkFit:
@@ -124,6 +133,17 @@ def train_mlp_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table("revenue_network_report")
 
 
+def calibrate_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted, calibrated and actual mean revenue per split and tenth of the rows by prediction."""
+    fit = fit_network(spark, training_rows(spark, tables_dir))
+    _register_model(spark, "network", tables_dir, fit.parts)
+    known = fit.predict(fit.split_rows.where(F.col("revenue").isNotNull()), column="predicted")
+    scored = calibration.calibrated(known, "predicted", spark.read.parquet(fit.parts["calibration"]), "calibrated")
+    scored = materialize(scored.select("split", F.col("revenue").cast("double").alias("actual"), "predicted", "calibrated"), spark, "calibrated_rows")
+    return calibration.with_tenths(scored, "split", "predicted").groupBy("split", "tenth").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.avg(c).alias(c) for c in ("actual", "predicted", "calibrated")])
+
+
 def next_year_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicate, override wind with weather, train, and publish next-year FORECAST rows."""
     rows = weather_override(drop_all_duplicates(consolidated(spark, tables_dir)), wind_readings(spark, tables_dir))
@@ -132,8 +152,7 @@ def next_year_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFram
     fit = fit_network(spark, rows, "next_year_network")
     register_table(spark, "next_year_network_report",
                    write_parquet(network_report(fit), spark, "next_year_network_report"))
-    scored = fit.predict(rows, year_shift=1)
-    forecast = fops.forecast_rows(scored)
+    forecast = fops.forecast_rows(fit.forecast(rows, year_shift=1))
     out = write_parquet(forecast, spark, "revenue_forecast_next_year")
     register_table(spark, "revenue_forecast_next_year", out)
     return spark.table("revenue_forecast_next_year")

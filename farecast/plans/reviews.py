@@ -207,7 +207,7 @@ def forecast_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
     last_year = rows.agg(F.max(F.year("date_time"))).first()[0]
     in_last_year = F.year("date_time") == F.lit(last_year)
     fit = fit_network(spark, rows.where(F.year("date_time") < F.lit(last_year)), "past_years_network")
-    forecast = forecast_rows(fit.predict(fit.split_rows.drop("split"), year_shift=1))
+    forecast = forecast_rows(fit.forecast(fit.split_rows.drop("split"), year_shift=1))
     register_table(spark, "revenue_forecast_last_year", write_parquet(forecast, spark, "revenue_forecast_last_year"))
     route = ["source", "destination", F.month("date_time").alias("month")]
     none = lambda kind: F.lit(None).cast(kind)

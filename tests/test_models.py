@@ -65,7 +65,7 @@ def test_regressor_effect_is_linear(spark, tiny_dir):
 def test_scoring_loads_the_stored_network(spark, tiny_dir):
     regression.train_mlp_revenue(spark, tiny_dir)
     parts = regression._stored_model(spark, "network", tiny_dir)
-    assert parts and set(parts) == {"codebook", "scaler", "weights"}
+    assert parts and set(parts) == {"codebook", "scaler", "weights", "calibration"}
     trained = regression.fit_network(spark, regression.training_rows(spark, tiny_dir))
     loaded = regression.load_network(spark, trained.parts)
     requests = regression._requests(spark, tiny_dir)
