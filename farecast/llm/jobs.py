@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farecast.llm import attention, bitslice, contamination, credentials, jaccard, mixture, negatives, quality, ranked, subwords, tokens, warc, web_text
+from farecast.llm import attention, bitslice, contamination, credentials, jaccard, mixture, quality, ranked, subwords, tokens, warc, web_text
 from farecast.session import materialize
 
 # Grades from two judgements: 0 toxic, 1 of low quality, 2 good.
@@ -116,10 +116,3 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty documents that match each benchmark item best by their words."""
     return ranked.rank_documents(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
-
-
-def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hard negatives of every hundredth vector, with every seventh label moved on by one as label noise."""
-    vectors = _read(spark, tables_dir, "embeddings")
-    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    return negatives.hard_negatives(vectors.withColumn("label", noisy), F.col("vec_id") % 100 == 0)
