@@ -17,9 +17,14 @@ RECORD_SCHEMA = "name string, tables_dir string, state string, place string"
 
 
 def files_state(spark: SparkSession, tables_dir: str, names: list[str]) -> str:
-    """A digest of the source files' paths, sizes and times. The files are listed, not read."""
-    files = [spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(tables_dir, n))
-             .select("path", "length", "modificationTime") for n in names]
+    """The state of source tables' files."""
+    return paths_state(spark, [table_path(tables_dir, n) for n in names])
+
+
+def paths_state(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of files' paths, sizes and times. The files are listed, not read."""
+    files = [spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+             .select("path", "length", "modificationTime") for path in paths]
     digest = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
     return str(reduce(DataFrame.unionAll, files).agg(F.count(F.lit(1)), F.sum(digest)).first())
 

@@ -24,7 +24,7 @@ def table_stream_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet*"
 
 
-def landed(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
+def landed(spark: SparkSession, sink: str, schema: StructType | str) -> DataFrame:
     """The rows a stream has landed in ``sink``: none before its first micro-batch.
 
     Only a missing folder counts as empty; any other failure to read is raised, so that a
