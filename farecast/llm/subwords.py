@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from farecast.llm.words import chunks
 
 SPACE = "▁"  # stands for a blank in the vocabulary
-KNOWN_LIMIT = 1_000_000  # words whose ids a task remembers at a time
+KNOWN_LIMIT = 400_000  # words whose ids a task remembers at a time
 KNOWN_LENGTH = 64  # longer words are rarely met again
 LONG = 48  # from this length on, the agenda of a word is a heap
 ID_BITS, PLACE_BITS = 24, 40
@@ -57,9 +57,10 @@ class Pieces:
         self.silent = np.array([self.library.is_control(i) for i in range(size)])
         # No merge reaches over the start of a blank after other characters, unless a piece does.
         across = any(SPACE in p.lstrip(SPACE) for p in ids)
-        self.words = re.compile("(?s).+" if across else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.known: dict[str, bytes] = {}
-        self.unlike: set[str] = set()
+        self.words = re.compile(b"(?s).+" if across else b" *[^ ]+| +")
+        self.width = "H" if size <= 1 << 16 else "I"
+        self.known: dict[bytes, bytes] = {}
+        self.unlike: set[bytes] = set()
 
     def merge(self, word: str) -> list[int]:
         """The ids of one word; a character that is no piece stands as the complement of its code point."""
@@ -112,26 +113,27 @@ class Pieces:
                     heappush(agenda, join >> ID_BITS << PLACE_BITS | left)
         return [s for s in symbols if s is not None]
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[bytes]) -> None:
         """Remember the ids of new words, and which of them the library encodes otherwise."""
         # The library itself puts one blank before each; a lone blank can't be asked for.
-        for word, expected in zip(words, self.library.encode([w[1:] for w in words], num_threads=1)):
-            ids = self.merge(word)
+        for word, expected in zip(words, self.library.encode([w[1:].decode("utf-8", "replace") for w in words], num_threads=1)):
+            ids = self.merge(word.decode("utf-8", "replace").replace(" ", SPACE))
             if min(ids) < 0:
                 ids = [i for s in ids for i in ([s] if s >= 0 else [self.byte_ids[b] for b in chr(~s).encode()])]
-            if ids != expected and word != SPACE:
+            if ids != expected and word != b" ":
                 self.unlike.add(word)
-            self.known[word] = array("i", ids).tobytes()
+            self.known[word] = array(self.width, ids).tobytes()
 
-    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool]]:
-        """Each text's ids as 32-bit integers, and whether the library gives the same ones."""
-        split = [self.words.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+    def encode(self, texts: list[bytes]) -> tuple[list[np.ndarray], list[bool]]:
+        """Each text's ids, and whether the library gives the same ones."""
+        split = [self.words.findall(b" " + t.replace(SPACE.encode(), b" ")) if t else [] for t in texts]
         if len(self.known) > KNOWN_LIMIT:
             self.known.clear()
             self.unlike.clear()
         new = list(set().union(*split).difference(self.known))
-        self._learn(new)
-        ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for start in range(0, len(new), 4096):
+            self._learn(new[start: start + 4096])
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), self.width) for words in split]
         same = [not self.unlike or self.unlike.isdisjoint(words) for words in split]
         for word in new:
             if len(word) > KNOWN_LENGTH:
@@ -174,14 +176,10 @@ def encoder(model: str = "piece_bpe_32k.model", folder: str | None = None) -> Ca
     """
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _pieces(_path(model, folder))
-        for texts in batches:
-            ids, same = [], []
-            for run in chunks(texts.to_pylist()):
-                found = pieces.encode([t.decode("utf-8", "replace") for t in run])
-                ids += found[0]
-                same += found[1]
-            ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
-            values = pa.array(np.frombuffer(b"".join(ids), np.int32))
+        for run in (run for texts in batches for run in chunks(texts.to_pylist())):
+            ids, same = pieces.encode(run)
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            values = pa.array(np.concatenate(ids, dtype=np.int32))
             yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends), values), pa.array(same, pa.bool_())], ["ids", "as_library"])
 
     encoded = F.arrow_udf(encode, "struct<ids:array<int>, as_library:boolean>").asNondeterministic()
