@@ -118,8 +118,20 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(grams.view(np.int64)))], ["node", "grams"])
 
 
+def _join(root: np.ndarray, one: int, others: np.ndarray) -> None:
+    """Give ``one``, ``others`` and all that share a root with them the smallest of their roots."""
+    roots = np.unique(root[others])
+    if len(roots) and (len(roots) > 1 or roots[0] != root[one]):
+        joined = np.isin(root, np.append(roots, root[one]))
+        root[joined] = root[joined].min()
+
+
 def _compare(rows: pd.DataFrame) -> pd.DataFrame:
-    """Exact overlaps between two blocks of sets, or within one: a spanning link and the number of links for each set."""
+    """Exact overlaps between two blocks of sets, or within one: a spanning link and the number of links for each set.
+
+    Within a block, every set is tied to the first of those it is connected with there. Between
+    two blocks only these first ones are tied, so that a large group has few links in all.
+    """
     rows = rows.drop_duplicates("node").sort_values("node", ignore_index=True)
     sizes = rows.grams.map(len).to_numpy()
     ends = np.concatenate(([0], np.cumsum(sizes)))
@@ -127,17 +139,23 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     block, copies = rows.block.to_numpy(), rows.copies.to_numpy()
     within = rows.low.iat[0] == rows.high.iat[0]
     root, links, marked = np.arange(len(rows)), np.zeros(len(rows), np.int64), np.zeros(len(names), bool)
+    between = []
     for i in range(len(rows)):
         own = grams[ends[i]: ends[i + 1]]
         marked[own] = True
         common = np.add.reduceat(marked[grams], ends[:-1], dtype=np.int64)
         marked[own] = False
         linked = 100 * common >= SIMILARITY_PERCENT * (sizes + sizes[i] - common)
-        linked &= (np.arange(len(rows)) != i) if within else block != block[i]
-        links[i] = copies[linked].sum()
-        if links[i]:
-            joined = np.isin(root, np.append(root[linked], root[i]))
-            root[joined] = root[joined].min()
+        linked[i] = False
+        near = linked & (block == block[i])
+        links[i] = copies[linked if within else linked & ~near].sum()
+        _join(root, i, near)
+        if links[i] and not within:
+            between.append((i, np.flatnonzero(linked & ~near)))
+    if not within:
+        first, root = root, np.arange(len(rows))
+        for i, linked in between:
+            _join(root, first[i], first[linked])
     return pd.DataFrame({"node": rows.node, "root": rows.node.to_numpy()[root], "links": links})
 
 

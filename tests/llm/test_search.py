@@ -8,11 +8,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from farecast.llm import jobs, negatives, ranked, subwords
+from farecast.llm import jaccard, jobs, negatives, ranked, subwords
 
 DRAW = random.Random(11)
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -145,3 +146,15 @@ def test_any_ids_decode_as_in_the_library(spark, library):
     assert got == {i: library.decode(ids) for i, ids in enumerate(lists)}
     odd = spark.createDataFrame([(0, None), (1, []), (2, [264, None])], "id int, ids array<int>")
     assert [r[0] for r in odd.orderBy("id").select(subwords.decoder()(F.col("ids"))).collect()] == ["", "", "a"]
+
+
+def test_a_large_group_of_near_copies_has_few_links():
+    words = [f"n{i}" for i in range(100)]
+    texts = [" ".join([*words[:i % 90], f"own{i}", *words[i % 90 + 1:]]).encode() for i in range(300)] + [b"quite another text of seven words here"]
+    grams, bounds = jaccard.shingle_sets(texts)
+    rows = pd.DataFrame({"node": jaccard.set_names(grams, bounds), "grams": [grams[a:b].view(np.int64) for a, b in zip(bounds[:-1], bounds[1:])],
+                         "block": np.arange(301) % 2, "copies": 1, "low": 0, "high": 1})
+    between = jaccard._compare(rows)
+    within = [jaccard._compare(own.assign(low=b, high=b)) for b, own in rows.groupby("block")]
+    assert (between.root != between.node).sum() == 1 and sum((w.root != w.node).sum() for w in within) == 298
+    assert sum(w.links.sum() for w in within) + between.links.sum() == 300 * 299
