@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from farecast.session import broadcast_if_bounded, materialize
 
-_MARKUP = re.compile(r"""<!--.*?-->|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*+)>""", re.DOTALL)
+_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*+)>""")
+_UNQUOTED_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>")
 _ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg"}  # dropped up to their end tag
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -33,68 +34,107 @@ _ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button"
 _ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies",
                 "disqus", "footer", "header", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo",
                 "related", "replies", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+_COMMENT_WORDS = {"comment", "comments", "disqus", "replies"}
 _FAVOUR = {"article": 3.0, "main": 2.0}
+# Containers nested deeper than this count as part of the one at this depth; their texts stay.
+DEEPEST = 64
 # A container around the main text counts if it adds text on one in so many of the host's pages, so a few odd pages don't decide.
 ADDS_ON_ONE_IN = 10
 
 
-def _is_aside(tag: str, attributes: dict[str, str]) -> bool:
-    if tag in _ASIDE or "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
-        return True
+def _is_aside(tag: str, attributes: dict[str, str], path: str) -> tuple[bool, bool]:
+    """Whether an element is beside the article, and whether that is certain whatever it holds."""
+    if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
+        return True, True
     names = " ".join(attributes.get(k, "") for k in ("class", "id", "role")).lower()
-    return tag not in {"html", "body", "main", "article"} and not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
+    words = set(re.split(r"[^a-z]+", names))
+    if tag == "header" and (">article" in path or ">main" in path):  # holds the article's title
+        return False, False
+    if tag in _ASIDE:
+        return True, tag != "form"
+    return tag not in {"html", "body", "main", "article"} and not _ASIDE_WORDS.isdisjoint(words), not _COMMENT_WORDS.isdisjoint(words)
 
 
 def pieces(page: str) -> list[tuple[str, str, bool]]:
     """Texts outside menus, adverts and the like, in order, each with its container's path and whether it is a link.
 
-    Block boundaries give a blank. Unclosed elements end with their container.
+    Block boundaries give a blank. Unclosed elements end with their container. An element that looks
+    like a menu or form by its name stays if it holds most of the running text of a page that has no
+    article elsewhere: a page can be one form, or its content can be named after a missing sidebar.
+    The time taken grows with the page's length alone, however its tags are nested or broken.
     """
-    found: list[tuple[str, str, bool]] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path of the nearest container, aside
-    at, links = 0, 0
+    found: list[tuple[str, str, bool, int]] = []
+    stack: list[tuple[str, str, int, int]] = [("", "", 0, 0)]  # tag, path of the nearest container, its depth, nearest aside
+    asides = [(0, False)]  # the aside around each, and whether it is certain
+    sizes, opened = [0], Counter()
+    at = start = 0
+    last, last_comment, tags = page.rfind(">"), page.rfind("-->"), _TAG
 
     def add(text: str) -> None:
-        if text and not stack[-1][2]:
-            found.append((stack[-1][1], text, links > 0))
+        if text:
+            _, path, _, aside = stack[-1]
+            found.append((path, text, opened["a"] > 0, aside))
+            sizes[aside] += 0 if opened["a"] else len(text.strip())
 
     def close(depth: int) -> None:
-        nonlocal links
-        links -= sum(tag == "a" for tag, _, _ in stack[depth:])
+        opened.subtract(entry[0] for entry in stack[depth:])
         del stack[depth:]
 
-    while match := _MARKUP.search(page, at):
-        add(html.unescape(page[at: match.start()]))
-        at, tag = match.end(), (match[2] or "").lower()
-        if not tag:
+    while 0 <= (at := page.find("<", at)) < last:
+        if page[at + 1] in "!?":
+            comment = page.startswith("<!--", at) and at + 4 <= last_comment
+            add(html.unescape(page[start:at]))
+            at = start = page.find("-->", at + 4) + 3 if comment else page.find(">", at) + 1
             continue
+        match = tags.match(page, at)
+        if not match and tags is _TAG and page[at + 1: at + 3].lstrip("/")[:1].isalpha():
+            tags = _UNQUOTED_TAG  # a quote that never ends: from here on quotes don't count
+            match = tags.match(page, at)
+        if not match:
+            at += 1
+            continue
+        add(html.unescape(page[start:at]))
+        at = start = match.end()
+        tag = match[2].lower()
         if tag not in _INLINE:
             add(" ")
         if match[1]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth:
-                close(depth)
+            if opened[tag] > 0:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag))
         elif tag in _RAW:
             end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
+            at = start = end.end() if end else len(page)
         elif tag not in _VOID and not match[3].endswith("/"):
             if tag not in _INLINE:  # a new block ends an open paragraph, and an item the item before it
                 ends = {"p", tag} if tag in {"li", "dd", "dt", "tr", "td", "th", "option"} else {"p"}
-                for i in range(len(stack) - 1, 0, -1):
+                for i in range(len(stack) - 1, 0, -1) if any(opened[e] > 0 for e in ends) else ():
                     if stack[i][0] in ends:
                         close(i)
                         break
                     if stack[i][0] in _CONTAINERS | {"ul", "ol", "table"}:
                         break
             attributes = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(match[3])} if match[3].strip() else {}
-            path = stack[-1][1]
-            if tag in _CONTAINERS:
+            _, path, depth, aside = stack[-1]
+            beside, certain = _is_aside(tag, attributes, path)
+            if tag in _CONTAINERS and depth < DEEPEST:
                 classes = "".join(sorted(f".{c}" for c in attributes.get("class", "").split()))
-                path += ">" + tag + re.sub(r"\d+", "#", classes)
-            stack.append((tag, path, stack[-1][2] or _is_aside(tag, attributes)))
-            links += tag == "a"
-    add(html.unescape(page[at:]))
-    return found
+                path, depth = path + ">" + tag + re.sub(r"\d+", "#", classes), depth + 1
+            if beside:
+                asides.append((aside, certain))
+                sizes.append(0)
+                aside = len(asides) - 1
+            stack.append((tag, path, depth, aside))
+            opened[tag] += 1
+    add(html.unescape(page[start:]))
+
+    article = any(not aside and text.strip() and (">article" in path or ">main" in path) for path, text, _, aside in found)
+    for i in range(len(asides) - 1, 0, -1):
+        around, certain = asides[i]
+        sizes[around] += 0 if certain else sizes[i]
+    kept = [True]
+    for (around, certain), size in zip(asides[1:], sizes[1:]):
+        kept.append(kept[around] and not certain and not article and 2 * size > sizes[0])
+    return [(path, text, link) for path, text, link, aside in found if kept[aside]]
 
 
 def _tag(path: str) -> str:
