@@ -20,7 +20,7 @@ from farecast.session import broadcast_if_bounded, materialize
 MAX_OWNERS = 2
 MASK = "[credential]"
 KINDS = ("assign", "access", "hex", "key", "opaque")
-FOUND = "array<struct<start:int, kind:string, end:int, value:string>>"
+FOUND = "array<struct<start:int, kind:string, end:int, value:string, value_start:int, random:boolean>>"
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -35,8 +35,16 @@ _HEX_RUN = bytes(120 if chr(b) in "0123456789abcdef" else 32 for b in range(256)
 _OPAQUE_RUN = bytes(120 if b < 128 and (chr(b).isalnum() or chr(b) in "+/_-") else 32 for b in range(256))
 
 
-def candidates(text: str | None) -> list[tuple[int, str, int, str]]:
-    """``(start, kind, end, hash of the value)`` of each candidate, in code points, by start and then kind.
+def looks_random(value: str) -> bool:
+    """Whether a value mixes letters with digits, or changes case again and again, as no word does."""
+    mixed = re.search("[A-Za-z]", value) and re.search("[0-9]", value) and len(set(value)) >= 6
+    return bool(mixed) or len(re.findall("[a-z][A-Z]", value)) >= 3
+
+
+def candidates(text: str | None) -> list[tuple[int, str, int, str, int, bool]]:
+    """``(start, kind, end, hash of the value, its start, whether it looks random)`` of each candidate, in code points, by start and then kind.
+
+    Only values after a keyword can be plain words; all other kinds count as random.
 
     Cheap searches over the bytes decide which patterns are worth running.
     """
@@ -60,7 +68,7 @@ def candidates(text: str | None) -> list[tuple[int, str, int, str]]:
             taken.append((a, b))
             found.append((kind, a, b, value))
     found.sort(key=lambda x: (x[1], KINDS.index(x[0])))
-    return [(a, kind, b, hashlib.sha256(value.encode()).hexdigest()) for kind, a, b, value in found]
+    return [(a, kind, b, hashlib.sha256(value.encode()).hexdigest(), b - len(value), kind != "assign" or looks_random(value)) for kind, a, b, value in found]
 
 
 def find_credentials(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", owner_column: str = "source") -> DataFrame:
@@ -80,7 +88,7 @@ def find_credentials(docs: DataFrame, id_column: str = "doc_id", text_column: st
     found = materialize(found, docs.sparkSession, "credential_candidates")
     each = found.select("row", "doc_id", "owner", F.inline("found"))
     held = each.groupBy("value").agg(F.count_distinct("doc_id").alias("documents"), F.count_distinct("owner").alias("owners"))
-    span = F.struct("start", F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("order"), "kind", "end", "documents", "owners",
+    span = F.struct("start", F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("order"), "kind", "end", "value_start", "random", "documents", "owners",
                     (F.col("owners") <= MAX_OWNERS).alias("live"))
     spans = each.join(held, "value").groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("spans"))
     nothing = F.array().cast(spans.schema["spans"].dataType)
@@ -89,9 +97,13 @@ def find_credentials(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 
 def mask_live_credentials(docs: DataFrame) -> DataFrame:
-    """The documents with live-looking credentials replaced by ``[credential]``; examples stay. ``n_chars`` follows the text."""
+    """The documents with live-looking credentials replaced by ``[credential]``. ``n_chars`` follows the text.
+
+    Only the value is replaced, not the keyword before it. Examples stay, and so do plain words after a
+    keyword, as in "the secret: patience".
+    """
     live = find_credentials(docs).select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"),
-                                         F.filter("spans", lambda s: s["live"]).alias("__spans"))
+                                         F.filter("spans", lambda s: s["live"] & s["random"]).alias("__spans"))
     live = live.where(F.size("__spans") > 0).dropDuplicates(["__id", "__key"])
     live = broadcast_if_bounded(materialize(live, docs.sparkSession, "live_credentials"))
     # Copies the text between spans and puts one mask for each run of overlapping spans.
@@ -99,8 +111,8 @@ def mask_live_credentials(docs: DataFrame) -> DataFrame:
     masked = F.aggregate(
         "__spans", F.struct(F.lit("").alias("text"), F.lit(0).alias("at")),
         lambda done, s: F.struct(
-            F.when(s["start"] < done["at"], done["text"]).otherwise(
-                F.concat(done["text"], F.substring("text", done["at"] + 1, s["start"] - done["at"]), F.lit(MASK))).alias("text"),
+            F.when(s["value_start"] < done["at"], done["text"]).otherwise(
+                F.concat(done["text"], F.substring("text", done["at"] + 1, s["value_start"] - done["at"]), F.lit(MASK))).alias("text"),
             F.greatest(done["at"], s["end"]).alias("at")),
         lambda done: F.concat(done["text"], F.substring("text", done["at"] + 1, rest)))
     joined = docs.join(live, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__key")), "left")

@@ -3,8 +3,10 @@
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -95,7 +97,20 @@ def test_credentials_are_found_judged_and_masked(spark):
     assert [(s["kind"], s["start"], s["live"]) for s in found[0]] == [("access", 6, False)]
     assert [s["kind"] for s in found[9]] == ["assign", "hex"] and all(s["live"] for s in found[9]) and not found[10] and not found[11]
     masked = {r["doc_id"]: r["text"] for r in credentials.mask_live_credentials(table).collect()}
-    assert masked[9] == 'x [credential]" y' and masked[0] == rows[0][1] and masked[10] is None
+    assert masked[9] == 'x token = "[credential]" y' and masked[0] == rows[0][1] and masked[10] is None
+
+
+def test_words_after_a_keyword_are_not_masked(spark):
+    # A made-up password.
+    prose = "The secret: patience and plenty of butter. My token = gratitude."
+    table = spark.createDataFrame([(1, prose, "a"), (2, f"{prose} password: x7Kq2mWz9", "a")], "doc_id long, text string, source string")
+    masked = {r["doc_id"]: r["text"] for r in credentials.mask_live_credentials(table).collect()}
+    assert masked == {1: prose, 2: f"{prose} password: [credential]"}
+
+
+def test_an_earlier_mixture_column_is_replaced(spark, tmp_path):
+    rows = spark.createDataFrame([(i, "some words", "en", "a", "old") for i in range(20)], "doc_id long, text string, lang string, source string, mixture string")
+    assert corpus_pipeline.sample_mixture(spark, rows, str(tmp_path)).schema["mixture"].dataType.typeName() == "struct"
 
 
 def test_mixture_meets_its_targets(spark):
@@ -159,6 +174,25 @@ def test_long_articles_keep_their_title_and_lead(spark):
     assert all(rows[i] == f"Title {i} Lead {i} {long[i]}" for i in range(5))
 
 
+ARTICLE = f"<h1>The title</h1><p>{'Words of the article. ' * 20}</p>"
+
+
+@pytest.mark.parametrize("page", [
+    f'<body><div class="content no-sidebar">{ARTICLE}</div><nav>menu</nav>', f"<body><form>{ARTICLE}</form><footer>f</footer>",
+    f"<body><header>site</header><article><header><h1>The title</h1></header>{ARTICLE[18:]}</article>",
+    f"<body><div class=post>{ARTICLE}</div><div class=comments>{'no ' * 900}</div>"])
+def test_articles_stay_in_elements_named_like_something_else(page):
+    assert web_text.main_text(page, None) == "The title " + ("Words of the article. " * 20).strip()
+
+
+@pytest.mark.parametrize("page", ["<div>" * 20_000 + "x", "<!--" * 20_000 + ">x", '<a b="' * 20_001 + ">x", "<blockquote>" * 20_000 + "x",
+                                  "<div class=sidebar>" * 20_000 + "x", "<div>" * 20_000 + "</p>" * 20_000 + "x"])
+def test_nested_and_broken_pages_take_linear_time(page):
+    start = time.process_time()
+    assert web_text.main_text(page, None) in ("x", "")
+    assert time.process_time() - start < 5
+
+
 def test_token_counts_equal_the_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library, merges = sentencepiece.SentencePieceProcessor(model_file=path), tokens.Merges(path)
@@ -189,3 +223,16 @@ def test_scores_count_words_exactly(docs):
     row = next(r for r in rows if r["doc_id"] == 3)
     assert row["base_score"] == pytest.approx(sum(np.log10((train.count(w) + 0.1) / below) for w in [*DOCS[3][1].split(), "<end>"]))
     assert all(r["score"] < 0 for r in rows)
+    assert attention.score_texts(docs.limit(0)).count() == 0
+
+
+def test_chances_of_words_add_up():
+    """Seen words by discounted counts and one unseen word's share make up all of a class."""
+    classes = attention.make_classes(np.arange(attention.END + 1, dtype=float))
+    common = pa.table({"word": [5, 3], "n": [4, 2]})
+    opening = pa.table({"first": [7], "n": [6], "distinct": [2]})
+    own = attention.make_vocabulary(common, opening, classes, 0.5)
+    kind = classes.of[7]
+    assert sum((own.n - 0.5) / 10 ** own.size[kind]) + 10 ** own.unseen[kind] == pytest.approx(1)
+    found, n = own.find(np.array([3, 4, 5]))
+    assert found.tolist() == [True, False, True] and n.tolist() == [2, 4]
