@@ -42,7 +42,11 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics reach their target shares."""
+    """Sample documents so that sources, languages and topics reach their target shares.
+
+    The new column ``mixture`` takes the place of one of that name.
+    """
+    docs = docs.drop("mixture")
     sampled = mixture.sample_to_targets(docs, jobs.mixture_categories(), "mixture")
     return sampled.where("mixture.selected").select(*docs.columns, "mixture")
 
