@@ -4,10 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from farecast.session import materialize
 
 
+def thin_out(edges: DataFrame) -> DataFrame:
+    """Edges ``node, near`` that connect the same nodes, never more of them.
+
+    Each node stays tied to its smallest neighbour only, and its other smaller neighbours are tied
+    to that one. The neighbours of a dense group are much the same, so most of its edges coincide.
+    """
+    down = edges.select(F.greatest("node", "near").alias("node"), F.least("node", "near").alias("near"))
+    down = down.withColumn("least", F.min("near").over(Window.partitionBy("node")))
+    return down.select(F.when(F.col("near") == F.col("least"), F.col("node")).otherwise(F.col("near")).alias("node"),
+                       F.col("least").alias("near")).distinct()
+
+
 def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame:
     """``(node, component)`` for every node that has an edge; a component is named by its smallest node.
 
@@ -17,6 +30,7 @@ def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame
     """
     spark = edges.sparkSession
     one_way = edges.select(F.col(first).alias("node"), F.col(second).alias("near"))
+    one_way = thin_out(thin_out(one_way))
     both = one_way.union(one_way.select(F.col("near").alias("node"), F.col("node").alias("near"))).distinct()
     links = materialize(both, spark, "component_links")
     labels = links.groupBy("node").agg(F.least("node", F.min("near")).alias("component"))

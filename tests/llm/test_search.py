@@ -5,7 +5,9 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -14,6 +16,8 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from farecast.llm import jaccard, jobs, negatives, ranked, subwords
+from farecast.llm.components import connected_components, thin_out
+from farecast.session import materialize
 
 DRAW = random.Random(11)
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -158,3 +162,20 @@ def test_a_large_group_of_near_copies_has_few_links():
     within = [jaccard._compare(own.assign(low=b, high=b)) for b, own in rows.groupby("block")]
     assert (between.root != between.node).sum() == 1 and sum((w.root != w.node).sum() for w in within) == 298
     assert sum(w.links.sum() for w in within) + between.links.sum() == 300 * 299
+
+
+def test_a_large_group_is_tied_by_few_edges(spark):
+    edges = spark.createDataFrame([(node, near) for node in range(60, 400) for near in range(60) if (node + near) % 3], "node long, near long")
+    assert thin_out(thin_out(edges)).count() < 2 * 400
+    assert {tuple(r) for r in connected_components(edges, "near", "node").collect()} == {(i, 0) for i in range(400)}
+
+
+def test_a_write_leaves_no_shuffle_files(spark):
+    folders = [Path(str(f)) for f in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()]
+    files = lambda: {f for folder in folders for f in folder.rglob("shuffle_*.data")}
+    before = files()
+    materialize(spark.range(100_000).withColumn("group", F.col("id") % 1000).groupBy("group").count(), spark, "counts")
+    deadline = time.time() + 20
+    while files() - before and time.time() < deadline:
+        time.sleep(0.2)
+    assert not files() - before
