@@ -28,8 +28,9 @@ SIMILARITY_PERCENT = 75
 # more than 0.5, so all of them miss with one of less than 1 in 1,000,000.
 SLICES = 20
 PARTS = 3
-# Candidates of one group are compared in blocks of about this many texts.
-BLOCK = 256
+# Candidates of one group are compared in blocks of about this many n-grams in all. Every set goes to
+# as many tasks as its group has blocks, so small blocks would send a large group many times over.
+BLOCK_GRAMS = 2_000_000
 
 
 def shingle_sets(texts: list[bytes], width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -126,6 +127,29 @@ def _join(root: np.ndarray, one: int, others: np.ndarray) -> None:
         root[joined] = root[joined].min()
 
 
+def _overlaps(grams: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+    """For each set in turn, how many n-grams it has in common with every set.
+
+    N-grams of at least a quarter of the sets are counted by a matrix product, the others by lists
+    of the sets that hold them, so that unrelated sets cost nothing.
+    """
+    n, owner = len(ends) - 1, np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+    held = np.bincount(grams)
+    column = np.where(4 * held >= n, np.cumsum(4 * held >= n) - 1, -1)
+    matrix = np.zeros((n, column.max() + 1), np.float32)
+    often = column[grams] >= 0
+    matrix[owner[often], column[grams[often]]] = 1
+    holders, first = owner[np.argsort(grams, kind="stable")], np.cumsum(held) - held
+    for start in range(0, n, 256):
+        common = np.rint(matrix[start: start + 256] @ matrix.T).astype(np.int64)
+        for i, row in enumerate(common, start):
+            own = grams[ends[i]: ends[i + 1]]
+            own = own[(column[own] < 0) & (held[own] > 1)]
+            each = held[own]
+            places = np.arange(each.sum()) + np.repeat(first[own] - np.cumsum(each) + each, each)
+            yield row + np.bincount(holders[places], minlength=n)
+
+
 def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     """Exact overlaps between two blocks of sets, or within one: a spanning link and the number of links for each set.
 
@@ -135,16 +159,12 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.drop_duplicates("node").sort_values("node", ignore_index=True)
     sizes = rows.grams.map(len).to_numpy()
     ends = np.concatenate(([0], np.cumsum(sizes)))
-    names, grams = np.unique(np.concatenate(rows.grams.to_numpy()), return_inverse=True)
+    grams = np.unique(np.concatenate(rows.grams.to_numpy()), return_inverse=True)[1]
     block, copies = rows.block.to_numpy(), rows.copies.to_numpy()
     within = rows.low.iat[0] == rows.high.iat[0]
-    root, links, marked = np.arange(len(rows)), np.zeros(len(rows), np.int64), np.zeros(len(names), bool)
+    root, links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
     between = []
-    for i in range(len(rows)):
-        own = grams[ends[i]: ends[i + 1]]
-        marked[own] = True
-        common = np.add.reduceat(marked[grams], ends[:-1], dtype=np.int64)
-        marked[own] = False
+    for i, common in enumerate(_overlaps(grams, ends)):
         linked = 100 * common >= SIMILARITY_PERCENT * (sizes + sizes[i] - common)
         linked[i] = False
         near = linked & (block == block[i])
@@ -172,7 +192,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text"))
     rows = materialize(texts.mapInArrow(_features, "id long, size long, node long, signed array<long>"), spark, "shingle_signatures")
     filled = rows.where(F.col("node").isNotNull())
-    nodes = filled.groupBy("node").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
+    nodes = filled.groupBy("node").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.count(F.lit(1)).alias("copies"))
 
     signed = (filled.groupBy("node").agg(F.first("signed").alias("signed"))
               .select("node", F.explode("signed").alias("signature")))
@@ -181,8 +201,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     candidates = meets.groupBy("lead", "node").count().where("count > 1")
     groups = connected_components(candidates, "lead", "node")
 
-    blocks = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = materialize(groups.join(blocks, "component").join(nodes, "node")
+    groups = groups.join(nodes, "node")
+    blocks = groups.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_GRAMS).cast("int").alias("blocks"))
+    members = materialize(groups.drop("size").join(blocks, "component")
                           .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")), spark, "candidate_members")
     wanted = broadcast_if_bounded(members.select(F.col("id").alias("wanted")).distinct())
     sets = texts.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi").mapInArrow(_sets, "node long, grams array<long>")

@@ -164,6 +164,13 @@ def test_a_large_group_of_near_copies_has_few_links():
     assert sum(w.links.sum() for w in within) + between.links.sum() == 300 * 299
 
 
+def test_overlaps_count_common_members():
+    sets = [np.unique([0, 1, *np.random.default_rng(i).integers(2, 90, size=12)]) for i in range(300)]
+    grams, ends = np.concatenate(sets), np.cumsum([0, *map(len, sets)])
+    for own, common in zip(sets, jaccard._overlaps(grams, ends)):
+        assert common.tolist() == [len(np.intersect1d(own, other)) for other in sets]
+
+
 def test_a_large_group_is_tied_by_few_edges(spark):
     edges = spark.createDataFrame([(node, near) for node in range(60, 400) for near in range(60) if (node + near) % 3], "node long, near long")
     assert thin_out(thin_out(edges)).count() < 2 * 400
