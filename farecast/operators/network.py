@@ -1,8 +1,8 @@
 """Dense regression network trained data-parallel on Spark.
 
-Each epoch broadcasts the current weights; every partition runs Adam over its own rows,
-one Arrow batch after another (``mapInPandas``), and returns its weights and row count; the
-weights are averaged by row count (parameter averaging after Zinkevich et al., 2010). The
+Each epoch broadcasts the current weights. Every few thousand rows then make one run of Adam
+of their own, and the runs' weights are averaged by row count (parameter averaging after
+Zinkevich et al., 2010). A task does many runs side by side, as one stack of matrices. The
 result is the mean over the later epochs, which is steadier than the last epoch alone. Only
 the weights (a few hundred numbers) cross the driver. Scoring is an iterator pandas UDF that
 unpacks the broadcast weights once per task.
@@ -15,6 +15,7 @@ from typing import NamedTuple, Tuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,10 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, S
 HIDDEN = (13, 13, 13, 13, 13)
 # Share of the gradient that inactive units still receive, so that none stays silent for good.
 LEAK = 0.3
+# Runs that a task does side by side.
+RUNS = 16
+# Rows are dealt to at most so many partitions, until each holds so many rows.
+FEW_PARTITIONS, PARTITION_ROWS = 32, 262_144
 
 
 class LabelScale(NamedTuple):
@@ -81,51 +86,56 @@ def predict(params, X) -> np.ndarray:
     return forward(params, X)[-1][:, 0]
 
 
-def _gradients(params, X, y):
-    acts = forward(params, X)
-    n_layers = len(params) // 2
-    delta = (acts[-1][:, 0] - y)[:, None] * (2.0 / len(y))
-    grads = [None] * len(params)
-    for i in reversed(range(n_layers)):
-        grads[2 * i] = acts[i].T @ delta
-        grads[2 * i + 1] = delta.sum(axis=0)
-        if i:
-            delta = (delta @ params[2 * i].T) * np.where(acts[i] > 0, 1.0, LEAK)
-    return grads
-
-
-class Adam:
-    """Adam steps over mini-batches; its moments carry over from one call to the next.
+class Runs:
+    """Runs of Adam side by side, each with its own weights, moments and rows.
 
-    Gradients are clipped to a global norm of ``clip_norm``, so one mini-batch of
+    Gradients are clipped to a global norm of ``clip_norm`` per run, so one mini-batch of
     extreme labels cannot push every unit of a layer into the dead ReLU region.
     """
 
-    def __init__(self, params, lr: float = 0.01, batch: int = 128, seed: int = 0, clip_norm: float | None = 1.0):
-        self.params = [p.copy() for p in params]
-        self.m = [np.zeros_like(p) for p in params]
-        self.v = [np.zeros_like(p) for p in params]
+    def __init__(self, params, runs: int, lr: float = 0.01, batch: int = 128, seed: int = 0, clip_norm: float | None = 1.0):
+        self.flat = np.tile(_flatten(params), (runs, 1))
+        self.slopes, self.m, self.v = (np.zeros_like(self.flat) for _ in range(3))
+        self.params, self.grads = self._layers(self.flat, params), self._layers(self.slopes, params)
         self.lr, self.batch, self.clip_norm, self.step = lr, batch, clip_norm, 0
         self.rng = np.random.default_rng(seed)
 
-    def run(self, X: np.ndarray, y: np.ndarray) -> None:
-        """One pass over (X, y) in shuffled mini-batches."""
+    @staticmethod
+    def _layers(flat: np.ndarray, like) -> list[np.ndarray]:
+        """Views of each run's matrices, and of its biases as single rows."""
+        ends = np.cumsum([p.size for p in like])
+        return [flat[:, end - p.size: end].reshape(len(flat), -1, p.shape[-1]) for p, end in zip(like, ends)]
+
+    def _fill_slopes(self, X: np.ndarray, y: np.ndarray, share: np.ndarray) -> None:
+        """Gradients of the squared error; ``share`` is each row's part of its mini-batch."""
+        acts = forward(self.params, X)
+        delta = (acts[-1] - y[..., None]) * (2.0 * share[..., None])
+        for i in reversed(range(len(self.params) // 2)):
+            np.matmul(acts[i].transpose(0, 2, 1), delta, out=self.grads[2 * i])
+            np.sum(delta, axis=1, keepdims=True, out=self.grads[2 * i + 1])
+            if i:
+                delta = (delta @ self.params[2 * i].transpose(0, 2, 1)) * np.where(acts[i] > 0, 1.0, LEAK)
+
+    def learn(self, X: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """One pass over (X, y) in shuffled mini-batches, dealt evenly to the runs; the number of rows of each run."""
         b1, b2, eps = 0.9, 0.999, 1e-7
-        order = self.rng.permutation(len(y))
-        for start in range(0, len(y), self.batch):
-            idx = order[start:start + self.batch]
-            grads = _gradients(self.params, X[idx], y[idx])
+        runs, n = len(self.flat), len(y)
+        steps = -(-n // runs)
+        order = np.resize(self.rng.permutation(n), steps * runs)
+        counts = (np.arange(steps * runs) < n).reshape(steps, runs).T.astype(float)  # 0 where a run is a row short
+        order = order.reshape(steps, runs).T
+        for start in range(0, steps, self.batch):
+            idx, counted = order[:, start:start + self.batch], counts[:, start:start + self.batch]
+            self._fill_slopes(X[idx], y[idx], counted / np.maximum(counted.sum(axis=1, keepdims=True), 1))
+            g = self.slopes
             if self.clip_norm:
-                norm = np.sqrt(sum(float(np.sum(g * g)) for g in grads))
-                if norm > self.clip_norm:
-                    grads = [g * (self.clip_norm / norm) for g in grads]
+                norm = np.sqrt(np.einsum("rw,rw->r", g, g))
+                g *= (self.clip_norm / np.maximum(norm, self.clip_norm))[:, None]
             self.step += 1
-            for j, g in enumerate(grads):
-                self.m[j] = b1 * self.m[j] + (1 - b1) * g
-                self.v[j] = b2 * self.v[j] + (1 - b2) * g * g
-                mh = self.m[j] / (1 - b1 ** self.step)
-                vh = self.v[j] / (1 - b2 ** self.step)
-                self.params[j] -= self.lr * mh / (np.sqrt(vh) + eps)
+            self.m += (1 - b1) * (g - self.m)
+            self.v += (1 - b2) * (g * g - self.v)
+            self.flat -= self.lr / (1 - b1 ** self.step) * self.m / (np.sqrt(self.v / (1 - b2 ** self.step)) + eps)
+        return counts.sum(axis=1)
 
 
 def _flatten(params) -> np.ndarray:
@@ -140,24 +150,35 @@ def _unflatten(flat, like):
     return out
 
 
-def feature_matrix(pdf: pd.DataFrame, features) -> np.ndarray:
-    """Features as a float matrix; NULL (already scaled) counts as 0."""
-    return pdf[list(features)].astype(float).fillna(0.0).to_numpy()
+def blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Features and labels (the last column) in blocks of at least ``rows`` rows but for the last; NULL (already scaled) counts as 0."""
+    held, n = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            held.append(np.nan_to_num(np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]).astype(float)))
+            n += batch.num_rows
+        if n >= rows:
+            table = np.concatenate(held)
+            yield table[:, :-1], table[:, -1]
+            held, n = [], 0
+    if n:
+        table = np.concatenate(held)
+        yield table[:, :-1], table[:, -1]
 
 
 def train(spark: SparkSession, rows: DataFrame, features, label: str, epochs: int = 20, lr: float = 0.01,
-          batch: int | None = None, seed: int = 7, clip_norm: float | None = 1.0, rows_per_partition: int = 4096):
+          batch: int | None = None, seed: int = 7, clip_norm: float | None = 1.0, rows_per_run: int = 4096):
     """Train on ``rows`` (scaled features, label); returns the weights and the ``LabelScale``.
 
     Labels are learned on a logarithmic scale around their median, whole and with their sign,
     so refunds and very large sales count without drowning the rest. The number of partitions
-    follows from the number of rows alone, never from the cluster; partitions are streamed, so
-    a larger one takes more time but no more memory.
+    follows from the number of rows alone, never from the cluster; partitions are streamed in
+    blocks of up to ``RUNS`` runs, so a larger one takes more time but no more memory.
     """
     data = rows.select(*features, F.col(label).cast("double").alias("__y")).where(F.col("__y").isNotNull())
     count = data.count()
-    partitions = max(1, count // rows_per_partition)
-    batch = batch or (128 if count >= rows_per_partition else 16)  # few rows need small steps to make enough of them
+    partitions = max(1, min(count // rows_per_run, FEW_PARTITIONS), count // PARTITION_ROWS)
+    batch = batch or (128 if count >= rows_per_run else 16)  # few rows need small steps to make enough of them
     data = data.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
     scale = LabelScale.fit(data, "__y")
     data = data.withColumn("__y", scale.inner(F.col("__y")))
@@ -170,21 +191,16 @@ def train(spark: SparkSession, rows: DataFrame, features, label: str, epochs: in
             current = spark.sparkContext.broadcast(flat)
 
             def local_epoch(batches, current=current, epoch=epoch):
-                adam, n = None, 0
-                for pdf in batches:
-                    if pdf.empty:
-                        continue
-                    y = pdf["__y"].to_numpy(dtype=float)
-                    if adam is None:
-                        part_seed = seed * 100_003 + epoch * 1_009 + int(abs(y[:8].sum() * 1e6)) % 997
-                        adam = Adam(_unflatten(current.value, template), lr, batch, part_seed, clip_norm)
-                    adam.run(feature_matrix(pdf, features), y)
-                    n += len(y)
+                total, n = 0.0, 0
+                for X, y in blocks(batches, RUNS * rows_per_run):
+                    part_seed = seed * 100_003 + epoch * 1_009 + int(abs(y[:8].sum() * 1e6)) % 997
+                    runs = Runs(_unflatten(current.value, template), max(1, len(y) // rows_per_run), lr, batch, part_seed, clip_norm)
+                    total, n = total + runs.learn(X, y) @ runs.flat, n + len(y)
                 if n:
                     # Row-weighted weights with the row count appended as the last entry.
-                    yield pd.DataFrame({"w": [list(_flatten(adam.params) * n) + [float(n)]]})
+                    yield pa.RecordBatch.from_arrays([pa.array([[*total, float(n)]], pa.list_(pa.float64()))], ["w"])
 
-            local = data.mapInPandas(local_epoch, schema)
+            local = data.mapInArrow(local_epoch, schema)
             # Element-wise sums across partitions, combined map-side; only the
             # summed vector reaches the driver, however many partitions trained.
             sums = (local.select(F.posexplode("w").alias("pos", "v")).groupBy("pos")
