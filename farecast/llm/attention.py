@@ -34,8 +34,8 @@ INPUTS = 2048  # subwords with an embedding of their own
 WIDTH, WINDOW, STRIDE = 12, 32, 24
 # The network starts from weights fitted on at most this many training texts, chosen by a hash,
 START_TEXTS = 2000
-# and then learns in rounds from windows of all training texts, each round from this share of them.
-ROUNDS, ROUND_SHARE = 2, 1 / 48
+# and then learns in rounds from all windows of all training texts, each window in one of the rounds.
+ROUNDS = 2
 # Words that are sent to every executor with their counts; the others' counts are joined.
 COMMON_WORDS = 500_000
 
@@ -141,13 +141,16 @@ class Attention:
         x = p["embed"][rows]
         q, k, weights, mean = self._attend(x)
         state = x + mean @ p["value"]
-        logits = state[scored] @ p["out"] + p["bias"]
-        chance = np.exp(logits - logits.max(axis=1, keepdims=True))
-        chance /= chance.sum(axis=1, keepdims=True)
-        chance[np.arange(len(classes)), classes] -= 1
-        chance /= len(classes)
+        ones = np.ones((len(classes), 1), np.float32)
+        known, out = np.concatenate((state[scored], ones), axis=1), np.concatenate((p["out"], p["bias"][None]))
+        chance = known @ out
+        chance -= chance.max(axis=1, keepdims=True)
+        np.exp(chance, out=chance)
+        chance *= 1 / (len(classes) * (chance @ np.ones((chance.shape[1], 1), np.float32)))
+        chance[np.arange(len(classes)), classes] -= np.float32(1 / len(classes))
         by_state = np.zeros_like(x)
         by_state[scored] = chance @ p["out"].T
+        by_out = known.T @ chance
         by_mean = by_state @ p["value"].T
         by_weights = by_mean @ x.transpose(0, 2, 1)
         by_score = weights * (by_weights - (by_weights * weights).sum(axis=2, keepdims=True))
@@ -159,7 +162,7 @@ class Attention:
         product = lambda a, b: a.reshape(-1, WIDTH).T @ b.reshape(-1, b.shape[-1])
         far = np.bincount(self.ago.ravel(), np.where(self.later == 0, by_score.sum(axis=0), 0).ravel(), WINDOW).astype(np.float32)
         return {"embed": embed, "query": product(x, by_q) * scale, "key": product(x, by_k), "value": product(mean, by_state),
-                "out": state[scored].T @ chance, "bias": chance.sum(axis=0), "far": far}
+                "out": by_out[:-1], "bias": by_out[-1], "far": far}
 
 
 class Adam:
@@ -193,10 +196,15 @@ def fit(texts: list[np.ndarray], classes: Classes, steps: int = 600, batch: int
     return model
 
 
+def windows_of_round(count: int, round_: int) -> np.ndarray:
+    """Which of ``count`` windows a round learns from; the rounds together take each window once."""
+    return np.arange(round_, count, ROUNDS)
+
+
 def fit_on_all(encoded: DataFrame, model: Attention, classes: Classes, batch: int = 192, rate: float = 0.002) -> Attention:
-    """Go on fitting ``model`` on all texts of ``encoded``.
+    """Go on fitting ``model`` on every window of all texts of ``encoded``.
 
-    In each round every partition learns from its own windows and returns its weights; their mean by
+    In each round every partition learns from the next of its windows and returns its weights; their mean by
     number of windows starts the next round. Partitions' weights are added up on the executors first.
     """
     shapes = {k: v.shape for k, v in model.p.items()}
@@ -225,7 +233,7 @@ def fit_on_all(encoded: DataFrame, model: Attention, classes: Classes, batch: in
                     texts = _ids(run.column("ids"))
                     inputs, targets = np.concatenate([t[:-1] for t in texts]), np.concatenate([t[1:] for t in texts])
                     at, scored, _ = windows(np.array([len(t) - 1 for t in texts]))
-                    chosen = draw.permutation(len(at))[: int(np.ceil(len(at) * ROUND_SHARE))]
+                    chosen = draw.permutation(windows_of_round(len(at), round_))
                     for i in range(0, len(chosen), batch):
                         at_, mask = at[chosen[i: i + batch]], scored[chosen[i: i + batch]]
                         adam.step(rate * len(at_) / batch, classes.row[inputs[at_]], mask, classes.of[targets[at_][mask]])
@@ -322,7 +330,7 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     train. One row per input row: ``doc_id, held_out, n_tokens`` (words and one end), ``n_known`` (those
     seen in training), ``train_tokens, base_score, score``, both scores log10 probabilities of the
     lower-cased words. NULL and empty texts consist of an end; other columns are ignored. Counts cover
-    all training texts, the network learns from windows drawn from all of them. ``subwords`` is a file
+    all training texts, and the network learns from every window of them. ``subwords`` is a file
     of ranks in ``folder``, or where ``TOKENIZER_DIR`` points on each executor.
     """
     spark = docs.sparkSession

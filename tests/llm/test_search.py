@@ -15,7 +15,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from farecast.llm import jaccard, jobs, negatives, ranked, subwords
+from farecast.llm import attention, jaccard, jobs, negatives, ranked, subwords
 from farecast.llm.components import connected_components, thin_out
 from farecast.session import materialize
 
@@ -186,3 +186,9 @@ def test_a_write_leaves_no_shuffle_files(spark):
     while files() - before and time.time() < deadline:
         time.sleep(0.2)
     assert not files() - before
+
+
+def test_the_network_learns_from_every_window_once():
+    for count in (0, 1, 2, 97):
+        taken = np.concatenate([attention.windows_of_round(count, r) for r in range(attention.ROUNDS)])
+        assert sorted(taken) == list(range(count))
