@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
@@ -48,8 +48,8 @@ class LabelScale(NamedTuple):
         deviation = deviation or 1.0
         return cls(centre, (last - quarter) / 2 or 1.0, mean, deviation, (low - mean) / deviation, (high - mean) / deviation)
 
-    def inner(self, label: Column) -> Column:
-        return (F.asinh((label - self.centre) / self.spread) - self.mean) / self.deviation
+    def inner(self, label: np.ndarray) -> np.ndarray:
+        return (np.arcsinh((label - self.centre) / self.spread) - self.mean) / self.deviation
 
     def outer(self, value: np.ndarray) -> np.ndarray:
         """Predictions as labels, inside the range of the labels learned from."""
@@ -96,37 +96,46 @@ class Runs:
     def __init__(self, params, runs: int, lr: float = 0.01, batch: int = 128, seed: int = 0, clip_norm: float | None = 1.0):
         self.flat = np.tile(_flatten(params), (runs, 1))
         self.slopes, self.m, self.v = (np.zeros_like(self.flat) for _ in range(3))
-        self.params, self.grads = self._layers(self.flat, params), self._layers(self.slopes, params)
+        self.layers, self.grads = self._layers(self.flat, params), self._layers(self.slopes, params)
         self.lr, self.batch, self.clip_norm, self.step = lr, batch, clip_norm, 0
         self.rng = np.random.default_rng(seed)
 
     @staticmethod
     def _layers(flat: np.ndarray, like) -> list[np.ndarray]:
-        """Views of each run's matrices, and of its biases as single rows."""
-        ends = np.cumsum([p.size for p in like])
-        return [flat[:, end - p.size: end].reshape(len(flat), -1, p.shape[-1]) for p, end in zip(like, ends)]
+        """Views of each run's matrices; a layer's biases lie behind its weights and are the matrix's last row."""
+        sizes = [w.size + b.size for w, b in zip(like[::2], like[1::2])]
+        return [flat[:, end - n: end].reshape(len(flat), -1, b.size) for end, n, b in zip(np.cumsum(sizes), sizes, like[1::2])]
 
     def _fill_slopes(self, X: np.ndarray, y: np.ndarray, share: np.ndarray) -> None:
-        """Gradients of the squared error; ``share`` is each row's part of its mini-batch."""
-        acts = forward(self.params, X)
-        delta = (acts[-1] - y[..., None]) * (2.0 * share[..., None])
-        for i in reversed(range(len(self.params) // 2)):
-            np.matmul(acts[i].transpose(0, 2, 1), delta, out=self.grads[2 * i])
-            np.sum(delta, axis=1, keepdims=True, out=self.grads[2 * i + 1])
+        """Gradients of the squared error; ``share`` is each row's part of its mini-batch.
+
+        Rows lie side by side in ``X`` and in all that follows from it, with a last line of ones for the biases.
+        """
+        acts = [X]
+        for w in self.layers[:-1]:
+            h = np.ones((len(X), w.shape[2] + 1, X.shape[2]))
+            np.matmul(w.transpose(0, 2, 1), acts[-1], out=h[:, :-1])
+            acts.append(np.maximum(h, 0.0, out=h))
+        delta = (self.layers[-1].transpose(0, 2, 1) @ acts[-1] - y[:, None]) * (2.0 * share[:, None])
+        for i in reversed(range(len(self.layers))):
+            np.matmul(acts[i], delta.transpose(0, 2, 1), out=self.grads[i])
             if i:
-                delta = (delta @ self.params[2 * i].transpose(0, 2, 1)) * np.where(acts[i] > 0, 1.0, LEAK)
+                passed = (acts[i][:, :-1] > 0) * (1.0 - LEAK)
+                passed += LEAK
+                delta = np.multiply(self.layers[i][:, :-1] @ delta, passed, out=passed)
 
     def learn(self, X: np.ndarray, y: np.ndarray) -> np.ndarray:
         """One pass over (X, y) in shuffled mini-batches, dealt evenly to the runs; the number of rows of each run."""
         b1, b2, eps = 0.9, 0.999, 1e-7
         runs, n = len(self.flat), len(y)
         steps = -(-n // runs)
-        order = np.resize(self.rng.permutation(n), steps * runs)
+        order = np.resize(self.rng.permutation(n), steps * runs).reshape(steps, runs).T
         counts = (np.arange(steps * runs) < n).reshape(steps, runs).T.astype(float)  # 0 where a run is a row short
-        order = order.reshape(steps, runs).T
+        dealt, labels = np.ones((runs, steps, X.shape[1] + 1)), y[order]
+        dealt[:, :, :-1] = X[order]
         for start in range(0, steps, self.batch):
-            idx, counted = order[:, start:start + self.batch], counts[:, start:start + self.batch]
-            self._fill_slopes(X[idx], y[idx], counted / np.maximum(counted.sum(axis=1, keepdims=True), 1))
+            own = slice(start, start + self.batch)
+            self._fill_slopes(dealt[:, own].transpose(0, 2, 1), labels[:, own], counts[:, own] / np.maximum(counts[:, own].sum(axis=1, keepdims=True), 1))
             g = self.slopes
             if self.clip_norm:
                 norm = np.sqrt(np.einsum("rw,rw->r", g, g))
@@ -166,33 +175,52 @@ def blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[tuple[np.nd
         yield table[:, :-1], table[:, -1]
 
 
+PACKED = "features binary, labels array<double>"
+
+
+def pack(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """``blocks`` as one row each."""
+    for X, y in blocks(batches, rows):
+        yield pa.RecordBatch.from_arrays([pa.array([X.tobytes()], pa.binary()), pa.array([y], pa.list_(pa.float64()))], ["features", "labels"])
+
+
+def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Features and labels of each packed block."""
+    for batch in batches:
+        for features, labels in zip(batch.column("features"), batch.column("labels")):
+            y = labels.values.to_numpy()
+            yield np.frombuffer(features.as_buffer()).reshape(len(y), -1), y
+
+
 def train(spark: SparkSession, rows: DataFrame, features, label: str, epochs: int = 20, lr: float = 0.01,
-          batch: int | None = None, seed: int = 7, clip_norm: float | None = 1.0, rows_per_run: int = 4096):
+          batch: int | None = None, seed: int = 7, clip_norm: float | None = 1.0, rows_per_run: int = 4096, count: int | None = None):
     """Train on ``rows`` (scaled features, label); returns the weights and the ``LabelScale``.
 
     Labels are learned on a logarithmic scale around their median, whole and with their sign,
     so refunds and very large sales count without drowning the rest. The number of partitions
     follows from the number of rows alone, never from the cluster; partitions are streamed in
-    blocks of up to ``RUNS`` runs, so a larger one takes more time but no more memory.
+    blocks of up to ``RUNS`` runs, so a larger one takes more time but no more memory. ``count`` is
+    the number of rows with a label, where the caller can tell it at less cost.
     """
     data = rows.select(*features, F.col(label).cast("double").alias("__y")).where(F.col("__y").isNotNull())
-    count = data.count()
+    count = data.count() if count is None else count
     partitions = max(1, min(count // rows_per_run, FEW_PARTITIONS), count // PARTITION_ROWS)
     batch = batch or (128 if count >= rows_per_run else 16)  # few rows need small steps to make enough of them
-    data = data.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
-    scale = LabelScale.fit(data, "__y")
-    data = data.withColumn("__y", scale.inner(F.col("__y")))
+    # Each epoch reads the rows as ready blocks of numbers instead of turning them into arrays anew.
+    stored = data.repartition(partitions).mapInArrow(lambda batches: pack(batches, RUNS * rows_per_run), PACKED).persist(StorageLevel.MEMORY_AND_DISK)
     template = init_weights(len(features), seed=seed)
     flat = _flatten(template)
     later = []
     schema = StructType([StructField("w", ArrayType(DoubleType()))])
     try:
+        scale = LabelScale.fit(stored.select(F.explode("labels").alias("__y")), "__y")
         for epoch in range(epochs):
             current = spark.sparkContext.broadcast(flat)
 
             def local_epoch(batches, current=current, epoch=epoch):
                 total, n = 0.0, 0
-                for X, y in blocks(batches, RUNS * rows_per_run):
+                for X, labels in unpack(batches):
+                    y = scale.inner(labels)
                     part_seed = seed * 100_003 + epoch * 1_009 + int(abs(y[:8].sum() * 1e6)) % 997
                     runs = Runs(_unflatten(current.value, template), max(1, len(y) // rows_per_run), lr, batch, part_seed, clip_norm)
                     total, n = total + runs.learn(X, y) @ runs.flat, n + len(y)
@@ -200,7 +228,7 @@ def train(spark: SparkSession, rows: DataFrame, features, label: str, epochs: in
                     # Row-weighted weights with the row count appended as the last entry.
                     yield pa.RecordBatch.from_arrays([pa.array([[*total, float(n)]], pa.list_(pa.float64()))], ["w"])
 
-            local = data.mapInArrow(local_epoch, schema)
+            local = stored.mapInArrow(local_epoch, schema)
             # Element-wise sums across partitions, combined map-side; only the
             # summed vector reaches the driver, however many partitions trained.
             sums = (local.select(F.posexplode("w").alias("pos", "v")).groupBy("pos")
@@ -213,7 +241,7 @@ def train(spark: SparkSession, rows: DataFrame, features, label: str, epochs: in
                 later.append(flat)
             current.unpersist()
     finally:
-        data.unpersist()
+        stored.unpersist()
     return _unflatten(np.mean(later, axis=0), template), scale
 
 

@@ -48,6 +48,7 @@ class NetworkFit:
         self.spark, self.codebook, self.params = spark, codebook, params
         self.weights, self.scale = weights, scale
         self.split_rows = split_rows
+        self.scored = None  # the split rows' revenue and prediction, once trained
         self.parts = parts or {}
         self.score = network.predictor(spark, weights, scale)
 
@@ -79,12 +80,13 @@ def fit_network(spark: SparkSession, rows: DataFrame, name: str = "revenue_netwo
     register_table(spark, f"{name}_scaler", scaler_path)
     params = fops.scaler_params(spark.table(f"{name}_scaler"))
     prepared = fops.model_inputs(fops.mask_labels(train, fops.ABSENT_FROM_REQUESTS), codebook, params)
-    weights, scale = network.train(spark, prepared, INPUTS, "revenue")
+    weights, scale = network.train(spark, prepared, INPUTS, "revenue", count=train.where(F.col("revenue").isNotNull()).count())
     weights_path = write_parquet(network.weights_table(spark, weights, scale, INPUTS), spark, f"{name}_weights")
     register_table(spark, f"{name}_weights", weights_path)
     fit = NetworkFit(spark, codebook, params, weights, scale, split,
                      parts={"codebook": codebook_path, "scaler": scaler_path, "weights": weights_path})
-    steps = calibration.fit_steps(fit.predict(train), "prediction", "revenue")
+    fit.scored = materialize(fit.predict(split).select("split", "revenue", "prediction"), spark, f"{name}_scored")
+    steps = calibration.fit_steps(fit.scored.where("split = 'train'"), "prediction", "revenue")
     fit.parts["calibration"] = write_parquet(steps, spark, f"{name}_calibration")
     register_table(spark, f"{name}_calibration", fit.parts["calibration"])
     return fit
@@ -110,8 +112,8 @@ def stored_or_trained_network(spark: SparkSession, tables_dir: str) -> NetworkFi
 
 def network_report(fit: NetworkFit) -> DataFrame:
     """Rows, network MAE and median-baseline MAE per split."""
-    scored = fit.predict(fit.split_rows)
-    median = fit.split_rows.where(F.col("split") == "train").agg(
+    scored = fit.scored or fit.predict(fit.split_rows)
+    median = scored.where(F.col("split") == "train").agg(
         F.percentile_approx(F.col("revenue").cast("double"), 0.5, 100_000)).first()[0]
     y = F.col("revenue").cast("double")
     return scored.groupBy("split").agg(

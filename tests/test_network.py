@@ -23,3 +23,12 @@ def test_blocks_hold_every_row():
     assert [len(y) for _, y in found] == [4, 4, 2]
     assert np.concatenate([y for _, y in found]).tolist() == [v for i in range(5) for v in (i, i + 0.5)]
     assert np.concatenate([x for x, _ in found]).ravel().tolist() == [v for i in range(5) for v in (i, 0)]
+
+
+def test_packed_blocks_hold_every_row():
+    rng = np.random.default_rng(3)
+    rows, labels = rng.normal(size=(1000, 3)), rng.normal(size=1000)
+    batches = [pa.RecordBatch.from_arrays([*map(pa.array, rows[i:i + 100].T), pa.array(labels[i:i + 100])], ["a", "b", "c", "y"]) for i in range(0, 1000, 100)]
+    blocks = list(network.unpack(network.pack(iter(batches), 400)))
+    assert [len(y) for _, y in blocks] == [400, 400, 200]
+    assert np.array_equal(np.concatenate([x for x, _ in blocks]), rows) and np.array_equal(np.concatenate([y for _, y in blocks]), labels)
