@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farecast.operators import features as ops
 from farecast.operators import layout
-from farecast.plans.inputs import ID_PARTS, consolidated, rows_and_features_by_id, training_rows
+from farecast.plans.inputs import ID_PARTS, TREE_COLUMNS, consolidated, rows_and_features_by_id, training_rows
 from farecast.plans.revenue import CONSOLIDATED_SQL
 from farecast.plans.series import DROP_ALL_DUPLICATES_SQL
 from farecast.session import materialize, register_table, write_parquet
@@ -168,7 +168,7 @@ def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label rows with source humidity looked up by id; the key is dropped."""
-    rows, features = rows_and_features_by_id(spark, tables_dir)
+    rows, features = rows_and_features_by_id(spark, tables_dir, columns=TREE_COLUMNS)
     labels = rows.select("id", "destination_humidity", "revenue")
     return ops.lookup_features(labels, features, "id").drop("id")
 

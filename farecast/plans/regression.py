@@ -14,7 +14,7 @@ from farecast.operators import calibration, network, regression
 from farecast.operators.dedup import drop_all_duplicates
 from farecast.operators.pricing import weather_override
 from farecast.plans.feeds import wind_readings
-from farecast.plans.inputs import consolidated, rows_and_features_by_id, training_rows
+from farecast.plans.inputs import TREE_COLUMNS, consolidated, rows_and_features_by_id, training_rows
 from farecast.session import materialize, new_location, register_table, write_parquet
 from farecast.sources.tables import read_source
 
@@ -173,8 +173,8 @@ def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _gbt_inputs(spark: SparkSession, tables_dir: str):
-    rows, feats = rows_and_features_by_id(spark, tables_dir)
-    cons = rows.select("id", "source_humidity", "destination_humidity", "revenue")
+    rows, feats = rows_and_features_by_id(spark, tables_dir, columns=TREE_COLUMNS)
+    cons = rows.select(*TREE_COLUMNS)
     _, conflicts = fops.keyed_features(cons, "id", "source_humidity")
     labels = cons.select("id", "destination_humidity", "revenue")
     return cons, feats, conflicts, fops.lookup_features(labels, feats, "id")

@@ -10,7 +10,8 @@ from farecast.operators import intervals, layout
 from farecast.operators.dedup import multisets_equal
 from farecast.operators.features import keyed_features, lookup_features
 from farecast.plans import features, upkeep
-from farecast.plans.inputs import consolidated, rows_and_features_by_id, typed_feed, wide_revenue
+from farecast.plans.inputs import TREE_COLUMNS, consolidated, rows_and_features_by_id, typed_feed, wide_revenue
+from farecast.sources.stored import folder_suffix
 
 CHANGES = "batch_id long, id string, op string, data_category string, year int, source string, destination string, customer_type string, source_wind double"
 
@@ -86,6 +87,15 @@ def test_feature_lookups_move_no_rows(spark, small_dir):
     assert multisets_equal(joined, lookup_features(cons.select("id", "destination_humidity", "revenue"), expected, "id").drop("id"))
 
 
+def test_training_set_stores_only_what_it_reads(spark, tiny_dir):
+    features.training_set(spark, tiny_dir)
+    stored = [t.name for t in spark.catalog.listTables() if t.name.startswith("revenue_rows_by_id_") and t.name.endswith(folder_suffix(tiny_dir))]
+    assert [sorted(spark.table(name).columns) for name in stored] == [["destination_humidity", "id", "revenue", "source_humidity"]]
+    rows, known = rows_and_features_by_id(spark, tiny_dir, columns=TREE_COLUMNS)
+    cons = consolidated(spark, tiny_dir)
+    assert multisets_equal(rows, cons.select(*TREE_COLUMNS)) and multisets_equal(known, keyed_features(cons, "id", "source_humidity")[0])
+
+
 def test_filters_on_either_column_read_few_files(spark, small_dir):
     files = upkeep.cluster_by_route_day(spark, small_dir).collect()
     wide = wide_revenue(spark, small_dir).select("source", "date_time").collect()
