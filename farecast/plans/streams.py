@@ -107,13 +107,13 @@ def stream_upsert_batches(spark: SparkSession, tables_dir: str, staging: str | N
 def live_route_revenue(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Transactions and revenue per route, year and scenario, kept current as batches of changes stream in.
 
-    Each run takes in the feed rows and changes that have arrived since the last one. State and
+    Each run takes in the feed rows and changes that have arrived since the last one. These and the
     totals stay in ``folder``, by default one per ``tables_dir``.
     """
     feed = type_revenue_feed(stream_files(spark, table_stream_path(tables_dir, "revenue_feed"), REVENUE_FEED))
     updates = stream_files(spark, table_stream_path(tables_dir, "revenue_updates"), REVENUE_UPDATES)
     events = totals.row_events(feed).unionByName(totals.change_events(updates))
-    return totals.keep_totals(spark, events, folder or stable_location(spark, "live_route_revenue", tables_dir))
+    return totals.keep_totals(spark, events, folder or stable_location(spark, "route_revenue_events", tables_dir))
 
 
 def score_update_stream(spark: SparkSession, tables_dir: str, fit, sink: str | None = None,

@@ -1,86 +1,91 @@
 """Revenue totals per group, kept current from a stream of rows and of changes to them.
 
-The stream is keyed by transaction id. An id's state holds what its rows add to each group
-and its changes so far; new input yields only the differences to the totals. So a run's work
-follows the new rows and changes, and what an id adds depends on the set of its changes alone,
-not on their order or on how often one is delivered.
+Each micro-batch is stored beside those before it. What an id adds to the totals follows from
+its rows and its changes so far, so only ids with new input are looked up again and only the
+differences they make reach the totals. What an id adds depends on the set of its changes
+alone, not on their order or on how often one is delivered.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from farecast.operators.changes import DELETE, PAYLOAD, AmbiguousChange, typed_updates
+from farecast.streaming.common import landed
 
 GROUP = ["source", "destination", "year", "data_category"]
-# A group as JSON text; its rows, their revenue in ten-thousandths, and how many have a revenue.
-DIFFERENCE = "group string, transactions long, units long, valued long"
-TOTALS = "source string, destination string, year int, data_category string, transactions long, units decimal(28,0), valued long"
-STATE = "rows string, changes string"
+# A group's rows, their revenue in ten-thousandths, and how many have a revenue.
+SUMS = ["transactions", "units", "valued"]
+TYPES = {"source": "string", "destination": "string", "year": "int", "data_category": "string",
+         "transactions": "long", "units": "decimal(28,0)", "valued": "long"}
+TOTALS = ", ".join(f"{c} {t}" for c, t in TYPES.items())
+# An id's rows of one group, or one of its changes; only a change has a batch.
+CHANGE = "struct<changed_at: timestamp_ntz, op: string, data_category: string, year: int, source: string, destination: string, customer_type: string, source_wind: double>"
+EVENTS = f"{TOTALS}, id string, batch_id long, change {CHANGE}"
+# Stored events are parted by a hash of their id, so that a few new ids read a few parts.
+PARTS = 32
 
 
 def row_events(rows: DataFrame) -> DataFrame:
     """Typed revenue rows as events: their group and revenue in ten-thousandths."""
-    units = (F.col("revenue") * 10_000).cast("decimal(28,0)").cast("string")
-    return rows.select("id", F.lit(None).cast("long").alias("batch_id"), F.to_json(F.struct(*GROUP, units.alias("units")), {"ignoreNullFields": "false"}).alias("event"))
+    return rows.select(
+        *GROUP, F.lit(1).cast("long").alias("transactions"), (F.col("revenue") * 10_000).cast(TYPES["units"]).alias("units"),
+        F.col("revenue").isNotNull().cast("long").alias("valued"), "id", F.lit(None).cast("long").alias("batch_id"), F.lit(None).cast(CHANGE).alias("change"))
 
 
 def change_events(updates: DataFrame) -> DataFrame:
     """Update rows as events."""
-    values = F.struct(F.col("changed_at").cast("string").alias("at"), "op", *PAYLOAD)
-    return typed_updates(updates).select("id", "batch_id", F.to_json(values, {"ignoreNullFields": "false"}).alias("event"))
-
-
-def held(rows: list, changes: dict) -> dict[tuple, tuple[int, int, int]]:
-    """What an id adds to each group: transactions, revenue in ten-thousandths, rows with a revenue."""
-    if not changes:
-        return {tuple(group): tuple(sums) for group, sums in rows}
-    ops = [changes[batch][0] for batch in sorted(changes, key=int)]
-    last = ops[-1]
-    if last["op"] == DELETE:
-        return {}
-    group = tuple(last[c] for c in GROUP)
-    if rows and all(o["op"] != DELETE for o in ops):
-        return {group: tuple(sum(sums[i] for _, sums in rows) for i in range(3))}
-    return {group: (1, 0, 0)}  # inserted by the change, so without a revenue
-
-
-def differences(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in an id's new events; yield how the totals change."""
-    rows, changes = (json.loads(s) for s in state.get) if state.exists else ([], {})
-    before = held(rows, changes)
-    sums = {tuple(group): own for group, own in rows}
-    for batch in batches:
-        for number, text in zip(batch["batch_id"], batch["event"]):
-            event = json.loads(text)
-            if pd.isna(number):
-                own = sums.setdefault(tuple(event[c] for c in GROUP), [0, 0, 0])
-                own[0] += 1
-                if event["units"] is not None:
-                    own[1] += int(event["units"])
-                    own[2] += 1
-            else:
-                latest = changes.setdefault(str(int(number)), [])
-                if not latest or event["at"] > latest[0]["at"]:
-                    latest[:] = [event]
-                elif event["at"] == latest[0]["at"] and event not in latest:
-                    latest.append(event)
-    if any(len(latest) > 1 for latest in changes.values()):
-        raise AmbiguousChange(f"several latest changes of {key[0]} in one batch")
-    rows = list(sums.items())
-    state.update((json.dumps(rows), json.dumps(changes)))
-    after = held(rows, changes)
-    changed = [(json.dumps(dict(zip(GROUP, group))), *(a - b for a, b in zip(after.get(group, (0, 0, 0)), before.get(group, (0, 0, 0)))))
-               for group in before.keys() | after.keys() if before.get(group) != after.get(group)]
-    if changed:
-        yield pd.DataFrame(changed, columns=["group", "transactions", "units", "valued"])
+    change = F.struct("changed_at", "op", *PAYLOAD).cast(CHANGE)
+    return typed_updates(updates).select(*[F.lit(None).cast(t).alias(c) for c, t in TYPES.items()], "id", "batch_id", change.alias("change"))
+
+
+def summed(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*[F.sum(c).cast(TYPES[c]).alias(c) for c in SUMS])
+
+
+def condensed(events: DataFrame) -> DataFrame:
+    """The rows of each id and group summed, and each change once."""
+    return summed(events, *GROUP, "id", "batch_id", "change").select(*TYPES, "id", "batch_id", "change")
+
+
+def check_changes(events: DataFrame) -> None:
+    """Refuse condensed events with different changes of one id in one batch that share the latest time."""
+    at = events.where("batch_id IS NOT NULL").groupBy("id", "batch_id", F.col("change.changed_at").alias("changed_at")).agg(F.count(F.lit(1)).alias("n"))
+    last = at.groupBy("id", "batch_id").agg(F.max_by("n", "changed_at").alias("n")).where("n > 1").first()
+    if last:
+        raise AmbiguousChange(f"several latest changes of {last['id']} in one batch")
+
+
+def held(events: DataFrame) -> DataFrame:
+    """What the ids of condensed ``events`` add to each group."""
+    latest = events.where("batch_id IS NOT NULL").groupBy("id", "batch_id").agg(F.max("change").alias("change"))
+    states = latest.groupBy("id").agg(F.max_by("change", "batch_id").alias("last"), F.max(F.col("change.op") == DELETE).alias("deleted"))
+    rows = events.where("batch_id IS NULL").select("id", *GROUP, *SUMS)
+    joined = rows.join(states, "id", "left")
+    moved = [F.when(F.col("last").isNull(), F.col(c)).otherwise(F.col(f"last.{c}")).alias(c) for c in GROUP]
+    kept = joined.where("last IS NULL OR NOT deleted").select(*moved, *SUMS)
+    # An id that had no rows, or lost them, has one row without a revenue from its last change on.
+    fresh = states.join(rows.select("id").distinct().withColumn("known", F.lit(True)), "id", "left").where(
+        (F.col("last.op") != DELETE) & (F.col("deleted") | F.col("known").isNull()))
+    one = [F.lit(n).cast(TYPES[c]).alias(c) for c, n in zip(SUMS, (1, 0, 0))]
+    return kept.unionByName(fresh.select(*[F.col(f"last.{c}").alias(c) for c in GROUP], *one))
+
+
+def _part() -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(PARTS)).cast("int")
+
+
+def earlier_events(new: DataFrame, folder: str, epoch: int) -> DataFrame:
+    """The stored events, from before ``epoch``, of all ids in ``new``."""
+    spark = new.sparkSession
+    stored = landed(spark, folder, f"{EVENTS}, epoch long, part int").where(F.col("epoch") < epoch)
+    parts = [r["part"] for r in new.select(_part().alias("part")).distinct().collect()]
+    # A micro-batch that was tried twice has stored the same events twice.
+    known = stored.where(F.col("part").isin(parts)).join(new.select("id").distinct(), "id", "left_semi").distinct()
+    return known.drop("epoch", "part")
 
 
 def stored_totals(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
@@ -104,21 +109,28 @@ def stored_totals(spark: SparkSession, folder: str, before: int | None = None) -
 def keep_totals(spark: SparkSession, events: DataFrame, folder: str) -> DataFrame:
     """Run a stream of events until its input is consumed; the totals right after its last micro-batch.
 
-    ``folder`` holds the checkpoint and the totals after each micro-batch. A later run with the
-    same folder goes on from there. The totals, a row per group, are one file, so that they
-    appear whole or not at all.
+    ``folder`` holds the checkpoint, the events, and the totals after each micro-batch. A later
+    run with the same folder goes on from there. The totals, a row per group, are one file, so
+    that they appear whole or not at all.
     """
-    totals = f"{folder}/totals"
-
-    def add(changed: DataFrame, epoch: int) -> None:
-        new = changed.select(F.from_json("group", TOTALS).alias("group"), "transactions", "units", "valued").select(
-            *[f"group.{c}" for c in GROUP], "transactions", "units", "valued")
-        summed = stored_totals(changed.sparkSession, totals, epoch).unionByName(new).groupBy(*GROUP).agg(
-            F.sum("transactions").alias("transactions"), F.sum("units").cast("decimal(28,0)").alias("units"), F.sum("valued").alias("valued"))
-        summed.coalesce(1).write.mode("append").parquet(f"{totals}/epoch={epoch}")
-
-    changed = events.groupBy("id").applyInPandasWithState(differences, DIFFERENCE, STATE, "update", GroupStateTimeout.NoTimeout)
-    query = changed.writeStream.foreachBatch(add).outputMode("update").option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
+    totals, stored = f"{folder}/totals", f"{folder}/events"
+
+    def add(arrived: DataFrame, epoch: int) -> None:
+        own = arrived.sparkSession
+        condensed(arrived).withColumn("part", _part()).repartition(PARTS, "part").write.mode("append").partitionBy("part").parquet(f"{stored}/epoch={epoch}")
+        new = landed(own, stored, f"{EVENTS}, epoch long, part int").where(F.col("epoch") == epoch).distinct().drop("epoch", "part")
+        before = earlier_events(new, stored, epoch).persist(StorageLevel.MEMORY_AND_DISK)
+        after = condensed(before.unionByName(new)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            check_changes(after)
+            lost = held(condensed(before)).withColumns({c: -F.col(c) for c in SUMS})
+            changed = stored_totals(own, totals, epoch).unionByName(held(after)).unionByName(lost)
+            summed(changed, *GROUP).coalesce(1).write.mode("append").parquet(f"{totals}/epoch={epoch}")
+        finally:
+            after.unpersist()
+            before.unpersist()
+
+    query = events.writeStream.foreachBatch(add).option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception():
         raise query.exception()
