@@ -19,7 +19,7 @@ from farecast.operators.dedup import expand_counts, multiset_difference, multise
 from farecast.operators.intervals import rows_at
 from farecast.plans.inputs import consolidated, typed_feed, wide_revenue
 from farecast.plans.revenue import TYPED_FEED_SQL
-from farecast.session import materialize, new_location, register_table, write_parquet
+from farecast.session import bounded_tasks, materialize, new_location, register_table, write_parquet
 from farecast.sources.schemas import WAREHOUSE_TABLES, WIDE_REVENUE
 from farecast.sources.stored import stored_place
 from farecast.sources.tables import read_source
@@ -84,10 +84,12 @@ def version_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshots, copies and restores read their version from it.
     """
     def write() -> str:
-        base = typed_feed(spark, tables_dir).dropDuplicates()
-        # Files in order of their versions let a snapshot skip what began later.
-        rows = intervals.version_intervals(base, _effective(spark, tables_dir)).sortWithinPartitions("valid_from", "valid_to")
-        return write_parquet(rows, spark, "revenue_version_intervals")
+        count = sum(read_source(spark, tables_dir, name).count() for name in ("revenue_feed", "revenue_updates"))
+        with bounded_tasks(spark, count):
+            base = typed_feed(spark, tables_dir).dropDuplicates()
+            # Files in order of their versions let a snapshot skip what began later.
+            rows = intervals.version_intervals(base, _effective(spark, tables_dir)).sortWithinPartitions("valid_from", "valid_to")
+            return write_parquet(rows, spark, "revenue_version_intervals")
 
     path = stored_place(spark, "revenue_version_intervals", tables_dir, ["revenue_feed", "revenue_updates"], write)
     register_table(spark, "revenue_version_intervals", path)

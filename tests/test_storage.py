@@ -5,6 +5,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from farecast import session
 from farecast.operators import changes as chg
 from farecast.operators import intervals, layout
 from farecast.operators.dedup import multisets_equal
@@ -120,3 +121,12 @@ def test_clustering_holds_for_frequent_values_and_nulls(spark, tmp_path):
     layout.cluster_by_all(rows.limit(0), f"{tmp_path}/none", ["a"], 4)
     layout.cluster_by_all(rows, f"{tmp_path}/one", ["a", "b"], 1)
     assert spark.read.parquet(f"{tmp_path}/one").count() == 6000
+
+
+def test_more_rows_make_more_tasks_not_larger_ones(spark):
+    before = {key: spark.conf.get(key) for key in (session.PARTITIONS_CONF, session.TASK_BYTES_CONF)}
+    with session.bounded_tasks(spark, 40 * session.TASK_ROWS + 1):
+        assert spark.conf.get(session.PARTITIONS_CONF) == "41"
+    with session.bounded_tasks(spark, 1):
+        assert spark.conf.get(session.PARTITIONS_CONF) == before[session.PARTITIONS_CONF]
+    assert {key: spark.conf.get(key) for key in before} == before
