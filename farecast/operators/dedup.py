@@ -28,10 +28,12 @@ def multiset_difference(left: DataFrame, right: DataFrame) -> DataFrame:
     ``__net`` is (copies in left) - (copies in right); rows with equal counts vanish.
     """
     cols = left.columns
-    tagged = left.select(*cols, F.lit(1).alias("__sign")).unionByName(
-        right.select(*cols, F.lit(-1).alias("__sign"))
-    )
-    return tagged.groupBy(*cols).agg(F.sum("__sign").alias("__net")).where("__net != 0")
+    return _tagged(left, right).groupBy(*cols).agg(F.sum("__sign").alias("__net")).where("__net != 0")
+
+
+def _tagged(left: DataFrame, right: DataFrame) -> DataFrame:
+    cols = left.columns
+    return left.select(*cols, F.lit(1).alias("__sign")).unionByName(right.select(*cols, F.lit(-1).alias("__sign")))
 
 
 def expand_counts(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:
@@ -50,5 +52,12 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFr
 
 
 def multisets_equal(left: DataFrame, right: DataFrame) -> bool:
-    """True when both hold the same rows with the same multiplicities."""
-    return multiset_difference(left, right).limit(1).count() == 0
+    """True when both hold the same rows with the same multiplicities.
+
+    Rows are matched by a 128-bit digest of all their values, so 16 bytes of each are shuffled
+    instead of the whole row. ``multiset_difference`` tells which rows differ.
+    """
+    values = [v for c in left.columns for v in (F.col(c).isNull(), F.col(c))]
+    digests = [F.xxhash64(F.lit(seed), *values).alias(f"__d{seed}") for seed in (1, 2)]
+    net = _tagged(left, right).select(*digests, "__sign").groupBy("__d1", "__d2").agg(F.sum("__sign").alias("__net"))
+    return net.where("__net != 0").limit(1).count() == 0

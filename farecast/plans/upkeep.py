@@ -286,7 +286,9 @@ CSV_OPTIONS = {
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 # Two quote marks stand for empty text in the file; read back, they are empty text again.
 READ_OPTIONS = {"csv": {"emptyValue": ""}}
-FORMATS = {"csv": CSV_OPTIONS, "json": JSON_OPTIONS, "parquet": {}, "orc": {}}
+# Text takes several times the space of the other formats unless it is compressed as they are.
+COMPRESSED = {"compression": "gzip"}
+FORMATS = {"csv": CSV_OPTIONS | COMPRESSED, "json": JSON_OPTIONS | COMPRESSED, "parquet": {}, "orc": {}}
 
 
 def convert_format(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,6 +77,18 @@ def test_nan_rows_compare_equal(spark):
     assert dedup.drop_all_duplicates(df).count() == 1
 
 
+def test_equal_multisets_move_digests_only(spark, monkeypatch):
+    schema = "a string, b string, n double"
+    frame = lambda *rows: spark.createDataFrame(rows, schema)
+    rows = [("x", None, float("nan")), (None, "x", 1.0), (None, "x", 1.0), ("", None, None)]
+    # Whole rows are only compared to list what differs.
+    monkeypatch.setattr(dedup, "multiset_difference", lambda *_: pytest.fail("whole rows were shuffled"))
+    assert dedup.multisets_equal(frame(*rows), frame(*reversed(rows)))
+    for other in (rows[:3], [*rows, rows[0]], [("x", None, float("nan")), *rows[1:3], (None, None, None)],
+                  [(None, "x", float("nan")), *rows[1:]]):
+        assert not dedup.multisets_equal(frame(*rows), frame(*other))
+
+
 def test_panel_mean(spark):
     t = dt.datetime(2021, 1, 1, 6)
     df = spark.createDataFrame([("A", "B", t, 10.0), ("A", "B", t, 30.0)],
