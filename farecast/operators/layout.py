@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, ShortType, StructType
@@ -88,25 +91,39 @@ def _position(df: DataFrame, column: str) -> Column:
     return F.coalesce(number, F.lit(float("-inf")))
 
 
+def _share_finder(cuts: dict[int, np.ndarray]) -> Callable[..., Column]:
+    """A function of cell, position and ``deal``: the row's share between the cut points of its cell.
+
+    Cut points are searched by halves, so a row takes no longer where there are many. ``deal``,
+    from 0 to 1, picks one of the shares that a frequent value fills.
+    """
+    @F.pandas_udf("int")
+    def share(cell: pd.Series, at: pd.Series, deal: pd.Series) -> pd.Series:
+        found, at, deal = np.zeros(len(cell), np.int32), at.to_numpy(), deal.to_numpy()
+        for own, rows in cell.groupby(cell).indices.items():
+            below, upto = (np.searchsorted(cuts[own], at[rows], side) for side in ("left", "right"))
+            found[rows] = (below + deal[rows] * (upto - below + 1)) // _STEPS
+        return pd.Series(found)
+
+    return share
+
+
 def cluster_by_all(df: DataFrame, path: str, columns: list[str], max_files: int) -> None:
     """Write ``df`` so that a filter on any of ``columns`` reads few of at most ``max_files`` files.
 
     The rows are cut into equal shares by the first column, each share into equal ones by the
     next, and so on, so files are of like size even where columns depend on each other. Each
     file then spans a narrow range of every column. A value that fills several shares is dealt
-    over them by a hash of the row. Only cut points, a few per share, are broadcast.
+    over them by a hash of the row. Only cut points, a few per share, pass through the driver.
     """
     shares = max(1, int(max_files ** (1 / len(columns)) + 1e-9))
     cells = df.withColumn("__cell", F.lit(0)).withColumn("__deal", F.pmod(F.xxhash64(*df.columns), F.lit(1 << 20)) / (1 << 20))
     for column in columns:
         cells = cells.withColumn("__at", _position(df, column))
         steps = _STEPS * shares
-        cuts = cells.groupBy("__cell").agg(F.percentile_approx("__at", [i / steps for i in range(1, steps)], 10_000).alias("__cuts"))
-        below = F.size(F.filter("__cuts", lambda c: c < F.col("__at")))
-        level = F.size(F.filter("__cuts", lambda c: c == F.col("__at")))
-        share = F.floor((below + F.col("__deal") * (level + 1)) / _STEPS).cast("int")
-        cells = (cells.join(F.broadcast(cuts), "__cell").withColumn("__share", share)
-                 .withColumn("__cell", F.col("__cell") * shares + F.col("__share")).drop("__cuts", "__share"))
+        cuts = cells.groupBy("__cell").agg(F.percentile_approx("__at", [i / steps for i in range(1, steps)], 10_000).alias("__cuts")).collect()
+        share = _share_finder({r["__cell"]: np.array(r["__cuts"]) for r in cuts})
+        cells = cells.withColumn("__cell", F.col("__cell") * shares + share("__cell", "__at", "__deal"))
         # The next column's cuts need an even deal of their own among equal values.
         cells = cells.withColumn("__deal", F.pmod(F.xxhash64("__deal", F.lit(column)), F.lit(1 << 20)) / (1 << 20))
     (cells.repartitionById(shares ** len(columns), F.col("__cell")).select(*df.columns).sortWithinPartitions(*columns)

@@ -123,6 +123,18 @@ def test_clustering_holds_for_frequent_values_and_nulls(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/one").count() == 6000
 
 
+def test_clustering_searches_cut_points_instead_of_reading_them_all(spark, tmp_path, monkeypatch):
+    def every_cut(*_):
+        raise AssertionError("each row is compared with every cut point")
+
+    monkeypatch.setattr(layout.F, "filter", every_cut)
+    rows = spark.range(4000).select((F.col("id") % 50).alias("a"), F.when(F.col("id") % 7 > 0, F.col("id").cast("double")).otherwise(float("nan")).alias("b"))
+    layout.cluster_by_all(rows, f"{tmp_path}/out", ["a", "b"], 16)
+    files = layout.file_stats(spark, f"{tmp_path}/out", rows.schema, "a", "a").collect()
+    assert sum(f["file_rows"] for f in files) == 4000 and max(f["file_rows"] for f in files) <= 500
+    assert sum(f["max_a"] - f["min_a"] for f in files) / len(files) <= 50 / 3
+
+
 def test_more_rows_make_more_tasks_not_larger_ones(spark):
     before = {key: spark.conf.get(key) for key in (session.PARTITIONS_CONF, session.TASK_BYTES_CONF)}
     with session.bounded_tasks(spark, 40 * session.TASK_ROWS + 1):
