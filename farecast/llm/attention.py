@@ -36,6 +36,8 @@ WIDTH, WINDOW, STRIDE = 12, 32, 24
 START_TEXTS = 2000
 # and then learns in rounds from all windows of all training texts, each window in one of the rounds.
 ROUNDS = 2
+# Scored positions whose chances are computed at once, few enough to stay in a core's cache.
+POSITIONS = 512
 # Words that are sent to every executor with their counts; the others' counts are joined.
 COMMON_WORDS = 500_000
 
@@ -135,30 +137,39 @@ class Attention:
         total, opened = (logits @ np.stack((np.ones_like(opening), opening), axis=1).astype(logits.dtype)).T
         return (chosen - np.log(total)) / np.log(10), np.log10(opened / total)
 
+    def _class_slopes(self, states: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Gradients by the state at each scored position, and by the output weights with the bias as last row."""
+        n = len(classes)
+        known = np.concatenate((states, np.ones((n, 1), np.float32)), axis=1)
+        out = np.concatenate((self.p["out"], self.p["bias"][None])).T
+        by_state, by_out = np.empty_like(states), np.zeros_like(out)
+        held = np.empty((len(out), POSITIONS), np.float32)
+        for i in range(0, n, POSITIONS):
+            own = slice(i, min(i + POSITIONS, n))
+            chance = np.matmul(out, known[own].T, out=held[:, :own.stop - i])  # a line per class
+            chance -= chance.max(axis=0)
+            np.exp(chance, out=chance)
+            chance *= 1 / (n * chance.sum(axis=0))
+            chance[classes[own], np.arange(own.stop - i)] -= np.float32(1 / n)
+            by_state[own] = (self.p["out"] @ chance).T
+            by_out += chance @ known[own]
+        return by_state, by_out.T
+
     def slopes(self, rows: np.ndarray, scored: np.ndarray, classes: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean negative log-likelihood."""
         p = self.p
         x = p["embed"][rows]
         q, k, weights, mean = self._attend(x)
-        state = x + mean @ p["value"]
-        ones = np.ones((len(classes), 1), np.float32)
-        known, out = np.concatenate((state[scored], ones), axis=1), np.concatenate((p["out"], p["bias"][None]))
-        chance = known @ out
-        chance -= chance.max(axis=1, keepdims=True)
-        np.exp(chance, out=chance)
-        chance *= 1 / (len(classes) * (chance @ np.ones((chance.shape[1], 1), np.float32)))
-        chance[np.arange(len(classes)), classes] -= np.float32(1 / len(classes))
         by_state = np.zeros_like(x)
-        by_state[scored] = chance @ p["out"].T
-        by_out = known.T @ chance
+        by_state[scored], by_out = self._class_slopes((x + mean @ p["value"])[scored], classes)
         by_mean = by_state @ p["value"].T
         by_weights = by_mean @ x.transpose(0, 2, 1)
         by_score = weights * (by_weights - (by_weights * weights).sum(axis=2, keepdims=True))
         by_q, by_k = by_score @ k, by_score.transpose(0, 2, 1) @ q
         scale = np.float32(1 / np.sqrt(WIDTH))
         by_x = by_state + weights.transpose(0, 2, 1) @ by_mean + by_q @ p["query"].T * scale + by_k @ p["key"].T
-        embed = np.zeros_like(p["embed"])
-        np.add.at(embed, rows, by_x)
+        cells = rows.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+        embed = np.bincount(cells.ravel(), by_x.ravel(), p["embed"].size).reshape(p["embed"].shape).astype(np.float32)
         product = lambda a, b: a.reshape(-1, WIDTH).T @ b.reshape(-1, b.shape[-1])
         far = np.bincount(self.ago.ravel(), np.where(self.later == 0, by_score.sum(axis=0), 0).ravel(), WINDOW).astype(np.float32)
         return {"embed": embed, "query": product(x, by_q) * scale, "key": product(x, by_k), "value": product(mean, by_state),

@@ -192,3 +192,16 @@ def test_the_network_learns_from_every_window_once():
     for count in (0, 1, 2, 97):
         taken = np.concatenate([attention.windows_of_round(count, r) for r in range(attention.ROUNDS)])
         assert sorted(taken) == list(range(count))
+
+
+def test_class_slopes_do_not_depend_on_how_many_positions_are_computed_at_once(monkeypatch):
+    draw, model = np.random.default_rng(5), attention.Attention()
+    states, classes = draw.normal(size=(50, attention.WIDTH)).astype(np.float32), draw.integers(attention.OWN + attention.SHARED, size=50)
+    known, out = np.column_stack((states, np.ones(50))), np.vstack((model.p["out"], model.p["bias"]))
+    chance = np.exp(known @ out)
+    wrong = (chance / chance.sum(axis=1, keepdims=True) - np.eye(out.shape[1])[classes]) / 50
+    for positions in (7, 50, 512):
+        monkeypatch.setattr(attention, "POSITIONS", positions)
+        by_state, by_out = model._class_slopes(states, classes)
+        np.testing.assert_allclose(by_state, wrong @ model.p["out"].T, atol=1e-6)
+        np.testing.assert_allclose(by_out, known.T @ wrong, atol=1e-6)
