convert_format: each written format is read once to count and compare it

Symptom: Every written format was read twice, once to count its rows and once to compare them, and the source was read again for each comparison.
Evidence: For 1.36 million rows a run read 23,989,193 rows, shuffled 224 MB of row digests and took 1,157 JVM CPU seconds a GB.
Fix: One job reads the source and all formats once and returns their row counts and sums of row digests; equal tables have equal sums. No digest is shuffled.
Effect: at 1 GB of input CPU 1404 -> 1110 s, shuffle 2.24 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.82 -> 6.93 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 168 -> 34 MB; at 6 GB of input CPU 6794 -> 4813 s, shuffle 13.42 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 65.24 -> 41.78 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 336 -> 34 MB; with hot keys, at 1 GB of input CPU 1427 -> 1187 s, shuffle 2.24 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.81 -> 6.92 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 168 -> 34 MB.

@@ -1,12 +1,14 @@
 """Whole-row duplicate handling and multiset comparison.
 
-All of these group on every column, which treats NULL as equal to NULL and NaN as
+Rows are grouped on every column, which treats NULL as equal to NULL and NaN as
 equal to NaN. Grouping aggregates partially before the shuffle, so a row repeated
 millions of times collapses map-side instead of landing on one reducer.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,13 +53,26 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFr
             .drop("__copy", "__chunk", "__size"))
 
 
-def multisets_equal(left: DataFrame, right: DataFrame) -> bool:
+def row_totals(*tables: DataFrame) -> list[tuple]:
+    """Per table, its number of rows and the sums of two 64-bit digests of each row.
+
+    Tables that hold the same rows with the same multiplicities have the same totals, in any
+    order of rows. All tables are read once, in one job, and only sums leave a task.
+    """
+    columns = tables[0].columns
+    tagged = reduce(DataFrame.unionByName, [t.select(*columns, F.lit(i).alias("__table")) for i, t in enumerate(tables)])
+    values = [v for c in columns for v in (F.col(c).isNull(), F.col(c))]
+    digests = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(38,0)")) for seed in (1, 2)]
+    found = {row[0]: tuple(row[1:]) for row in tagged.groupBy("__table").agg(F.count(F.lit(1)), *digests).collect()}
+    return [found.get(i, (0, None, None)) for i in range(len(tables))]
+
+
+def multisets_equal(left: DataFrame | tuple, right: DataFrame | tuple) -> bool:
     """True when both hold the same rows with the same multiplicities.
 
-    Rows are matched by a 128-bit digest of all their values, so 16 bytes of each are shuffled
-    instead of the whole row. ``multiset_difference`` tells which rows differ.
+    Tables that are compared more than once can be given by their ``row_totals``, so that they
+    are not read again. ``multiset_difference`` tells which rows differ.
     """
-    values = [v for c in left.columns for v in (F.col(c).isNull(), F.col(c))]
-    digests = [F.xxhash64(F.lit(seed), *values).alias(f"__d{seed}") for seed in (1, 2)]
-    net = _tagged(left, right).select(*digests, "__sign").groupBy("__d1", "__d2").agg(F.sum("__sign").alias("__net"))
-    return net.where("__net != 0").limit(1).count() == 0
+    if isinstance(left, DataFrame):
+        left, right = row_totals(left, right)
+    return left == right

@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from farecast.operators import changes as chg
 from farecast.operators import intervals, layout
-from farecast.operators.dedup import expand_counts, multiset_difference, multisets_equal
+from farecast.operators.dedup import expand_counts, multiset_difference, multisets_equal, row_totals
 from farecast.operators.intervals import rows_at
 from farecast.plans.inputs import consolidated, typed_feed, wide_revenue
 from farecast.plans.revenue import TYPED_FEED_SQL
@@ -294,12 +294,13 @@ FORMATS = {"csv": CSV_OPTIONS | COMPRESSED, "json": JSON_OPTIONS | COMPRESSED, "
 def convert_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the consolidated rows as CSV, JSON, Parquet and ORC; check each read-back."""
     rows = spark.read.schema(WIDE_REVENUE).parquet(write_parquet(consolidated(spark, tables_dir), spark, "convert_source"))
-    results = []
+    stored = []
     for fmt, options in FORMATS.items():
         path = new_location(spark, f"revenue_consolidated_{fmt}")
         rows.write.format(fmt).options(**options).save(path)
-        back = spark.read.format(fmt).options(**options | READ_OPTIONS.get(fmt, {})).schema(WIDE_REVENUE).load(path)
-        results.append((fmt, back.count(), multisets_equal(back, rows)))
+        stored.append(spark.read.format(fmt).options(**options | READ_OPTIONS.get(fmt, {})).schema(WIDE_REVENUE).load(path))
+    source, *read = row_totals(rows, *stored)
+    results = [(fmt, totals[0], multisets_equal(totals, source)) for fmt, totals in zip(FORMATS, read)]
     schema = StructType([StructField("format", StringType()), StructField("rows_read", LongType()),
                          StructField("equal", BooleanType())])
     return spark.createDataFrame(results, schema)

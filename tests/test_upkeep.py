@@ -1,11 +1,14 @@
 """Tables keep their rows over repeated runs, and streams their order over files."""
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farecast.functions.text import PLAIN_INTEGER
+from farecast.operators.dedup import multisets_equal, row_totals
 from farecast.operators.tsmodels import rank_score, z_score
 from farecast.plans import streams, upkeep
+from farecast.plans.inputs import consolidated
 from farecast.session import new_location, register_table
 
 
@@ -35,6 +38,27 @@ def test_convert_format_reads_back_equal_rows(spark, tiny_dir):
     assert all(r["equal"] for r in upkeep.convert_format(spark, tiny_dir).collect())
 
 
+def test_convert_format_reads_each_table_once_to_compare_them(spark, tiny_dir, monkeypatch):
+    compared = []
+    monkeypatch.setattr(upkeep, "row_totals", lambda *tables: compared.append(len(tables)) or row_totals(*tables))
+    rows = consolidated(spark, tiny_dir).count()
+    monkeypatch.setattr(DataFrame, "count", None)
+    assert [tuple(r) for r in upkeep.convert_format(spark, tiny_dir).collect()] == [(fmt, rows, True) for fmt in upkeep.FORMATS]
+    assert compared == [1 + len(upkeep.FORMATS)]
+
+
+def test_equal_tables_have_the_same_rows_equally_often(spark):
+    nan = float("nan")
+    table = lambda *rows: spark.createDataFrame(list(rows), "a string, b double")
+    rows = table(("x", 1.0), ("x", 1.0), (None, nan), ("", None))
+    assert multisets_equal(rows, table(("", None), (None, nan), ("x", 1.0), ("x", 1.0)))
+    assert multisets_equal(rows.limit(0), rows.limit(0)) and multisets_equal(rows, rows.select("b", "a"))
+    for other in (rows.distinct(), rows.limit(0), table(("x", 1.0), ("x", 1.0), (None, nan), (None, None)), table(("x", 1.0), ("x", nan), (None, 1.0), ("", None)),
+                  table(("x", 1.0), (None, nan), (None, nan), ("", None))):
+        assert not multisets_equal(rows, other) and not multisets_equal(other, rows)
+    assert multisets_equal(spark.range(3), spark.range(3).select(F.col("id").cast("int")))
+
+
 def test_empty_text_survives_csv(spark):
     path = new_location(spark, "csv")
     rows = spark.createDataFrame([("", 1), (None, 2), ("a", 3)], "t string, n int")
